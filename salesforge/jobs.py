@@ -9,19 +9,22 @@ Jobs that publish tables write them to a store.  Without an explicit
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesforge.operators import cleaning, marts, reports
+from salesforge.operators import cleaning, marts, profiling, quality, reports
 from salesforge.operators.staging import STAGING_MODELS
-from salesforge.plans import layers, loading
+from salesforge.plans import layers, loading, refresh
 from salesforge.schemas import STAR_SCHEMA
 from salesforge.sources.sheets import read_sheet
 from salesforge.sources.store import Store
 
 _SPEC = {s.name: s for s in STAR_SCHEMA}
 
+log = logging.getLogger(__name__)
+
 
 def _now() -> datetime:
     return datetime.now(timezone.utc)
@@ -216,3 +219,110 @@ def materialize_layers(spark: SparkSession, source_dir: str, run_ts: datetime |
     cleaned = {t: _clean(spark, source_dir, t, ts) for t in _SPEC}
     loading.load_star_schema(store, cleaned)
     return layers.materialize_layers(store, ts)
+
+
+# -- checks and the daily refresh -----------------------------------------------
+def _built_store(spark: SparkSession, source_dir: str, run_ts: datetime) -> Store:
+    """A new store with the raw star schema loaded and every layer built."""
+    store = Store.scratch(spark)
+    cleaned = {t: _clean(spark, source_dir, t, run_ts) for t in _SPEC}
+    loading.load_star_schema(store, cleaned)
+    layers.materialize_layers(store, run_ts)
+    return store
+
+
+def check_not_null(spark: SparkSession, source_dir: str, run_ts: datetime | None = None) -> DataFrame:
+    """NULL counts of the 30 declared not-null columns."""
+    models = refresh.model_tables(_built_store(spark, source_dir, run_ts or _now()))
+    return quality.not_null_failures(models)
+
+
+def check_unique(spark: SparkSession, source_dir: str, run_ts: datetime | None = None) -> DataFrame:
+    """Repeated-value counts of the 7 declared unique columns."""
+    models = refresh.model_tables(_built_store(spark, source_dir, run_ts or _now()))
+    return quality.unique_failures(models)
+
+
+def check_relationships(spark: SparkSession, source_dir: str, run_ts: datetime | None = None) -> DataFrame:
+    """Orphan counts of the 3 declared relationships."""
+    ts = run_ts or _now()
+    _, s = _staged(spark, source_dir, ["stg_transactions", "stg_products", "stg_salespersons", "stg_monthly_targets"], ts)
+    return quality.relationship_failures(s)
+
+
+def check_accepted_values(spark: SparkSession, source_dir: str, run_ts: datetime | None = None) -> DataFrame:
+    """Staged statuses outside the accepted three, with row counts."""
+    _, s = _staged(spark, source_dir, ["stg_transactions"], run_ts or _now())
+    return quality.unaccepted_values(s)
+
+
+def quality_report(spark: SparkSession, source_dir: str, run_ts: datetime | None = None) -> DataFrame:
+    """All 41 checks over a freshly built store.  A failing check is logged
+    as the run's failure; the complete report is returned."""
+    store = _built_store(spark, source_dir, run_ts or _now())
+    report = refresh.run_checks(store, fail_on_error=False)
+    _report_outcome(report)
+    return report
+
+
+def daily_refresh(spark: SparkSession, source_dir: str, run_ts: datetime | None = None) -> DataFrame:
+    """The end-to-end daily run into a new store; returns the check report
+    (the failure of any check is logged as the run's outcome)."""
+    sheets = {t: read_sheet(spark, source_dir, t) for t in _SPEC}
+    try:
+        return refresh.daily_refresh(Store.scratch(spark), sheets, run_ts or _now())
+    except quality.DataQualityError as failure:
+        log.error("daily refresh failed its checks: %s", failure)
+        return failure.report
+
+
+def _report_outcome(report: DataFrame) -> None:
+    try:
+        quality.enforce(report)
+    except quality.DataQualityError as failure:
+        log.error("check run failed: %s", failure)
+
+
+def check_violations_detail(spark: SparkSession, source_dir: str, run_ts: datetime | None = None) -> DataFrame:
+    """Every staged transaction row that breaks a row-level check, once per check."""
+    ts = run_ts or _now()
+    typed = STAGING_MODELS["stg_transactions"][1](_clean(spark, source_dir, "fct_transactions", ts), True)
+    products = STAGING_MODELS["stg_products"][1](_clean(spark, source_dir, "dim_products", ts))
+    reps = STAGING_MODELS["stg_salespersons"][1](_clean(spark, source_dir, "dim_salespersons", ts))
+    return quality.violations_detail(typed, products, reps)
+
+
+# -- profiles ------------------------------------------------------------------
+def source_formula_mismatches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw lines whose exported money columns disagree with the re-derived ones."""
+    return profiling.source_formula_mismatches(read_sheet(spark, source_dir, "fct_transactions"))
+
+
+def duplicate_transaction_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Transaction ids on more than one raw row, with versions and export span."""
+    return profiling.duplicate_transaction_ids(read_sheet(spark, source_dir, "fct_transactions"))
+
+
+def _staged_frame(spark, source_dir, model, run_ts=None) -> DataFrame:
+    raw_table, model_fn = STAGING_MODELS[model]
+    return model_fn(_clean(spark, source_dir, raw_table, run_ts or _now()))
+
+
+def restated_target_months(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Salesperson months with more than one target record."""
+    return profiling.restated_target_months(_staged_frame(spark, source_dir, "stg_monthly_targets"))
+
+
+def target_month_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Months missing between each salesperson's first and last target month."""
+    return profiling.target_month_gaps(_staged_frame(spark, source_dir, "stg_monthly_targets"))
+
+
+def monthly_sales_overview(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Company-wide monthly sales summary."""
+    return profiling.monthly_sales_overview(_staged_frame(spark, source_dir, "stg_transactions"))
+
+
+def late_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How late sale lines are exported, per sale month."""
+    return profiling.late_arrivals(_clean(spark, source_dir, "fct_transactions", _now()))

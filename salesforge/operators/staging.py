@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 from salesforge.functions.numeric import MONEY, to_money
 
 
-def stg_transactions(raw: DataFrame) -> DataFrame:
-    """The sales fact with its 19 typed columns; ``extracted_at`` is dropped."""
+def stg_transactions(raw: DataFrame, keep_extracted_at: bool = False) -> DataFrame:
+    """The sales fact with its 19 typed columns; ``extracted_at`` is dropped
+    unless asked for (row-level diagnostics name rows by it)."""
+    extra = ["extracted_at"] if keep_extracted_at else []
     return raw.select(
         "transaction_id",
         F.col("transaction_date").cast("date").alias("transaction_date"),
@@ -36,6 +38,7 @@ def stg_transactions(raw: DataFrame) -> DataFrame:
         F.col("has_missing_distributor").cast("boolean").alias("has_missing_distributor"),
         F.col("is_returned").cast("boolean").alias("is_returned"),
         F.col("loaded_at").cast("timestamp").alias("loaded_at"),
+        *extra,
     )
 
 

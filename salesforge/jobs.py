@@ -14,12 +14,13 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesforge.operators import cleaning, marts, profiling, quality, reports
+from salesforge.operators import cleaning, marts, profiling, quality, reports, workbooks
 from salesforge.operators.staging import STAGING_MODELS
 from salesforge.plans import layers, loading, refresh
 from salesforge.schemas import STAR_SCHEMA
 from salesforge.sources.sheets import read_sheet
 from salesforge.sources.store import Store
+from salesforge.sources.workbooks import scan_workbooks
 
 _SPEC = {s.name: s for s in STAR_SCHEMA}
 
@@ -326,3 +327,36 @@ def monthly_sales_overview(spark: SparkSession, source_dir: str) -> DataFrame:
 def late_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
     """How late sale lines are exported, per sale month."""
     return profiling.late_arrivals(_clean(spark, source_dir, "fct_transactions", _now()))
+
+
+# -- workbooks -------------------------------------------------------------------
+def _workbook_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The exported workbook listing (path, modificationTime, length, content)."""
+    return spark.read.parquet(f"{source_dir.rstrip('/')}/workbook_files.parquet")
+
+
+def workbook_scan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every non-empty row of every sheet after the first, decoded."""
+    return scan_workbooks(_workbook_files(spark, source_dir))
+
+
+def missing_sheets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Expected sheets absent from each workbook; logged as warnings."""
+    missing = workbooks.missing_sheets(_workbook_files(spark, source_dir))
+    workbooks.warn_missing_sheets(missing)
+    return missing
+
+
+def sheet_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Row and column counts of every sheet after the first."""
+    return workbooks.sheet_profile(_workbook_files(spark, source_dir))
+
+
+def workbook_header_map(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw headers of every sheet with their normalised names and collisions."""
+    return workbooks.header_map(scan_workbooks(_workbook_files(spark, source_dir)))
+
+
+def workbook_transactions(spark: SparkSession, source_dir: str, run_ts: datetime | None = None) -> DataFrame:
+    """The cleaned Transactions sheets of all workbooks."""
+    return workbooks.workbook_transactions(_workbook_files(spark, source_dir), run_ts or _now())

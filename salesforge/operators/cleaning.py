@@ -52,11 +52,17 @@ def clean_status(c: Column) -> Column:
 
 def clean_transactions(raw: DataFrame, run_ts: datetime | None = None) -> DataFrame:
     """Clean the transactions sheet; one output row per input row."""
-    df = conform(raw, "fct_transactions")
+    return clean_transaction_columns(conform(raw, "fct_transactions"), run_ts)
+
+
+def clean_transaction_columns(df: DataFrame, run_ts: datetime | None = None) -> DataFrame:
+    """The transaction cleaning rules over already conformed columns; keeps
+    ``extracted_at`` when the input has it (workbook rows do not)."""
     money = derived_money(
         F.col("quantity"), F.col("unit_price_ngn"), F.col("discount_pct"), F.col("cogs_ngn")
     )
     status = clean_status(F.col("transaction_status"))
+    exported = ["extracted_at"] if "extracted_at" in df.columns else []
     return df.select(
         "transaction_id",
         F.to_date("transaction_date").alias("transaction_date"),
@@ -74,10 +80,11 @@ def clean_transactions(raw: DataFrame, run_ts: datetime | None = None) -> DataFr
         "delivery_status",
         status.alias("transaction_status"),
         F.coalesce(F.col("notes"), F.lit("")).alias("notes"),
-        "extracted_at",
+        *exported,
         F.col("distributor_id").isNull().alias("has_missing_distributor"),
         F.coalesce(status == F.lit("Returned"), F.lit(False)).alias("is_returned"),
         run_timestamp(run_ts).alias("loaded_at"),
+        *[c for c in df.columns if c.startswith("_")],
     )
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salesforge.operators import cleaning, marts, profiling, quality, reports, workbooks
 from salesforge.operators.staging import STAGING_MODELS
-from salesforge.plans import layers, loading, refresh
+from salesforge.plans import backfill, layers, loading, refresh
 from salesforge.schemas import STAR_SCHEMA
 from salesforge.sources.sheets import read_sheet
 from salesforge.sources.store import Store
@@ -360,3 +360,20 @@ def workbook_header_map(spark: SparkSession, source_dir: str) -> DataFrame:
 def workbook_transactions(spark: SparkSession, source_dir: str, run_ts: datetime | None = None) -> DataFrame:
     """The cleaned Transactions sheets of all workbooks."""
     return workbooks.workbook_transactions(_workbook_files(spark, source_dir), run_ts or _now())
+
+
+# -- backfills -------------------------------------------------------------------
+def incremental_batches_replay(spark: SparkSession, source_dir: str, run_ts: datetime | None = None) -> DataFrame:
+    """Replay the export as daily insert-only batches into a new store."""
+    clean = _clean(spark, source_dir, "fct_transactions", run_ts or _now())
+    return backfill.replay_daily_batches(Store.scratch(spark), clean)
+
+
+def workbook_backfill(spark: SparkSession, source_dir: str, run_ts: datetime | None = None) -> DataFrame:
+    """Load every workbook's transactions, oldest file first, into a new store."""
+    ts = run_ts or _now()
+    return backfill.backfill_workbooks(
+        Store.scratch(spark),
+        _workbook_files(spark, source_dir),
+        lambda group: workbooks.workbook_transactions(group, ts),
+    )

@@ -14,7 +14,16 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesforge.operators import cleaning, marts, profiling, quality, reports, workbooks
+from salesforge.operators import (
+    approximate,
+    cleaning,
+    forecast,
+    marts,
+    profiling,
+    quality,
+    reports,
+    workbooks,
+)
 from salesforge.operators.staging import STAGING_MODELS
 from salesforge.plans import backfill, layers, loading, refresh
 from salesforge.schemas import STAR_SCHEMA
@@ -377,3 +386,30 @@ def workbook_backfill(spark: SparkSession, source_dir: str, run_ts: datetime | N
         _workbook_files(spark, source_dir),
         lambda group: workbooks.workbook_transactions(group, ts),
     )
+
+
+# -- approximate answers and forecasts ----------------------------------------
+def approx_top_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Top five products by 2024 kept revenue for very large fact tables."""
+    return approximate.approx_top_products(
+        _staged_frame(spark, source_dir, "stg_transactions"), _staged_frame(spark, source_dir, "stg_products")
+    )
+
+
+def approx_revenue_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate median, p90 and p99 of kept line revenue per category."""
+    return approximate.approx_revenue_quantiles(
+        _staged_frame(spark, source_dir, "stg_transactions"), _staged_frame(spark, source_dir, "stg_products")
+    )
+
+
+def approx_distinct_products_per_distributor(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate assortment breadth per distributor."""
+    return approximate.approx_distinct_products(_staged_frame(spark, source_dir, "stg_transactions"))
+
+
+def category_revenue_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Next three months of kept revenue per category from a linear trend."""
+    return forecast.category_revenue_forecast(
+        _staged_frame(spark, source_dir, "stg_transactions"), _staged_frame(spark, source_dir, "stg_products")
+    )

@@ -49,7 +49,7 @@ def replay_daily_batches(
     clean: DataFrame,
     table: str = "fct_transactions",
     key: str = "transaction_id",
-    days_per_commit: int = 31,
+    days_per_commit: int = 92,
     stop_after_commits: int | None = None,
 ) -> DataFrame:
     """Load ``clean`` as daily batches by UTC export day into raw.``table``,

@@ -12,7 +12,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from salesforge.schemas import STAR_SCHEMA, TableSpec
@@ -84,6 +84,14 @@ def load_incremental(store: Store, table: str, batch: DataFrame, key: str) -> tu
     already hold the new rows."""
     store.ensure_namespace(RAW)
     keys = stored_keys(store, table, key)
+    if keys is None:
+        # Nothing is stored, so nothing can exist: the batch is counted while
+        # it is written instead of in a separate pass.
+        seen = Observation(f"load_{table}")
+        stored = store.append(RAW, table, batch.observe(seen, F.count(F.lit(1)).alias("rows_in")))
+        result = LoadAudit(seen.get["rows_in"], 0)
+        log.info("raw.%s: %d rows in batch, table was absent; all new", table, result.rows_in)
+        return stored, result
     counts = audit(batch, keys, key).first()
     result = LoadAudit(counts["rows_in"], counts["rows_existing"])
     log.info(
@@ -93,7 +101,7 @@ def load_incremental(store: Store, table: str, batch: DataFrame, key: str) -> tu
         result.rows_existing,
         result.rows_new,
     )
-    if result.rows_new == 0 and keys is not None:
+    if result.rows_new == 0:
         return store.read(RAW, table), result
     return store.append(RAW, table, new_rows(batch, keys, key)), result
 

@@ -31,57 +31,57 @@ from salesforge.sources.sheets import read_sheet
 from salesforge.sources.store import Store
 from salesforge.sources.workbooks import scan_workbooks
 
-_SPEC = {s.name: s for s in STAR_SCHEMA}
+TABLE_SPECS = {s.name: s for s in STAR_SCHEMA}
 
 log = logging.getLogger(__name__)
 
 
-def _now() -> datetime:
+def now_utc() -> datetime:
     return datetime.now(timezone.utc)
 
 
-def _clean(spark: SparkSession, source_dir: str, table: str, run_ts: datetime) -> DataFrame:
+def clean_sheet(spark: SparkSession, source_dir: str, table: str, run_ts: datetime) -> DataFrame:
     return cleaning.CLEANERS[table](read_sheet(spark, source_dir, table), run_ts)
 
 
 # -- cleaning ----------------------------------------------------------------
 def clean_transactions(spark: SparkSession, source_dir: str, run_ts: datetime | None = None) -> DataFrame:
     """Cleaned transactions; logs the missing-distributor and status warnings."""
-    clean = _clean(spark, source_dir, "fct_transactions", run_ts or _now())
+    clean = clean_sheet(spark, source_dir, "fct_transactions", run_ts or now_utc())
     cleaning.warn_transactions(clean)
     return clean
 
 
 def clean_products(spark: SparkSession, source_dir: str, run_ts: datetime | None = None) -> DataFrame:
-    return _clean(spark, source_dir, "dim_products", run_ts or _now())
+    return clean_sheet(spark, source_dir, "dim_products", run_ts or now_utc())
 
 
 def clean_distributors(spark: SparkSession, source_dir: str, run_ts: datetime | None = None) -> DataFrame:
-    return _clean(spark, source_dir, "dim_distributors", run_ts or _now())
+    return clean_sheet(spark, source_dir, "dim_distributors", run_ts or now_utc())
 
 
 def clean_salespersons(spark: SparkSession, source_dir: str, run_ts: datetime | None = None) -> DataFrame:
-    return _clean(spark, source_dir, "dim_salespersons", run_ts or _now())
+    return clean_sheet(spark, source_dir, "dim_salespersons", run_ts or now_utc())
 
 
 def clean_monthly_targets(spark: SparkSession, source_dir: str, run_ts: datetime | None = None) -> DataFrame:
-    return _clean(spark, source_dir, "fct_monthly_targets", run_ts or _now())
+    return clean_sheet(spark, source_dir, "fct_monthly_targets", run_ts or now_utc())
 
 
 def clean_date_table(spark: SparkSession, source_dir: str, run_ts: datetime | None = None) -> DataFrame:
-    return _clean(spark, source_dir, "dim_date", run_ts or _now())
+    return clean_sheet(spark, source_dir, "dim_date", run_ts or now_utc())
 
 
 def unexpected_statuses(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cleaned statuses outside the accepted three, NULL included; logged as a warning."""
-    clean = _clean(spark, source_dir, "fct_transactions", _now())
+    clean = clean_sheet(spark, source_dir, "fct_transactions", now_utc())
     cleaning.warn_transactions(clean)
     return cleaning.unexpected_statuses(clean)
 
 
 def missing_distributor_count(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows without a distributor; logged as a warning."""
-    clean = _clean(spark, source_dir, "fct_transactions", _now())
+    clean = clean_sheet(spark, source_dir, "fct_transactions", now_utc())
     cleaning.warn_transactions(clean)
     return cleaning.missing_distributor_count(clean)
 
@@ -92,7 +92,7 @@ def _load_raw(spark, source_dir, tables, run_ts, store: Store | None = None) ->
     (a new scratch store by default)."""
     store = store or Store.scratch(spark)
     for t in tables:
-        loading.load_table(store, _SPEC[t], _clean(spark, source_dir, t, run_ts))
+        loading.load_table(store, TABLE_SPECS[t], clean_sheet(spark, source_dir, t, run_ts))
     return store
 
 
@@ -110,7 +110,7 @@ def _staged(spark, source_dir, models, run_ts, store: Store | None = None) -> tu
 
 def _stg_job(model: str):
     def job(spark: SparkSession, source_dir: str, run_ts: datetime | None = None) -> DataFrame:
-        _, built = _staged(spark, source_dir, [model], run_ts or _now())
+        _, built = _staged(spark, source_dir, [model], run_ts or now_utc())
         return built[model]
 
     job.__name__ = model
@@ -130,7 +130,7 @@ stg_date_table = _stg_job("stg_date_table")
 def sales_performance(spark: SparkSession, source_dir: str, run_ts: datetime | None = None) -> DataFrame:
     """Write marts.sales_performance and return it."""
     store, s = _staged(
-        spark, source_dir, ["stg_monthly_targets", "stg_salespersons", "stg_transactions"], run_ts or _now()
+        spark, source_dir, ["stg_monthly_targets", "stg_salespersons", "stg_transactions"], run_ts or now_utc()
     )
     store.ensure_namespace("marts")
     df = marts.sales_performance(s["stg_monthly_targets"], s["stg_salespersons"], s["stg_transactions"])
@@ -139,7 +139,7 @@ def sales_performance(spark: SparkSession, source_dir: str, run_ts: datetime | N
 
 def distributor_summary(spark: SparkSession, source_dir: str, run_ts: datetime | None = None) -> DataFrame:
     """Write marts.distributor_summary and return it."""
-    ts = run_ts or _now()
+    ts = run_ts or now_utc()
     store, s = _staged(spark, source_dir, ["stg_transactions", "stg_distributors", "stg_products"], ts)
     store.ensure_namespace("marts")
     df = marts.distributor_summary(s["stg_transactions"], s["stg_distributors"], s["stg_products"], ts)
@@ -149,7 +149,7 @@ def distributor_summary(spark: SparkSession, source_dir: str, run_ts: datetime |
 def product_summary(spark: SparkSession, source_dir: str, run_ts: datetime | None = None) -> DataFrame:
     """Write marts.product_summary and return it."""
     store, s = _staged(
-        spark, source_dir, ["stg_transactions", "stg_distributors", "stg_products"], run_ts or _now()
+        spark, source_dir, ["stg_transactions", "stg_distributors", "stg_products"], run_ts or now_utc()
     )
     store.ensure_namespace("marts")
     df = marts.product_summary(s["stg_transactions"], s["stg_distributors"], s["stg_products"])
@@ -161,7 +161,7 @@ def _gold_job(report: reports.Report):
     models = [reports.RELATION_TABLES[r] for r in report.relations]
 
     def job(spark: SparkSession, source_dir: str, run_ts: datetime | None = None) -> DataFrame:
-        store, _ = _staged(spark, source_dir, models, run_ts or _now())
+        store, _ = _staged(spark, source_dir, models, run_ts or now_utc())
         return layers.define_gold(store, {report.name: report})[report.name]
 
     job.__name__ = report.name
@@ -180,7 +180,7 @@ def _staged_report(report: reports.Report):
     models = [reports.RELATION_TABLES[r] for r in report.relations]
 
     def job(spark: SparkSession, source_dir: str, run_ts: datetime | None = None) -> DataFrame:
-        _, s = _staged(spark, source_dir, models, run_ts or _now())
+        _, s = _staged(spark, source_dir, models, run_ts or now_utc())
         frames = {rel: s[reports.RELATION_TABLES[rel]] for rel in report.relations}
         return report.run(spark, **frames)
 
@@ -197,36 +197,36 @@ distributor_return_ranking = _staged_report(reports.distributor_return_ranking()
 def load_replace_dimension(spark: SparkSession, source_dir: str, run_ts: datetime | None = None) -> DataFrame:
     """Replace raw.dim_products with the cleaned products sheet; returns the stored table."""
     store = Store.scratch(spark)
-    stored = loading.load_replace(store, "dim_products", _clean(spark, source_dir, "dim_products", run_ts or _now()))
-    return stored if stored is not None else _clean(spark, source_dir, "dim_products", run_ts or _now()).limit(0)
+    stored = loading.load_replace(store, "dim_products", clean_sheet(spark, source_dir, "dim_products", run_ts or now_utc()))
+    return stored if stored is not None else clean_sheet(spark, source_dir, "dim_products", run_ts or now_utc()).limit(0)
 
 
 def load_incremental_transactions(spark: SparkSession, source_dir: str, run_ts: datetime | None = None) -> DataFrame:
     """Append unseen transaction ids to raw.fct_transactions; returns the stored table."""
-    batch = _clean(spark, source_dir, "fct_transactions", run_ts or _now())
+    batch = clean_sheet(spark, source_dir, "fct_transactions", run_ts or now_utc())
     stored, _ = loading.load_incremental(Store.scratch(spark), "fct_transactions", batch, "transaction_id")
     return stored
 
 
 def load_incremental_targets(spark: SparkSession, source_dir: str, run_ts: datetime | None = None) -> DataFrame:
     """Append unseen record ids to raw.fct_monthly_targets; returns the stored table."""
-    batch = _clean(spark, source_dir, "fct_monthly_targets", run_ts or _now())
+    batch = clean_sheet(spark, source_dir, "fct_monthly_targets", run_ts or now_utc())
     stored, _ = loading.load_incremental(Store.scratch(spark), "fct_monthly_targets", batch, "record_id")
     return stored
 
 
 def load_star_schema(spark: SparkSession, source_dir: str, run_ts: datetime | None = None) -> DataFrame:
     """Clean the six sheets and load the raw star schema of a new store."""
-    ts = run_ts or _now()
-    cleaned = {t: _clean(spark, source_dir, t, ts) for t in _SPEC}
+    ts = run_ts or now_utc()
+    cleaned = {t: clean_sheet(spark, source_dir, t, ts) for t in TABLE_SPECS}
     return loading.load_star_schema(Store.scratch(spark), cleaned)
 
 
 def materialize_layers(spark: SparkSession, source_dir: str, run_ts: datetime | None = None) -> DataFrame:
     """Load the raw star schema of a new store, then build every model layer."""
-    ts = run_ts or _now()
+    ts = run_ts or now_utc()
     store = Store.scratch(spark)
-    cleaned = {t: _clean(spark, source_dir, t, ts) for t in _SPEC}
+    cleaned = {t: clean_sheet(spark, source_dir, t, ts) for t in TABLE_SPECS}
     loading.load_star_schema(store, cleaned)
     return layers.materialize_layers(store, ts)
 
@@ -235,7 +235,7 @@ def materialize_layers(spark: SparkSession, source_dir: str, run_ts: datetime |
 def _built_store(spark: SparkSession, source_dir: str, run_ts: datetime) -> Store:
     """A new store with the raw star schema loaded and every layer built."""
     store = Store.scratch(spark)
-    cleaned = {t: _clean(spark, source_dir, t, run_ts) for t in _SPEC}
+    cleaned = {t: clean_sheet(spark, source_dir, t, run_ts) for t in TABLE_SPECS}
     loading.load_star_schema(store, cleaned)
     layers.materialize_layers(store, run_ts)
     return store
@@ -243,33 +243,33 @@ def _built_store(spark: SparkSession, source_dir: str, run_ts: datetime) -> Stor
 
 def check_not_null(spark: SparkSession, source_dir: str, run_ts: datetime | None = None) -> DataFrame:
     """NULL counts of the 30 declared not-null columns."""
-    models = refresh.model_tables(_built_store(spark, source_dir, run_ts or _now()))
+    models = refresh.model_tables(_built_store(spark, source_dir, run_ts or now_utc()))
     return quality.not_null_failures(models)
 
 
 def check_unique(spark: SparkSession, source_dir: str, run_ts: datetime | None = None) -> DataFrame:
     """Repeated-value counts of the 7 declared unique columns."""
-    models = refresh.model_tables(_built_store(spark, source_dir, run_ts or _now()))
+    models = refresh.model_tables(_built_store(spark, source_dir, run_ts or now_utc()))
     return quality.unique_failures(models)
 
 
 def check_relationships(spark: SparkSession, source_dir: str, run_ts: datetime | None = None) -> DataFrame:
     """Orphan counts of the 3 declared relationships."""
-    ts = run_ts or _now()
+    ts = run_ts or now_utc()
     _, s = _staged(spark, source_dir, ["stg_transactions", "stg_products", "stg_salespersons", "stg_monthly_targets"], ts)
     return quality.relationship_failures(s)
 
 
 def check_accepted_values(spark: SparkSession, source_dir: str, run_ts: datetime | None = None) -> DataFrame:
     """Staged statuses outside the accepted three, with row counts."""
-    _, s = _staged(spark, source_dir, ["stg_transactions"], run_ts or _now())
+    _, s = _staged(spark, source_dir, ["stg_transactions"], run_ts or now_utc())
     return quality.unaccepted_values(s)
 
 
 def quality_report(spark: SparkSession, source_dir: str, run_ts: datetime | None = None) -> DataFrame:
     """All 41 checks over a freshly built store.  A failing check is logged
     as the run's failure; the complete report is returned."""
-    store = _built_store(spark, source_dir, run_ts or _now())
+    store = _built_store(spark, source_dir, run_ts or now_utc())
     report = refresh.run_checks(store, fail_on_error=False)
     _report_outcome(report)
     return report
@@ -278,9 +278,9 @@ def quality_report(spark: SparkSession, source_dir: str, run_ts: datetime | None
 def daily_refresh(spark: SparkSession, source_dir: str, run_ts: datetime | None = None) -> DataFrame:
     """The end-to-end daily run into a new store; returns the check report
     (the failure of any check is logged as the run's outcome)."""
-    sheets = {t: read_sheet(spark, source_dir, t) for t in _SPEC}
+    sheets = {t: read_sheet(spark, source_dir, t) for t in TABLE_SPECS}
     try:
-        return refresh.daily_refresh(Store.scratch(spark), sheets, run_ts or _now())
+        return refresh.daily_refresh(Store.scratch(spark), sheets, run_ts or now_utc())
     except quality.DataQualityError as failure:
         log.error("daily refresh failed its checks: %s", failure)
         return failure.report
@@ -295,10 +295,10 @@ def _report_outcome(report: DataFrame) -> None:
 
 def check_violations_detail(spark: SparkSession, source_dir: str, run_ts: datetime | None = None) -> DataFrame:
     """Every staged transaction row that breaks a row-level check, once per check."""
-    ts = run_ts or _now()
-    typed = STAGING_MODELS["stg_transactions"][1](_clean(spark, source_dir, "fct_transactions", ts), True)
-    products = STAGING_MODELS["stg_products"][1](_clean(spark, source_dir, "dim_products", ts))
-    reps = STAGING_MODELS["stg_salespersons"][1](_clean(spark, source_dir, "dim_salespersons", ts))
+    ts = run_ts or now_utc()
+    typed = STAGING_MODELS["stg_transactions"][1](clean_sheet(spark, source_dir, "fct_transactions", ts), True)
+    products = STAGING_MODELS["stg_products"][1](clean_sheet(spark, source_dir, "dim_products", ts))
+    reps = STAGING_MODELS["stg_salespersons"][1](clean_sheet(spark, source_dir, "dim_salespersons", ts))
     return quality.violations_detail(typed, products, reps)
 
 
@@ -313,77 +313,77 @@ def duplicate_transaction_ids(spark: SparkSession, source_dir: str) -> DataFrame
     return profiling.duplicate_transaction_ids(read_sheet(spark, source_dir, "fct_transactions"))
 
 
-def _staged_frame(spark, source_dir, model, run_ts=None) -> DataFrame:
+def staged_frame(spark, source_dir, model, run_ts=None) -> DataFrame:
     raw_table, model_fn = STAGING_MODELS[model]
-    return model_fn(_clean(spark, source_dir, raw_table, run_ts or _now()))
+    return model_fn(clean_sheet(spark, source_dir, raw_table, run_ts or now_utc()))
 
 
 def restated_target_months(spark: SparkSession, source_dir: str) -> DataFrame:
     """Salesperson months with more than one target record."""
-    return profiling.restated_target_months(_staged_frame(spark, source_dir, "stg_monthly_targets"))
+    return profiling.restated_target_months(staged_frame(spark, source_dir, "stg_monthly_targets"))
 
 
 def target_month_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
     """Months missing between each salesperson's first and last target month."""
-    return profiling.target_month_gaps(_staged_frame(spark, source_dir, "stg_monthly_targets"))
+    return profiling.target_month_gaps(staged_frame(spark, source_dir, "stg_monthly_targets"))
 
 
 def monthly_sales_overview(spark: SparkSession, source_dir: str) -> DataFrame:
     """Company-wide monthly sales summary."""
-    return profiling.monthly_sales_overview(_staged_frame(spark, source_dir, "stg_transactions"))
+    return profiling.monthly_sales_overview(staged_frame(spark, source_dir, "stg_transactions"))
 
 
 def late_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
     """How late sale lines are exported, per sale month."""
-    return profiling.late_arrivals(_clean(spark, source_dir, "fct_transactions", _now()))
+    return profiling.late_arrivals(clean_sheet(spark, source_dir, "fct_transactions", now_utc()))
 
 
 # -- workbooks -------------------------------------------------------------------
-def _workbook_files(spark: SparkSession, source_dir: str) -> DataFrame:
+def workbook_files(spark: SparkSession, source_dir: str) -> DataFrame:
     """The exported workbook listing (path, modificationTime, length, content)."""
     return spark.read.parquet(f"{source_dir.rstrip('/')}/workbook_files.parquet")
 
 
 def workbook_scan(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every non-empty row of every sheet after the first, decoded."""
-    return scan_workbooks(_workbook_files(spark, source_dir))
+    return scan_workbooks(workbook_files(spark, source_dir))
 
 
 def missing_sheets(spark: SparkSession, source_dir: str) -> DataFrame:
     """Expected sheets absent from each workbook; logged as warnings."""
-    missing = workbooks.missing_sheets(_workbook_files(spark, source_dir))
+    missing = workbooks.missing_sheets(workbook_files(spark, source_dir))
     workbooks.warn_missing_sheets(missing)
     return missing
 
 
 def sheet_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Row and column counts of every sheet after the first."""
-    return workbooks.sheet_profile(_workbook_files(spark, source_dir))
+    return workbooks.sheet_profile(workbook_files(spark, source_dir))
 
 
 def workbook_header_map(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw headers of every sheet with their normalised names and collisions."""
-    return workbooks.header_map(scan_workbooks(_workbook_files(spark, source_dir)))
+    return workbooks.header_map(scan_workbooks(workbook_files(spark, source_dir)))
 
 
 def workbook_transactions(spark: SparkSession, source_dir: str, run_ts: datetime | None = None) -> DataFrame:
     """The cleaned Transactions sheets of all workbooks."""
-    return workbooks.workbook_transactions(_workbook_files(spark, source_dir), run_ts or _now())
+    return workbooks.workbook_transactions(workbook_files(spark, source_dir), run_ts or now_utc())
 
 
 # -- backfills -------------------------------------------------------------------
 def incremental_batches_replay(spark: SparkSession, source_dir: str, run_ts: datetime | None = None) -> DataFrame:
     """Replay the export as daily insert-only batches into a new store."""
-    clean = _clean(spark, source_dir, "fct_transactions", run_ts or _now())
+    clean = clean_sheet(spark, source_dir, "fct_transactions", run_ts or now_utc())
     return backfill.replay_daily_batches(Store.scratch(spark), clean)
 
 
 def workbook_backfill(spark: SparkSession, source_dir: str, run_ts: datetime | None = None) -> DataFrame:
     """Load every workbook's transactions, oldest file first, into a new store."""
-    ts = run_ts or _now()
+    ts = run_ts or now_utc()
     return backfill.backfill_workbooks(
         Store.scratch(spark),
-        _workbook_files(spark, source_dir),
+        workbook_files(spark, source_dir),
         lambda group: workbooks.workbook_transactions(group, ts),
     )
 
@@ -392,24 +392,24 @@ def workbook_backfill(spark: SparkSession, source_dir: str, run_ts: datetime | N
 def approx_top_products(spark: SparkSession, source_dir: str) -> DataFrame:
     """Top five products by 2024 kept revenue for very large fact tables."""
     return approximate.approx_top_products(
-        _staged_frame(spark, source_dir, "stg_transactions"), _staged_frame(spark, source_dir, "stg_products")
+        staged_frame(spark, source_dir, "stg_transactions"), staged_frame(spark, source_dir, "stg_products")
     )
 
 
 def approx_revenue_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate median, p90 and p99 of kept line revenue per category."""
     return approximate.approx_revenue_quantiles(
-        _staged_frame(spark, source_dir, "stg_transactions"), _staged_frame(spark, source_dir, "stg_products")
+        staged_frame(spark, source_dir, "stg_transactions"), staged_frame(spark, source_dir, "stg_products")
     )
 
 
 def approx_distinct_products_per_distributor(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate assortment breadth per distributor."""
-    return approximate.approx_distinct_products(_staged_frame(spark, source_dir, "stg_transactions"))
+    return approximate.approx_distinct_products(staged_frame(spark, source_dir, "stg_transactions"))
 
 
 def category_revenue_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     """Next three months of kept revenue per category from a linear trend."""
     return forecast.category_revenue_forecast(
-        _staged_frame(spark, source_dir, "stg_transactions"), _staged_frame(spark, source_dir, "stg_products")
+        staged_frame(spark, source_dir, "stg_transactions"), staged_frame(spark, source_dir, "stg_products")
     )

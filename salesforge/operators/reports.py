@@ -92,7 +92,9 @@ growth AS (
     ),
 )
 
-REGION_MOM_GROWTH_SQL = (
+# Region-months of one quarter with a growth figure; the sales window starts
+# a month before the quarter so its first month has a predecessor.
+REGION_GROWTH_IN_QUARTER_SQL = (
     _REGION_GROWTH_CTE.replace(
         "{date_filter}",
         "\n    AND transaction_date >= {window_start} AND transaction_date < {period_end}",
@@ -102,11 +104,13 @@ SELECT region, month_start, revenue_ngn, prev_revenue_ngn, mom_growth_pct
 FROM growth
 WHERE month_start >= {period_start} AND month_start < {period_end}
   AND mom_growth_pct IS NOT NULL
-ORDER BY mom_growth_pct DESC, region ASC, month_start ASC
-LIMIT {k}
 """
 )
 
+REGION_MOM_GROWTH_SQL = REGION_GROWTH_IN_QUARTER_SQL + """ORDER BY mom_growth_pct DESC, region ASC, month_start ASC
+LIMIT {k}
+"""
+
 REGION_MOM_GROWTH_ALL_SQL = _REGION_GROWTH_CTE.replace("{date_filter}", "") + """
 SELECT region, month_start, revenue_ngn, prev_revenue_ngn, mom_growth_pct
 FROM growth
@@ -287,6 +291,17 @@ def region_mom_growth(year: int = 2024, quarter: int = 3, k: int = 1) -> Report:
     )
 
 
+def region_growth_in_quarter(year: int = 2024, quarter: int = 3) -> Report:
+    """Every region-month of the quarter with its month-over-month growth."""
+    before, start, end = _quarter_bounds(year, quarter)
+    return Report(
+        "region_growth_in_quarter",
+        REGION_GROWTH_IN_QUARTER_SQL,
+        ("transactions", "distributors"),
+        {"window_start": before, "period_start": start, "period_end": end},
+    )
+
+
 def region_mom_growth_all() -> Report:
     """Month-over-month growth for every region and month, without filter or limit."""
     return Report("region_mom_growth_all", REGION_MOM_GROWTH_ALL_SQL, ("transactions", "distributors"))

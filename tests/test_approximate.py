@@ -10,7 +10,7 @@ from salesforge.operators import approximate, forecast
 
 
 def _staged(spark, sf, model):
-    return jobs._staged_frame(spark, sf, model)
+    return jobs.staged_frame(spark, sf, model)
 
 
 def test_distinct_products_within_five_percent(spark, sf001):

@@ -37,7 +37,7 @@ def test_replace_keeps_table_on_empty_input(spark):
 
 def test_star_schema_reload_changes_nothing(spark, sf0001):
     store = Store.scratch(spark)
-    cleaned = {t: jobs._clean(spark, sf0001, t, jobs._now()) for t in jobs._SPEC}
+    cleaned = {t: jobs.clean_sheet(spark, sf0001, t, jobs.now_utc()) for t in jobs.TABLE_SPECS}
     first = {r.table_name: r.rows_stored for r in loading.load_star_schema(store, cleaned).collect()}
     second = {r.table_name: r.rows_stored for r in loading.load_star_schema(store, cleaned).collect()}
     assert first == second and len(first) == 6
@@ -62,7 +62,7 @@ def _key_rows(rows):
 
 
 def test_daily_replay_matches_brute_force_and_resumes(spark, sf0001):
-    clean = jobs._clean(spark, sf0001, "fct_transactions", jobs._now())
+    clean = jobs.clean_sheet(spark, sf0001, "fct_transactions", jobs.now_utc())
     store = Store.scratch(spark)
     backfill.replay_daily_batches(store, clean, days_per_commit=40, stop_after_commits=3)
     partial = store.read("raw", "fct_transactions").count()

@@ -24,7 +24,7 @@ from salesforge.operators import (
     reports,
     workbooks,
 )
-from salesforge.operators.staging import STAGING_MODELS
+from salesforge.operators.staging import STAGING_MODELS, clustered
 from salesforge.plans import backfill, layers, loading, refresh
 from salesforge.schemas import STAR_SCHEMA
 from salesforge.sources.sheets import read_sheet
@@ -104,7 +104,7 @@ def _staged(spark, source_dir, models, run_ts, store: Store | None = None) -> tu
     built = {}
     for m in models:
         raw_table, model = STAGING_MODELS[m]
-        built[m] = store.overwrite("staging", m, model(store.read(loading.RAW, raw_table)))
+        built[m] = store.overwrite("staging", m, clustered(m, model(store.read(loading.RAW, raw_table))))
     return store, built
 
 

@@ -289,3 +289,178 @@ REFERENCE_SQL = {
     "distributor_summary": DISTRIBUTOR_SUMMARY,
     "product_summary": PRODUCT_SUMMARY,
 }
+
+_FLAG = (
+    "CASE WHEN lower({s}) IN ('true', '1', 'yes', 'y') THEN true "
+    "WHEN lower({s}) IN ('false', '0', 'no', 'n') THEN false END"
+)
+
+CLEAN_PRODUCTS = f"""
+SELECT product_id, product_name, category, unit_price_ngn, unit_cost_ngn, pack_size,
+       {_FLAG.format(s=_strip('is_active'))} AS is_active
+FROM dim_products
+"""
+
+CLEAN_DISTRIBUTORS = f"""
+SELECT distributor_id, distributor_name, {_strip('region')} AS region, city, outlet_type,
+       CAST(onboarding_date AS DATE) AS onboarding_date,
+       {_FLAG.format(s=_strip('is_active'))} AS is_active
+FROM dim_distributors
+"""
+
+CLEAN_SALESPERSONS = f"""
+SELECT salesperson_id, salesperson_name, {_strip('region')} AS region, team,
+       CAST(hire_date AS DATE) AS hire_date, monthly_target_ngn
+FROM dim_salespersons
+"""
+
+CLEAN_MONTHLY_TARGETS = f"""
+SELECT record_id, salesperson_id, year, month, region, target_revenue_ngn, actual_revenue_ngn,
+       CASE WHEN target_revenue_ngn > 0 THEN {_r2('actual_revenue_ngn / target_revenue_ngn * 100')} END AS achievement_pct
+FROM fct_monthly_targets
+"""
+
+CLEAN_DATE_TABLE = """
+SELECT CAST(date AS DATE) AS date, year, quarter, month, month_name, week, day_of_week,
+       CASE is_weekend WHEN 1 THEN true WHEN 0 THEN false END AS is_weekend,
+       CASE is_month_end WHEN 1 THEN true WHEN 0 THEN false END AS is_month_end
+FROM dim_date
+"""
+
+UNEXPECTED_STATUSES = f"""
+SELECT transaction_status, count(*) AS rows
+FROM ({CLEAN_TRANSACTIONS})
+WHERE transaction_status IS NULL OR transaction_status NOT IN ('Completed', 'Returned', 'Pending')
+GROUP BY transaction_status
+"""
+
+MISSING_DISTRIBUTOR_COUNT = """
+SELECT count(*) FILTER (WHERE distributor_id IS NULL) AS missing_distributor_rows FROM fct_transactions
+"""
+
+CHECK_ACCEPTED_VALUES = f"""
+SELECT 'stg_transactions' AS model, 'transaction_status' AS column_name, transaction_status AS value, count(*) AS rows
+FROM ({CLEAN_TRANSACTIONS})
+WHERE transaction_status IS NOT NULL AND transaction_status NOT IN ('Completed', 'Returned', 'Pending')
+GROUP BY transaction_status
+"""
+
+CHECK_RELATIONSHIPS = _PRELUDE + """
+SELECT 'stg_transactions' AS model, 'product_id' AS column_name, 'stg_products' AS parent_model,
+       'product_id' AS parent_column,
+       count(*) FILTER (WHERE product_id IS NOT NULL AND product_id NOT IN (SELECT product_id FROM stg_products WHERE product_id IS NOT NULL)) AS failures
+FROM stg_transactions
+UNION ALL
+SELECT 'stg_transactions', 'salesperson_id', 'stg_salespersons', 'salesperson_id',
+       count(*) FILTER (WHERE salesperson_id IS NOT NULL AND salesperson_id NOT IN (SELECT salesperson_id FROM stg_salespersons WHERE salesperson_id IS NOT NULL))
+FROM stg_transactions
+UNION ALL
+SELECT 'stg_monthly_targets', 'salesperson_id', 'stg_salespersons', 'salesperson_id',
+       count(*) FILTER (WHERE salesperson_id IS NOT NULL AND salesperson_id NOT IN (SELECT salesperson_id FROM stg_salespersons WHERE salesperson_id IS NOT NULL))
+FROM stg_monthly_targets
+"""
+
+SOURCE_FORMULA_MISMATCHES = f"""
+WITH d AS (
+  SELECT transaction_id, extracted_at,
+         discount_amount_ngn AS s1, revenue_ngn AS s2, gross_profit_ngn AS s3,
+         dd AS d1, rr AS d2, {_r2('rr - cogs_ngn')} AS d3
+  FROM (
+    SELECT *, {_r2('quantity * unit_price_ngn - dd')} AS rr
+    FROM (SELECT *, {_r2('quantity * unit_price_ngn * discount_pct / 100')} AS dd FROM fct_transactions)
+  )
+),
+pairs AS (
+  SELECT transaction_id, extracted_at, 'discount_amount_ngn' AS field, s1 AS source_value, d1 AS derived_value FROM d
+  UNION ALL SELECT transaction_id, extracted_at, 'revenue_ngn', s2, d2 FROM d
+  UNION ALL SELECT transaction_id, extracted_at, 'gross_profit_ngn', s3, d3 FROM d
+)
+SELECT * FROM pairs
+WHERE (source_value IS NULL) <> (derived_value IS NULL) OR abs(source_value - derived_value) > 0.005
+"""
+
+DUPLICATE_TRANSACTION_IDS = """
+SELECT transaction_id, count(*) AS rows,
+       count(DISTINCT (transaction_id, transaction_date, product_id, distributor_id, salesperson_id, quantity,
+                       unit_price_ngn, discount_pct, discount_amount_ngn, revenue_ngn, cogs_ngn, gross_profit_ngn,
+                       payment_method, delivery_status, transaction_status, notes, extracted_at)) AS versions,
+       min(extracted_at) AS first_extracted_at, max(extracted_at) AS last_extracted_at
+FROM fct_transactions
+GROUP BY transaction_id
+HAVING count(*) > 1
+"""
+
+RESTATED_TARGET_MONTHS = _PRELUDE + """
+SELECT salesperson_id, month_start_date, count(DISTINCT record_id) AS records, count(*) AS rows,
+       min(actual_revenue_ngn) AS min_actual_revenue_ngn, max(actual_revenue_ngn) AS max_actual_revenue_ngn
+FROM stg_monthly_targets
+GROUP BY salesperson_id, month_start_date
+HAVING count(DISTINCT record_id) > 1
+"""
+
+TARGET_MONTH_GAPS = _PRELUDE + """
+, spans AS (
+  SELECT salesperson_id, min(month_start_date) AS lo, max(month_start_date) AS hi
+  FROM stg_monthly_targets WHERE salesperson_id IS NOT NULL GROUP BY 1
+),
+months AS (
+  SELECT s.salesperson_id, CAST(m AS DATE) AS missing_month_start
+  FROM spans s, generate_series(s.lo, s.hi, INTERVAL 1 MONTH) AS g(m)
+)
+SELECT salesperson_id, missing_month_start FROM months m
+WHERE missing_month_start > (SELECT lo FROM spans WHERE spans.salesperson_id = m.salesperson_id)
+  AND missing_month_start < (SELECT hi FROM spans WHERE spans.salesperson_id = m.salesperson_id)
+  AND NOT EXISTS (SELECT 1 FROM stg_monthly_targets t
+                  WHERE t.salesperson_id = m.salesperson_id AND t.month_start_date = m.missing_month_start)
+"""
+
+MONTHLY_SALES_OVERVIEW = _PRELUDE + f"""
+SELECT CAST(date_trunc('month', transaction_date) AS DATE) AS month_start,
+       count(*) AS transactions,
+       count(*) FILTER (WHERE is_returned) AS returned_transactions,
+       {_pct('count(*) FILTER (WHERE is_returned)', 'count(*)')} AS return_rate_pct,
+       sum(revenue_ngn) FILTER (WHERE NOT is_returned) AS kept_revenue_ngn,
+       sum(gross_profit_ngn) FILTER (WHERE NOT is_returned) AS kept_gross_profit_ngn,
+       CAST(sum(quantity) FILTER (WHERE NOT is_returned) AS BIGINT) AS kept_units,
+       count(*) FILTER (WHERE has_missing_distributor) AS missing_distributor_rows
+FROM stg_transactions
+GROUP BY 1
+"""
+
+LATE_ARRIVALS = f"""
+WITH d AS (
+  SELECT CAST(date_trunc('month', transaction_date) AS DATE) AS month_start,
+         CAST(timezone('UTC', extracted_at) AS DATE) - CAST(transaction_date AS DATE) AS delay_days
+  FROM fct_transactions WHERE transaction_date IS NOT NULL
+)
+SELECT month_start, count(*) AS rows, count(*) FILTER (WHERE delay_days > 1) AS late_rows,
+       CAST(max(delay_days) AS INTEGER) AS max_delay_days,
+       {_pct('count(*) FILTER (WHERE delay_days > 1)', 'count(*)')} AS share_late_pct
+FROM d GROUP BY 1
+"""
+
+DISTRIBUTOR_DISTINCT_LINES = """
+SELECT distributor_id, count(*) AS lines FROM fct_transactions
+WHERE distributor_id IS NOT NULL GROUP BY 1
+"""
+
+REFERENCE_SQL.update(
+    {
+        "clean_products": CLEAN_PRODUCTS,
+        "clean_distributors": CLEAN_DISTRIBUTORS,
+        "clean_salespersons": CLEAN_SALESPERSONS,
+        "clean_monthly_targets": CLEAN_MONTHLY_TARGETS,
+        "clean_date_table": CLEAN_DATE_TABLE,
+        "clean_transactions": CLEAN_TRANSACTIONS,
+        "unexpected_statuses": UNEXPECTED_STATUSES,
+        "missing_distributor_count": MISSING_DISTRIBUTOR_COUNT,
+        "check_accepted_values": CHECK_ACCEPTED_VALUES,
+        "check_relationships": CHECK_RELATIONSHIPS,
+        "source_formula_mismatches": SOURCE_FORMULA_MISMATCHES,
+        "duplicate_transaction_ids": DUPLICATE_TRANSACTION_IDS,
+        "restated_target_months": RESTATED_TARGET_MONTHS,
+        "target_month_gaps": TARGET_MONTH_GAPS,
+        "monthly_sales_overview": MONTHLY_SALES_OVERVIEW,
+        "late_arrivals": LATE_ARRIVALS,
+    }
+)

@@ -117,6 +117,17 @@ def stg_date_table(raw: DataFrame) -> DataFrame:
     )
 
 
+# Column each staged table is sorted by within its files, so Parquet
+# row-group statistics skip data for the date ranges the reports filter on.
+CLUSTER_BY = {"stg_transactions": "transaction_date"}
+
+
+def clustered(name: str, df: DataFrame) -> DataFrame:
+    """The staged model sorted within partitions by its clustering column (no shuffle)."""
+    column = CLUSTER_BY.get(name)
+    return df.sortWithinPartitions(column) if column else df
+
+
 STAGING_MODELS = {
     "stg_transactions": ("fct_transactions", stg_transactions),
     "stg_products": ("dim_products", stg_products),

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesforge.operators import marts, reports
-from salesforge.operators.staging import STAGING_MODELS
+from salesforge.operators.staging import STAGING_MODELS, clustered
 from salesforge.plans.loading import RAW, collect_summary
 from salesforge.sources.store import Store
 
@@ -26,7 +26,7 @@ def build_staging(store: Store) -> dict[str, DataFrame]:
     store.ensure_namespace("staging")
     built = {}
     for name, (raw_table, model) in STAGING_MODELS.items():
-        built[name] = store.overwrite("staging", name, model(store.read(RAW, raw_table)))
+        built[name] = store.overwrite("staging", name, clustered(name, model(store.read(RAW, raw_table))))
     return built
 
 

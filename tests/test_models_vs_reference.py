@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import inspect
+import os
 from datetime import datetime, timezone
 
 import pytest
@@ -14,11 +16,29 @@ RUN_TS = datetime(2025, 1, 1, tzinfo=timezone.utc)
 DROP = {"loaded_at", "_modelled_at"}
 
 
+def _run(spark, source_dir, name):
+    job = getattr(jobs, name)
+    if "run_ts" in inspect.signature(job).parameters:
+        return job(spark, source_dir, run_ts=RUN_TS)
+    return job(spark, source_dir)
+
+
 @pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
 def test_matches_reference(spark, sf001, name):
-    df = getattr(jobs, name)(spark, sf001, run_ts=RUN_TS)
+    df = _run(spark, sf001, name)
     cols, expected = duckdb_rows(sf001, REFERENCE_SQL[name])
     keep = [c for c in df.columns if c not in DROP]
     assert [c for c in cols if c not in DROP] == keep
     idx = [cols.index(c) for c in keep]
     assert_same_rows(df.select(*keep).collect(), [tuple(r[i] for i in idx) for r in expected])
+
+
+@pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
+def test_matches_reference_on_odd_rows(spark, data_dir, name):
+    """The same comparison over the small tables with NULLs, repeated rows and keys."""
+    odd = os.path.join(data_dir, "odd")
+    df = _run(spark, odd, name)
+    cols, expected = duckdb_rows(odd, REFERENCE_SQL[name])
+    keep = [c for c in df.columns if c not in DROP]
+    idx = [cols.index(c) for c in keep]
+    assert_same_rows(df.select(*keep).collect(), [tuple(r[i] for i in idx) for r in expected])

@@ -97,14 +97,23 @@ def _load_raw(spark, source_dir, tables, run_ts, store: Store | None = None) ->
 
 
 def _staged(spark, source_dir, models, run_ts, store: Store | None = None) -> tuple[Store, dict[str, DataFrame]]:
-    """Load the raw tables behind the named staging models and write those models."""
-    raw_tables = [STAGING_MODELS[m][0] for m in models]
-    store = _load_raw(spark, source_dir, raw_tables, run_ts, store)
+    """Write the named staging models of a store from the export.
+
+    Into a new (empty) store the raw load of a whole batch stores exactly
+    the cleaned batch, so staging is computed from the cleaned sheets
+    directly instead of writing and re-reading the raw tables.  With an
+    existing store the sheets are loaded into its raw layer first."""
+    if store is not None:
+        _load_raw(spark, source_dir, [STAGING_MODELS[m][0] for m in models], run_ts, store)
+        sources = {m: store.read(loading.RAW, STAGING_MODELS[m][0]) for m in models}
+    else:
+        store = Store.scratch(spark)
+        sources = {m: clean_sheet(spark, source_dir, STAGING_MODELS[m][0], run_ts) for m in models}
     store.ensure_namespace("staging")
     built = {}
     for m in models:
-        raw_table, model = STAGING_MODELS[m]
-        built[m] = store.overwrite("staging", m, clustered(m, model(store.read(loading.RAW, raw_table))))
+        model = STAGING_MODELS[m][1]
+        built[m] = store.overwrite("staging", m, clustered(m, model(sources[m])))
     return store, built
 
 

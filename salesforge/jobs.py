@@ -242,11 +242,11 @@ def materialize_layers(spark: SparkSession, source_dir: str, run_ts: datetime |
 
 # -- checks and the daily refresh -----------------------------------------------
 def _built_store(spark: SparkSession, source_dir: str, run_ts: datetime) -> Store:
-    """A new store with the raw star schema loaded and every layer built."""
-    store = Store.scratch(spark)
-    cleaned = {t: clean_sheet(spark, source_dir, t, run_ts) for t in TABLE_SPECS}
-    loading.load_star_schema(store, cleaned)
-    layers.materialize_layers(store, run_ts)
+    """A new store with every model published: staging tables (from the
+    cleaned sheets, as a whole load into an empty store gives), mart tables
+    and gold views."""
+    store, staging = _staged(spark, source_dir, list(STAGING_MODELS), run_ts)
+    layers.build_models(store, staging, run_ts)
     return store
 
 

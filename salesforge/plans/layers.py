@@ -56,21 +56,25 @@ def define_gold(store: Store, gold: dict[str, reports.Report] | None = None) ->
     return out
 
 
+def build_models(store: Store, staging: dict[str, DataFrame], run_ts: datetime | None = None) -> dict[str, dict[str, DataFrame]]:
+    """Write the marts and define the gold views over stored staging tables;
+    returns every model by layer."""
+    return {
+        "staging": staging,
+        "marts": build_marts(store, staging, run_ts),
+        "gold": define_gold(store),
+    }
+
+
 def materialize_layers(store: Store, run_ts: datetime | None = None) -> DataFrame:
     """Rebuild every model in full, upstream first: staging tables, mart
     tables, gold views.  Returns one row per model: namespace, name, kind
     and row count."""
     ts = run_ts if run_ts is not None else datetime.now(timezone.utc)
-    staging = build_staging(store)
-    built_marts = build_marts(store, staging, ts)
-    gold = define_gold(store)
+    built = build_models(store, build_staging(store), ts)
     parts = []
-    for layer, kind, models in (
-        ("staging", "table", staging),
-        ("marts", "table", built_marts),
-        ("gold", "view", gold),
-    ):
-        for name, df in models.items():
+    for layer, kind in (("staging", "table"), ("marts", "table"), ("gold", "view")):
+        for name, df in built[layer].items():
             parts.append(
                 df.agg(F.count(F.lit(1)).alias("row_count")).select(
                     F.lit(store.namespace(layer)).alias("namespace"),

@@ -205,9 +205,9 @@ distributor_return_ranking = _staged_report(reports.distributor_return_ranking()
 # -- loads ---------------------------------------------------------------------
 def load_replace_dimension(spark: SparkSession, source_dir: str, run_ts: datetime | None = None) -> DataFrame:
     """Replace raw.dim_products with the cleaned products sheet; returns the stored table."""
-    store = Store.scratch(spark)
-    stored = loading.load_replace(store, "dim_products", clean_sheet(spark, source_dir, "dim_products", run_ts or now_utc()))
-    return stored if stored is not None else clean_sheet(spark, source_dir, "dim_products", run_ts or now_utc()).limit(0)
+    batch = clean_sheet(spark, source_dir, "dim_products", run_ts or now_utc())
+    stored = loading.load_replace(Store.scratch(spark), "dim_products", batch)
+    return stored if stored is not None else spark.createDataFrame([], batch.schema)
 
 
 def load_incremental_transactions(spark: SparkSession, source_dir: str, run_ts: datetime | None = None) -> DataFrame:

@@ -86,12 +86,16 @@ def workbook_transactions(files: DataFrame, run_ts: datetime | None = None, scan
     rows = (scan if scan is not None else scan_workbooks(files)).where(
         (F.col("sheet") == "Transactions") & (F.col("sheet_index") >= 2)
     )
-    headers = rows.where(F.col("row_no") == 1).select(
-        "path",
-        "sheet_index",
-        F.transform("cells", lambda h: normalise_header_col(h)).alias("_headers"),
+    # The header row travels to every record of its sheet through a window
+    # over the decoded rows, so each file is decoded once (a self-join would
+    # decode it for each side).  A sheet's rows all come from one file.
+    sheet = Window.partitionBy("path", "sheet_index")
+    header = F.first(F.when(F.col("row_no") == 1, F.col("cells")), ignorenulls=True).over(sheet)
+    records = (
+        rows.withColumn("_header", header)
+        .where((F.col("row_no") > 1) & F.col("_header").isNotNull())
+        .withColumn("_headers", F.transform("_header", lambda h: normalise_header_col(h)))
     )
-    records = rows.where(F.col("row_no") > 1).join(headers, ["path", "sheet_index"])
 
     def cell(name: str):
         pos = F.array_position(F.col("_headers"), F.lit(name))

@@ -82,7 +82,9 @@ def replay_daily_batches(
         lo = upto + timedelta(days=1)
         if stop_after_commits is not None and commits >= stop_after_commits:
             break
-    return store.read(RAW, table) if store.exists(RAW, table) else clean.drop("_export_day").limit(0)
+    if store.exists(RAW, table):
+        return store.read(RAW, table)
+    return store.spark.createDataFrame([], clean.schema)
 
 
 def backfill_workbooks(

@@ -199,7 +199,12 @@ def _staged_report(report: reports.Report):
 
 
 region_mom_growth_all = _staged_report(reports.region_mom_growth_all())
-distributor_return_ranking = _staged_report(reports.distributor_return_ranking())
+
+
+def distributor_return_ranking(spark: SparkSession, source_dir: str, run_ts: datetime | None = None) -> DataFrame:
+    """Stage the export and rank every attributed distributor by return rate."""
+    _, s = _staged(spark, source_dir, ["stg_transactions", "stg_distributors"], run_ts or now_utc())
+    return reports.distributor_return_ranking(spark, s["stg_transactions"], s["stg_distributors"])
 
 
 # -- loads ---------------------------------------------------------------------

@@ -22,8 +22,10 @@ from dataclasses import dataclass, field
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from salesforge.functions.numeric import round_ratio_sql
+from salesforge.operators.ranking import global_row_number
 
 
 def _cents(expr: str) -> str:
@@ -186,9 +188,10 @@ ORDER BY {_RATE_ORDER}
 LIMIT {{k}}
 """
 
-DISTRIBUTOR_RETURN_RANKING_SQL = _DISTRIBUTOR_RETURNS_CTE + f"""
-SELECT CAST(row_number() OVER (ORDER BY {_RATE_ORDER}) AS INT) AS rank,
-       distributor_id, distributor_name, region, outlet_type,
+# Every attributed distributor's return figures, unranked; the ranking is a
+# distributed global row number (see operators.ranking).
+DISTRIBUTOR_RETURN_RATES_SQL = _DISTRIBUTOR_RETURNS_CTE + """
+SELECT distributor_id, distributor_name, region, outlet_type,
        total_transactions, returned_transactions, return_rate_pct
 FROM rates
 """
@@ -322,11 +325,23 @@ def distributor_return_rate(k: int = 1) -> Report:
     )
 
 
-def distributor_return_ranking() -> Report:
-    """Every attributed distributor ranked by return rate."""
-    return Report(
-        "distributor_return_ranking", DISTRIBUTOR_RETURN_RANKING_SQL, ("transactions", "distributors")
-    )
+def distributor_return_rates() -> Report:
+    """Return figures of every attributed distributor, unordered."""
+    return Report("distributor_return_rates", DISTRIBUTOR_RETURN_RATES_SQL, ("transactions", "distributors"))
+
+
+def distributor_return_ranking(spark: SparkSession, transactions: DataFrame, distributors: DataFrame) -> DataFrame:
+    """Every attributed distributor ranked 1.. by return rate descending,
+    then distributor id; ranks are distinct."""
+    rates = distributor_return_rates().run(spark, transactions=transactions, distributors=distributors)
+    order = [
+        F.col("return_rate_pct").desc_nulls_last(),
+        F.col("distributor_id").asc_nulls_first(),
+        F.col("distributor_name").asc_nulls_first(),
+        F.col("region").asc_nulls_first(),
+        F.col("outlet_type").asc_nulls_first(),
+    ]
+    return global_row_number(rates, order, "rank")
 
 
 def rolling_revenue(months: int = 3) -> Report:

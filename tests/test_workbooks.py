@@ -122,3 +122,39 @@ def test_undecodable_file_fails_naming_it(spark):
     with pytest.raises(Exception, match="broken.xlsx"):
         scan_workbooks(bad).collect()
     assert issubclass(WorkbookDecodeError, ValueError)
+
+
+def _tx_book(ids: list[str | None]) -> bytes:
+    cols = [chr(65 + i) for i in range(16)]
+    header = '<row r="1">' + "".join(_inline(f"{c}1", h) for c, h in zip(cols, HEADER)) + "</row>"
+    rows = [header]
+    for n, tid in enumerate(ids, start=2):
+        cells = "" if tid is None else _inline(f"A{n}", tid)
+        rows.append(f'<row r="{n}">{cells}<c r="F{n}"><v>{n}</v></c></row>')
+    return _xlsx({"Cover": _sheet([]), "Transactions": _sheet(rows)}, [])
+
+
+def test_backfill_keeps_ids_of_the_oldest_file_and_resumes(spark):
+    from salesforge.operators.workbooks import workbook_transactions
+    from salesforge.plans.backfill import backfill_workbooks
+    from salesforge.sources.store import Store
+
+    # Made-up files: "old" is older than "new" although its path sorts later.
+    books = [
+        ("file:/made-up/z-old.xlsx", datetime(2024, 1, 1), ["A", "B", "B", None]),
+        ("file:/made-up/a-new.xlsx", datetime(2024, 2, 1), ["B", "C", None, "C"]),
+        ("file:/made-up/m-same-time.xlsx", datetime(2024, 2, 1), ["C", "D"]),
+    ]
+    files = spark.createDataFrame(
+        [(p, t, 0, _tx_book(ids)) for p, t, ids in books],
+        "path string, modificationTime timestamp_ntz, length long, content binary",
+    )
+    store = Store.scratch(spark)
+    backfill_workbooks(store, files, workbook_transactions, files_per_commit=1, stop_after_commits=1)
+    final = backfill_workbooks(store, files, workbook_transactions, files_per_commit=1)
+    got = sorted(((r.path.rsplit("/", 1)[1], r.transaction_id) for r in final.collect()), key=str)
+    assert got == sorted(
+        [("z-old.xlsx", "A"), ("z-old.xlsx", "B"), ("z-old.xlsx", "B"), ("z-old.xlsx", None),
+         ("a-new.xlsx", "C"), ("a-new.xlsx", "C"), ("m-same-time.xlsx", "D")],
+        key=str,
+    )

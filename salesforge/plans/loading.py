@@ -29,12 +29,26 @@ def stored_keys(store: Store, table: str, key: str) -> DataFrame | None:
     return None if stored is None else stored.select(F.col(key).alias("_stored_key"))
 
 
+def stored_has_null_key(keys: DataFrame) -> bool:
+    """Whether the stored key column holds a NULL (a pushed-down IS NULL
+    probe that stops at the first hit)."""
+    return not keys.where(F.col("_stored_key").isNull()).isEmpty()
+
+
 def new_rows(batch: DataFrame, keys: DataFrame | None, key: str) -> DataFrame:
     """Batch rows whose key is not among ``keys`` (NULL matches NULL).
-    Several batch rows sharing an unseen key all stay."""
+    Several batch rows sharing an unseen key all stay.
+
+    The anti-join uses plain equality on the key so that a stored table
+    bucketed by it is read without a shuffle; NULL keys, which equality never
+    matches, are settled by one probe for a stored NULL."""
     if keys is None:
         return batch
-    return batch.join(keys, batch[key].eqNullSafe(keys["_stored_key"]), "left_anti")
+    present = keys.where(F.col("_stored_key").isNotNull())
+    fresh = batch.join(present, batch[key] == present["_stored_key"], "left_anti")
+    if stored_has_null_key(keys):
+        fresh = fresh.where(F.col(key).isNotNull())
+    return fresh
 
 
 @dataclass(frozen=True)
@@ -49,19 +63,18 @@ class LoadAudit:
 
 def audit(batch: DataFrame, keys: DataFrame | None, key: str) -> DataFrame:
     """One row (rows_in, rows_existing, rows_new) for a batch against the
-    stored keys, in one job; NULL keys match NULL keys."""
+    stored keys, in one job; NULL keys match NULL keys.  The distinct stored
+    keys of a bucketed table come without a shuffle."""
     if keys is None:
         counted = batch.agg(F.count(F.lit(1)).alias("rows_in"))
         return counted.select(
             "rows_in", F.lit(0).cast("bigint").alias("rows_existing"), F.col("rows_in").alias("rows_new")
         )
-    distinct_keys = keys.distinct().withColumn("_hit", F.lit(True))
-    flagged = batch.select(key).join(
-        distinct_keys, batch[key].eqNullSafe(distinct_keys["_stored_key"]), "left"
-    )
-    counted = flagged.agg(
-        F.count(F.lit(1)).alias("rows_in"), F.count_if(F.col("_hit").isNotNull()).alias("rows_existing")
-    )
+    null_is_stored = F.lit(stored_has_null_key(keys))
+    distinct_keys = keys.where(F.col("_stored_key").isNotNull()).distinct().withColumn("_hit", F.lit(True))
+    flagged = batch.select(key).join(distinct_keys, batch[key] == distinct_keys["_stored_key"], "left")
+    hit = F.col("_hit").isNotNull() | (F.col(key).isNull() & null_is_stored)
+    counted = flagged.agg(F.count(F.lit(1)).alias("rows_in"), F.count_if(hit).alias("rows_existing"))
     return counted.select(
         "rows_in", "rows_existing", (F.col("rows_in") - F.col("rows_existing")).alias("rows_new")
     )

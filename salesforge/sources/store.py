@@ -15,6 +15,7 @@ from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from salesforge.session import unique_dir
 
@@ -24,6 +25,20 @@ log = logging.getLogger(__name__)
 # prefix, and a layer configured with no name lands in the default namespace.
 DEFAULT_LAYERS = {"raw": "raw", "staging": "staging", "marts": "marts", "gold": "gold"}
 
+# Insert-only raw tables and the key they are bucketed by.  Every load
+# anti-joins a batch against the stored keys; with the stored table bucketed
+# by its key only the (small) batch is shuffled, never the stored history.
+DEFAULT_BUCKETED = {
+    "fct_transactions": "transaction_id",
+    "fct_monthly_targets": "record_id",
+    "fct_transactions_stream": "transaction_id",
+    "workbook_transactions": "transaction_id",
+}
+
+
+def _ddl(schema: StructType) -> str:
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+
 
 def namespace_name(configured: str | None) -> str:
     """The database a layer lives in: its configured name trimmed, else ``default``."""
@@ -33,9 +48,18 @@ def namespace_name(configured: str | None) -> str:
 
 @dataclass
 class Store:
+    """``bucket_count`` sets the buckets of a new insert-only raw table
+    (default: the session's ``spark.sql.shuffle.partitions``, sized to the
+    cluster).  It is recorded beside the table when the table is first
+    written and always read back from there, so every later load, in any
+    session, uses the layout the files were written with."""
+
     spark: SparkSession
     root: str
     layers: dict[str, str | None] = field(default_factory=lambda: dict(DEFAULT_LAYERS))
+    bucketed: dict[str, str] = field(default_factory=lambda: dict(DEFAULT_BUCKETED))
+    bucket_count: int | None = None
+    _specs: dict[tuple[str, str], int] = field(default_factory=dict, repr=False)
 
     @classmethod
     def at_warehouse(cls, spark: SparkSession) -> "Store":
@@ -75,10 +99,38 @@ class Store:
             raise
         return True
 
-    def register(self, layer: str, table: str) -> str:
+    def bucket_key(self, layer: str, table: str) -> str | None:
+        """The key a raw insert-only table is bucketed by, if any."""
+        return self.bucketed.get(table) if layer == "raw" else None
+
+    def _spec_path(self, layer: str, table: str) -> str:
+        return f"{self.root}/{self.namespace(layer)}/_bucket_specs/{table}"
+
+    def buckets(self, layer: str, table: str) -> int:
+        """The bucket count of a bucketed table: as recorded when it was first
+        written, else the count a new table would get."""
+        if (layer, table) in self._specs:
+            return self._specs[(layer, table)]
+        try:
+            count = int(self.spark.read.json(self._spec_path(layer, table)).first()["buckets"])
+        except AnalysisException as exc:
+            if exc.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return self.bucket_count or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        self._specs[(layer, table)] = count
+        return count
+
+    def _record_buckets(self, layer: str, table: str, key: str, count: int) -> None:
+        spec = self.spark.createDataFrame([(table, key, count)], "table string, key string, buckets int")
+        spec.coalesce(1).write.mode("overwrite").json(self._spec_path(layer, table))
+        self._specs[(layer, table)] = count
+
+    def register(self, layer: str, table: str, schema: StructType | None = None) -> str:
         """Point the catalog entry at this store's files (re-created each
         time, so a restarted session or another store never leaves a stale
-        entry).  Only external entries are replaced."""
+        entry).  Only external entries are replaced.  Bucketed tables are
+        declared with their schema (from the files, or ``schema`` for a
+        table not written yet) and bucket spec."""
         ns = self.ensure_namespace(layer)
         name = self.qualified(layer, table)
         if self.spark.catalog.tableExists(f"{ns}.{table}"):
@@ -89,7 +141,17 @@ class Store:
                 self.spark.sql(f"DROP TABLE {name}")
             else:
                 raise RuntimeError(f"{ns}.{table} is a {kind} table not owned by this store")
-        self.spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{self.path(layer, table)}'")
+        path = self.path(layer, table)
+        key = self.bucket_key(layer, table)
+        if key is None:
+            self.spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
+        else:
+            if schema is None:
+                schema = self.spark.read.parquet(path).schema
+            self.spark.sql(
+                f"CREATE TABLE {name} ({_ddl(schema)}) USING parquet "
+                f"CLUSTERED BY (`{key}`) INTO {self.buckets(layer, table)} BUCKETS LOCATION '{path}'"
+            )
         return name
 
     def read(self, layer: str, table: str) -> DataFrame:
@@ -108,8 +170,20 @@ class Store:
         return self.spark.table(self.register(layer, table))
 
     def append(self, layer: str, table: str, df: DataFrame) -> DataFrame:
-        """Append ``df``'s rows; creates the table when absent."""
-        df.write.mode("append").parquet(self.path(layer, table))
+        """Append ``df``'s rows; creates the table when absent.  Rows of a
+        bucketed table are hash-partitioned by its key first, so each task
+        writes one bucket file."""
+        key = self.bucket_key(layer, table)
+        if key is None:
+            df.write.mode("append").parquet(self.path(layer, table))
+            return self.spark.table(self.register(layer, table))
+        existing = self.exists(layer, table)
+        count = self.buckets(layer, table)
+        if not existing:
+            self._record_buckets(layer, table, key, count)
+        name = self.register(layer, table, None if existing else df.schema)
+        columns = self.spark.table(name).columns
+        df.select(*columns).repartition(count, key).write.insertInto(name)
         return self.spark.table(self.register(layer, table))
 
     def define_view(self, layer: str, name: str, sql: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import os
 
 import duckdb
@@ -80,3 +82,29 @@ def test_earliest_batch_rows_keeps_all_rows_of_first_batch(spark):
     )
     got = backfill.earliest_batch_rows(df, "k", ["day"]).collect()
     assert sorted(got, key=str) == sorted([("a", 1), ("a", 1), (None, 3), (None, 3), ("b", 5)], key=str)
+
+
+def test_bucket_layout_is_kept_across_sessions_settings(spark):
+    store = Store.scratch(spark)
+    store.bucket_count = 5
+    loading.load_incremental(store, "fct_transactions", spark.createDataFrame(
+        [(f"t{i}", i) for i in range(40)], "transaction_id string, v long"), "transaction_id")
+    reopened = Store(spark, store.root, bucket_count=11)
+    assert reopened.buckets("raw", "fct_transactions") == 5
+    batch = spark.createDataFrame([(f"t{i}", 0) for i in range(30, 60)], "transaction_id string, v long")
+    stored, audit = loading.load_incremental(reopened, "fct_transactions", batch, "transaction_id")
+    assert (audit.rows_existing, audit.rows_new, stored.count()) == (10, 20, 60)
+    keys = loading.stored_keys(reopened, "fct_transactions", "transaction_id")
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        out = io.StringIO()
+        with contextlib.redirect_stdout(out):
+            loading.new_rows(batch, keys, "transaction_id").explain("formatted")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    plan = out.getvalue()
+    # The stored keys are read bucket by bucket; only the batch is shuffled.
+    assert "Bucketed: true" in plan
+    tree = plan.split("\n\n")[0]
+    assert tree.count("Exchange") == 1

@@ -11,12 +11,13 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesforge.functions.dates import month_start
 from salesforge.functions.numeric import round_ratio
 from salesforge.operators.cleaning import run_timestamp
+from salesforge.operators.ranking import skew_safe_lag
 
 def _kept() -> Column:
     """Kept sale lines: not returned (Pending sales count)."""
@@ -49,7 +50,16 @@ def sales_performance(targets: DataFrame, salespersons: DataFrame, transactions:
     joined = targets.join(reps, "salesperson_id", "left").join(
         verified, ["salesperson_id", "month_start_date"], "left"
     )
-    order = Window.partitionBy("salesperson_id").orderBy("month_start_date", "record_id")
+    # The previous target row of the salesperson; a salesperson (or the NULL
+    # id) holding a large share of the rows is split off the window.
+    joined = skew_safe_lag(
+        joined,
+        ["salesperson_id"],
+        [F.col("month_start_date").asc_nulls_first(), F.col("record_id").asc_nulls_first()],
+        "actual_revenue_ngn",
+        "_prev_actual",
+        key_source=targets.select("salesperson_id"),
+    )
     actual = F.col("actual_revenue_ngn")
     return joined.select(
         "salesperson_id",
@@ -69,7 +79,7 @@ def sales_performance(targets: DataFrame, salespersons: DataFrame, transactions:
         F.coalesce(F.col("verified_profit"), F.lit(0).cast("decimal(28,2)"))
         .cast("decimal(28,2)")
         .alias("gross_profit_ngn"),
-        (actual - F.lag(actual).over(order)).cast("decimal(19,2)").alias("mom_revenue_change_ngn"),
+        (actual - F.col("_prev_actual")).cast("decimal(19,2)").alias("mom_revenue_change_ngn"),
     )
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesforge.functions.dates import month_start
@@ -20,6 +20,7 @@ from salesforge.functions.numeric import round_ratio
 from salesforge.functions.text import strip_unicode
 from salesforge.jobs import clean_sheet, now_utc, staged_frame, workbook_files
 from salesforge.operators import reports, workbooks
+from salesforge.operators.ranking import skew_safe_lag
 from salesforge.operators.cleaning import clean_status, derived_money
 from salesforge.plans import loading
 from salesforge.sources.sheets import read_sheet
@@ -346,12 +347,14 @@ def agg_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
 # -- windows and scalar functions -----------------------------------------------------
 def window_change(spark: SparkSession, source_dir: str) -> DataFrame:
     """Change in reported actuals from each salesperson's previous target row."""
-    t = _stg(spark, source_dir, "stg_monthly_targets")
-    w = Window.partitionBy("salesperson_id").orderBy("month_start_date", "record_id")
-    a = F.col("actual_revenue_ngn")
-    return t.select(
+    t = _stg(spark, source_dir, "stg_monthly_targets").select(
+        "record_id", "salesperson_id", "month_start_date", "actual_revenue_ngn"
+    )
+    order = [F.col("month_start_date").asc_nulls_first(), F.col("record_id").asc_nulls_first()]
+    with_prev = skew_safe_lag(t, ["salesperson_id"], order, "actual_revenue_ngn", "_prev")
+    return with_prev.select(
         "record_id", "salesperson_id", "month_start_date", "actual_revenue_ngn",
-        (a - F.lag(a).over(w)).alias("change_ngn"),
+        (F.col("actual_revenue_ngn") - F.col("_prev")).alias("change_ngn"),
     )
 
 

@@ -1,7 +1,7 @@
 """The daily refresh: clean one day's export, load the raw star schema,
 rebuild every model layer and run the declared checks.
 
-Like a scheduled run it publishes first and judges afterwards: the check
+Like a scheduled run it publishes first and checks afterwards: the check
 report is complete before the outcome, and a failing check fails the run
 without rolling back the published tables.
 """

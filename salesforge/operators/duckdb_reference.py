@@ -464,3 +464,86 @@ REFERENCE_SQL.update(
         "late_arrivals": LATE_ARRIVALS,
     }
 )
+
+# Loads into an empty store keep every cleaned row.
+LOAD_INCREMENTAL_TRANSACTIONS = CLEAN_TRANSACTIONS
+LOAD_INCREMENTAL_TARGETS = CLEAN_MONTHLY_TARGETS
+LOAD_REPLACE_DIMENSION = CLEAN_PRODUCTS
+
+LOAD_STAR_SCHEMA = """
+SELECT 'dim_products' AS table_name, 'replace' AS load_mode, 'product_id' AS key_column, count(*) AS rows_stored FROM dim_products
+UNION ALL SELECT 'dim_distributors', 'replace', 'distributor_id', count(*) FROM dim_distributors
+UNION ALL SELECT 'dim_salespersons', 'replace', 'salesperson_id', count(*) FROM dim_salespersons
+UNION ALL SELECT 'dim_date', 'replace', 'date', count(*) FROM dim_date
+UNION ALL SELECT 'fct_transactions', 'append_new_keys', 'transaction_id', count(*) FROM fct_transactions
+UNION ALL SELECT 'fct_monthly_targets', 'append_new_keys', 'record_id', count(*) FROM fct_monthly_targets
+"""
+
+
+def _model_sql() -> dict[str, str]:
+    """Each checked model as a standalone query."""
+    return {
+        "stg_transactions": STG_TRANSACTIONS,
+        "stg_products": STG_PRODUCTS,
+        "stg_distributors": STG_DISTRIBUTORS,
+        "stg_salespersons": STG_SALESPERSONS,
+        "stg_monthly_targets": STG_MONTHLY_TARGETS,
+        "stg_date_table": STG_DATE_TABLE,
+        "sales_performance": SALES_PERFORMANCE,
+        "distributor_summary": DISTRIBUTOR_SUMMARY,
+        "top_products": TOP_PRODUCTS,
+        "region_mom_growth": REGION_MOM_GROWTH,
+        "salesperson_achievement": SALESPERSON_ACHIEVEMENT,
+        "distributor_return_rate": DISTRIBUTOR_RETURN_RATE,
+        "rolling_revenue": ROLLING_REVENUE,
+    }
+
+
+def _not_null_sql() -> str:
+    from salesforge.operators.quality import NOT_NULL
+
+    models = _model_sql()
+    return "\nUNION ALL\n".join(
+        f"SELECT '{m}' AS model, '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS failures "
+        f"FROM ({models[m]})"
+        for m, cols in NOT_NULL.items()
+        for c in cols
+    )
+
+
+def _unique_sql() -> str:
+    from salesforge.operators.quality import UNIQUE
+
+    models = _model_sql()
+    return "\nUNION ALL\n".join(
+        f"SELECT '{m}' AS model, '{c}' AS column_name, "
+        f"(SELECT count(*) FROM (SELECT {c} FROM ({models[m]}) WHERE {c} IS NOT NULL GROUP BY {c} HAVING count(*) > 1)) AS failures"
+        for m, c in UNIQUE
+    )
+
+
+CHECK_NOT_NULL = _not_null_sql()
+CHECK_UNIQUE = _unique_sql()
+
+QUALITY_REPORT = f"""
+SELECT model, column_name, 'not_null' AS "check", failures, failures = 0 AS passed FROM ({CHECK_NOT_NULL})
+UNION ALL
+SELECT model, column_name, 'unique', failures, failures = 0 FROM ({CHECK_UNIQUE})
+UNION ALL
+SELECT model, column_name, 'relationships', failures, failures = 0 FROM ({CHECK_RELATIONSHIPS})
+UNION ALL
+SELECT 'stg_transactions', 'transaction_status', 'accepted_values', count(*), count(*) = 0 FROM ({CHECK_ACCEPTED_VALUES})
+"""
+
+REFERENCE_SQL.update(
+    {
+        "load_incremental_transactions": LOAD_INCREMENTAL_TRANSACTIONS,
+        "load_incremental_targets": LOAD_INCREMENTAL_TARGETS,
+        "load_replace_dimension": LOAD_REPLACE_DIMENSION,
+        "load_star_schema": LOAD_STAR_SCHEMA,
+        "check_not_null": CHECK_NOT_NULL,
+        "check_unique": CHECK_UNIQUE,
+        "quality_report": QUALITY_REPORT,
+        "daily_refresh": QUALITY_REPORT,
+    }
+)

@@ -12,7 +12,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesforge.schemas import STAR_SCHEMA, TableSpec
@@ -98,11 +98,11 @@ def load_incremental(store: Store, table: str, batch: DataFrame, key: str) -> tu
     store.ensure_namespace(RAW)
     keys = stored_keys(store, table, key)
     if keys is None:
-        # Nothing is stored, so nothing can exist: the batch is counted while
-        # it is written instead of in a separate pass.
-        seen = Observation(f"load_{table}")
-        stored = store.append(RAW, table, batch.observe(seen, F.count(F.lit(1)).alias("rows_in")))
-        result = LoadAudit(seen.get["rows_in"], 0)
+        # Nothing is stored, so nothing can exist and the whole batch lands;
+        # its size is then the stored table's row count, read from Parquet
+        # metadata instead of recomputing the batch.
+        stored = store.append(RAW, table, batch)
+        result = LoadAudit(stored.count(), 0)
         log.info("raw.%s: %d rows in batch, table was absent; all new", table, result.rows_in)
         return stored, result
     counts = audit(batch, keys, key).first()

@@ -10,6 +10,7 @@ are persistent views over the staging tables.
 
 from __future__ import annotations
 
+import json
 import logging
 from dataclasses import dataclass, field
 
@@ -59,7 +60,7 @@ class Store:
     layers: dict[str, str | None] = field(default_factory=lambda: dict(DEFAULT_LAYERS))
     bucketed: dict[str, str] = field(default_factory=lambda: dict(DEFAULT_BUCKETED))
     bucket_count: int | None = None
-    _specs: dict[tuple[str, str], int] = field(default_factory=dict, repr=False)
+    _specs: dict[tuple[str, str], dict] = field(default_factory=dict, repr=False)
 
     @classmethod
     def at_warehouse(cls, spark: SparkSession) -> "Store":
@@ -89,8 +90,11 @@ class Store:
         return ns
 
     def exists(self, layer: str, table: str) -> bool:
-        """Whether the table's files exist.  A missing folder means absent;
-        any other read error propagates."""
+        """Whether the table exists.  A bucketed table exists once its spec is
+        recorded (it may hold no rows yet); any other table when its files
+        exist.  A missing folder means absent; any other read error propagates."""
+        if self.bucket_key(layer, table) is not None:
+            return self._spec(layer, table) is not None
         try:
             self.spark.read.parquet(self.path(layer, table)).schema
         except AnalysisException as exc:
@@ -106,31 +110,43 @@ class Store:
     def _spec_path(self, layer: str, table: str) -> str:
         return f"{self.root}/{self.namespace(layer)}/_bucket_specs/{table}"
 
-    def buckets(self, layer: str, table: str) -> int:
-        """The bucket count of a bucketed table: as recorded when it was first
-        written, else the count a new table would get."""
+    def _spec(self, layer: str, table: str) -> dict | None:
+        """The recorded spec of a bucketed table (key, buckets, schema), or
+        None when the table was never written."""
         if (layer, table) in self._specs:
             return self._specs[(layer, table)]
         try:
-            count = int(self.spark.read.json(self._spec_path(layer, table)).first()["buckets"])
+            row = self.spark.read.json(self._spec_path(layer, table)).first()
         except AnalysisException as exc:
             if exc.getCondition() != "PATH_NOT_FOUND":
                 raise
-            return self.bucket_count or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        self._specs[(layer, table)] = count
-        return count
+            return None
+        spec = {"key": row["key"], "buckets": int(row["buckets"]), "schema": row["schema"]}
+        self._specs[(layer, table)] = spec
+        return spec
 
-    def _record_buckets(self, layer: str, table: str, key: str, count: int) -> None:
-        spec = self.spark.createDataFrame([(table, key, count)], "table string, key string, buckets int")
-        spec.coalesce(1).write.mode("overwrite").json(self._spec_path(layer, table))
-        self._specs[(layer, table)] = count
+    def buckets(self, layer: str, table: str) -> int:
+        """The bucket count of a bucketed table: as recorded when it was first
+        written, else the count a new table would get."""
+        spec = self._spec(layer, table)
+        if spec is not None:
+            return spec["buckets"]
+        return self.bucket_count or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+
+    def _record_buckets(self, layer: str, table: str, key: str, count: int, schema: StructType) -> None:
+        spec = {"key": key, "buckets": count, "schema": schema.json()}
+        frame = self.spark.createDataFrame(
+            [(table, key, count, spec["schema"])], "table string, key string, buckets int, schema string"
+        )
+        frame.coalesce(1).write.mode("overwrite").json(self._spec_path(layer, table))
+        self._specs[(layer, table)] = spec
 
     def register(self, layer: str, table: str, schema: StructType | None = None) -> str:
         """Point the catalog entry at this store's files (re-created each
         time, so a restarted session or another store never leaves a stale
         entry).  Only external entries are replaced.  Bucketed tables are
-        declared with their schema (from the files, or ``schema`` for a
-        table not written yet) and bucket spec."""
+        declared with their recorded schema (or ``schema`` for a table not
+        written yet) and bucket spec."""
         ns = self.ensure_namespace(layer)
         name = self.qualified(layer, table)
         if self.spark.catalog.tableExists(f"{ns}.{table}"):
@@ -147,7 +163,7 @@ class Store:
             self.spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
         else:
             if schema is None:
-                schema = self.spark.read.parquet(path).schema
+                schema = StructType.fromJson(json.loads(self._spec(layer, table)["schema"]))
             self.spark.sql(
                 f"CREATE TABLE {name} ({_ddl(schema)}) USING parquet "
                 f"CLUSTERED BY (`{key}`) INTO {self.buckets(layer, table)} BUCKETS LOCATION '{path}'"
@@ -180,7 +196,7 @@ class Store:
         existing = self.exists(layer, table)
         count = self.buckets(layer, table)
         if not existing:
-            self._record_buckets(layer, table, key, count)
+            self._record_buckets(layer, table, key, count, df.schema)
         name = self.register(layer, table, None if existing else df.schema)
         columns = self.spark.table(name).columns
         df.select(*columns).repartition(count, key).write.insertInto(name)

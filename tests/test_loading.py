@@ -108,3 +108,13 @@ def test_bucket_layout_is_kept_across_sessions_settings(spark):
     assert "Bucketed: true" in plan
     tree = plan.split("\n\n")[0]
     assert tree.count("Exchange") == 1
+
+
+def test_empty_first_batch_creates_an_empty_insert_only_table(spark):
+    store = Store.scratch(spark)
+    empty = spark.createDataFrame([], "transaction_id string, v long")
+    stored, audit = loading.load_incremental(store, "fct_transactions", empty, "transaction_id")
+    assert (stored.count(), audit.rows_in) == (0, 0)
+    batch = spark.createDataFrame([("a", 1), (None, 2)], "transaction_id string, v long")
+    stored, audit = loading.load_incremental(Store(spark, store.root), "fct_transactions", batch, "transaction_id")
+    assert (stored.count(), audit.rows_existing) == (2, 0)

@@ -14,12 +14,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from salesforge.session import shared_dir
+
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the row position in its low 33 bits
 
 
 def global_row_number(df: DataFrame, order: list[Column], name: str = "row_number") -> DataFrame:
     """``df`` with a 1-based ``name`` column numbering rows in ``order``
     (which must be a total order for the numbering to be deterministic)."""
+    context = df.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(f"{shared_dir(df.sparkSession)}/checkpoints")
     ordered = (
         df.repartitionByRange(*order)
         .sortWithinPartitions(*order)

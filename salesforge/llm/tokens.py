@@ -32,23 +32,22 @@ def tokenizer_json(name: str, folder: str | None = None) -> str:
         return file.read()
 
 
-class WordEncoder:
-    """Encodes texts to little-endian unsigned 32-bit ids."""
+class PieceEncoder:
+    """Encodes texts to little-endian unsigned 32-bit ids, piece by piece.
 
-    def __init__(self, definition: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task for each core
-        from tokenizers import Tokenizer
+    ``special`` matches the strings of added tokens, which cut a text before
+    anything else looks at it; texts that hold one are encoded whole."""
 
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        special = {i: t.content for i, t in self.tokenizer.get_added_tokens_decoder().items()}
-        # An added token cuts a text before anything else looks at it, so
-        # it separates pieces that are encoded in one call.
-        self.mark_id, self.mark = next(iter(special.items()))
-        self.special = re.compile("|".join(map(re.escape, special.values())))
+    def __init__(self, special: list[str]):
+        self.special = re.compile("|".join(map(re.escape, special)) or "(?!)")
         self.known: dict[str, bytes] = {}
 
+    def encode_pieces(self, pieces: list[str]) -> list[bytes]:
+        raise NotImplementedError
+
+    def encode_whole(self, text: str) -> bytes:
+        raise NotImplementedError
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, without those that a template would add."""
         pieces: list[list[str] | None] = []
@@ -59,22 +58,38 @@ class WordEncoder:
                 pieces.append(CUT.split(text) if UNCUTTABLE.search(text) else text.split(" "))
         if len(self.known) > REMEMBERED:
             self.known = {}
+        new = list(set(chain.from_iterable(p[1:] for p in pieces if p)).difference(self.known))
         long = {}
-        new = set(chain.from_iterable(p[1:] for p in pieces if p)).difference(self.known)
-        for piece, ids in zip(new, self._encode_pieces([" " + p for p in new])):
+        for piece, ids in zip(new, self.encode_pieces([" " + p for p in new])):
             (self.known if len(piece) <= LONG else long)[piece] = ids
-        starts = self._encode_pieces([p[0] for p in pieces if p])
-        known = self.known.__getitem__ if not long else lambda p: long[p] if len(p) > LONG else self.known[p]
-        first = iter(starts)
+        lookup = (lambda p: long[p] if len(p) > LONG else self.known[p]) if long else self.known.__getitem__
+        starts = iter(self.encode_pieces([p[0] for p in pieces if p]))
         return [
-            self._whole(text) if p is None else next(first) + b"".join(map(known, p[1:]))
+            self.encode_whole(text) if p is None else next(starts) + b"".join(map(lookup, p[1:]))
             for text, p in zip(texts, pieces)
         ]
 
-    def _whole(self, text: str) -> bytes:
+
+class WordEncoder(PieceEncoder):
+    """Encodes with the ``tokenizers`` library.  ``definition`` is the text of
+    a tokenizer's JSON file."""
+
+    def __init__(self, definition: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task for each core
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        special = self.tokenizer.get_added_tokens_decoder()
+        # An added token separates pieces that are encoded in one call.
+        self.mark_id, self.mark = next((i, t.content) for i, t in special.items())
+        super().__init__([t.content for t in special.values()])
+
+    def encode_whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
-    def _encode_pieces(self, pieces: list[str], together: int = 64) -> list[bytes]:
+    def encode_pieces(self, pieces: list[str], together: int = 64) -> list[bytes]:
         found = []
         for at in range(0, len(pieces), 64 * together):
             block = pieces[at : at + 64 * together]

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesforge.llm import packing, token_files, warc
+from salesforge.llm import bpe, fingerprints, packing, pii, token_files, topk, toxicity, warc
 from salesforge.llm.tokens import tokenizer_json
 
 
@@ -34,3 +34,78 @@ def token_file_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     tokenizer = tokenizer_json("byte_bpe_50k.json")
     files = token_files.write_token_files(_table(spark, source_dir, "documents"), tokenizer, end_id=0)
     return token_files.read_token_files(files).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def coded_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Encode every document with byte-level BPE and decode it again."""
+    tokenizer = tokenizer_json("byte_bpe_50k.json")
+    encoded = bpe.encode_documents(_table(spark, source_dir, "documents"), tokenizer)
+    return bpe.decode_documents(encoded, tokenizer).select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
+
+
+def personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Find the personal data in every document."""
+    found = pii.find_personal_data(_table(spark, source_dir, "documents").select("doc_id", "text"))
+
+    def count(kind: str):
+        return F.size(F.filter("personal_data", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def listed(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    base = F.filter("personal_data", lambda s: s["kind"].isin(*pii.BASE))
+    return found.select(
+        "doc_id",
+        *[count(kind) for kind in pii.BASE],
+        F.sha2(listed(base), 256).alias("base_sha256"),
+        listed(F.col("personal_data")).alias("spans"),
+    )
+
+
+def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five best matches of every fiftieth vector among all others."""
+    return topk.top_k(_table(spark, source_dir, "embeddings"), "vec_id % 50 = 0", k=5)
+
+
+def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Score every document; a quarter of the ids is held out of training."""
+    documents = _table(spark, source_dir, "documents").select("doc_id", "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    model = toxicity.fit_on_tables(documents, _table(spark, source_dir, "labels").where(~held_out))
+    scored = toxicity.score_documents(documents, model)
+    return scored.select(
+        "doc_id",
+        held_out.alias("held_out"),
+        F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= 0.3).cast("int").alias("predicted"),
+    )
+
+
+def document_fingerprints(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fingerprint every document and an edited copy, whose last quarter is
+    replaced by the beginning of the next document, and compare them."""
+    documents = _table(spark, source_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    known = fingerprints.add_fingerprint(documents, "text", "fingerprint")
+    size = F.length("text").cast("long")
+    replaced = F.floor(size / 4).cast("int")
+    edited = fingerprints.with_next(known, ["text", "fingerprint"]).withColumn(
+        "edited",
+        F.concat(
+            F.substr("text", F.lit(1), size.cast("int") - replaced), F.substr("next_text", F.lit(1), replaced)
+        ),
+    )
+    edited = fingerprints.add_fingerprint(edited.drop("next_text"), "edited", "edited_fingerprint")
+    return edited.select(
+        "doc_id",
+        size.alias("n_chars"),
+        F.sha2("edited", 256).alias("edited_sha256"),
+        fingerprints.as_text(F.col("fingerprint")).alias("fingerprint"),
+        fingerprints.as_text(F.col("edited_fingerprint")).alias("edited_fingerprint"),
+        fingerprints.resemblance(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
+        fingerprints.resemblance(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"),
+    )

@@ -6,10 +6,13 @@ per piece, or per hit) with digests by which a result can be compared.
 
 from __future__ import annotations
 
+import hashlib
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesforge.llm import bpe, fingerprints, packing, pii, token_files, topk, toxicity, warc
+from salesforge.llm import bpe, fingerprints, packing, pii, substrings, token_files, topk, toxicity, warc
 from salesforge.llm.tokens import tokenizer_json
 
 
@@ -109,3 +112,25 @@ def document_fingerprints(spark: SparkSession, source_dir: str) -> DataFrame:
         fingerprints.resemblance(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
         fingerprints.resemblance(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"),
     )
+
+
+def unrepeated_words(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Remove from every document the passages of 13 words or more that an
+    earlier document has."""
+    found = substrings.with_passages(_table(spark, source_dir, "documents").select("doc_id", "text"))
+
+    def digest(batches):
+        for batch in batches:
+            rows = []
+            for doc_id, text, passages in zip(*(c.to_pylist() for c in batch.columns)):
+                words = (text or "").encode().split()
+                kept = words
+                if passages:
+                    covered = substrings.covered_words(len(words), passages, substrings.WINDOW).tolist()
+                    kept = [word for word, gone in zip(words, covered) if not gone]
+                rows.append((doc_id, len(words), len(words) - len(kept), hashlib.sha256(b" ".join(kept)).hexdigest()))
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["doc_id", "n_words", "n_removed", "kept_sha256"])
+
+    return found.select("doc_id", "text", "passages").mapInArrow(
+        digest, "doc_id long, n_words long, n_removed long, kept_sha256 string"
+    )

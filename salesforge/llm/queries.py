@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesforge.llm import bpe, fingerprints, packing, pii, substrings, token_files, topk, toxicity, warc
+from salesforge.llm import bpe, fingerprints, packing, pii, similar, substrings, token_files, topk, toxicity, warc
 from salesforge.llm.tokens import tokenizer_json
 
 
@@ -134,3 +134,8 @@ def unrepeated_words(spark: SparkSession, source_dir: str) -> DataFrame:
     return found.select("doc_id", "text", "passages").mapInArrow(
         digest, "doc_id long, n_words long, n_removed long, kept_sha256 string"
     )
+
+
+def similar_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Group the documents that share at least 85 % of their runs of four words."""
+    return similar.similar_groups(_table(spark, source_dir, "documents"), words=4, percent=85)

@@ -144,10 +144,29 @@ def similar_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> D
             for key, data in zip(*(c.to_pylist() for c in batch.columns)):
                 tokens = np.frombuffer(data, "i8")
                 first = tokens[: unshared_allowed(len(tokens), percent) + 1]
-                columns = [pa.array(first), pa.array(np.full(len(first), key)), pa.array(np.full(len(first), len(tokens)))]
-                yield pa.RecordBatch.from_arrays(columns, ["token", "member", "size"])
+                same = [pa.array(np.full(len(first), x)) for x in (key, len(tokens))]
+                yield pa.RecordBatch.from_arrays([pa.array(first), *same, pa.array(np.arange(len(first)))], ["token", "member", "size", "place"])
+
+    meetings = stored(compared.mapInArrow(_joined(prefixes), "token long, member long, size long, place long"), "meetings")
+    # Most copies already meet by their first two shingles.  Blocks whose sets
+    # are all in one component by then have nothing to add.
+    edges = stored(_linked(meetings.where("place < 2"), compared, percent), "first-links")
+    roots = connected_components(edges)
+    rooted = meetings.join(roots, F.col("member") == F.col("node"), "left").withColumn("root", F.coalesce("root", "member"))
+    mixed = rooted.groupBy("token").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("token")
+    rest = meetings.join(stored(mixed, "mixed-blocks"), "token", "left_semi")
+    roots = connected_components(edges.union(_linked(rest, compared, percent)))
+    first = members.where("n_shingles > 0").groupBy("member").agg(F.min("doc_id").alias("first"))
+    rooted = stored(first.join(roots, F.col("member") == F.col("node"), "left").select("member", "first", F.coalesce("root", "member").alias("root")), "rooted")
+    components = rooted.join(stored(rooted.groupBy("root").agg(F.min("first").alias("component_id")), "components"), "root")
+    components = stored(components.select(F.col("member").alias("_member"), "component_id"), "memberships")
+    joined = members.join(components, (F.col("member") == F.col("_member")) & (F.col("n_shingles") > 0), "left")
+    return joined.select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+
 
-    meetings = stored(compared.mapInArrow(_joined(prefixes), "token long, member long, size long"), "meetings")
+def _linked(meetings: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Edges (a, b) that connect what links connect within each block of
+    ``meetings`` (token, member, size)."""
     blocks = (
         meetings.groupBy("token")
         .agg(F.count(F.lit(1)).alias("sets"), F.sum("size").alias("size"), F.bit_xor("member").alias("x"), F.bit_xor(F.xxhash64("member")).alias("y"))
@@ -160,20 +179,14 @@ def similar_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> D
     part = F.pmod(F.xxhash64("member", F.lit(1)), F.col("parts")).cast("int")
     cells = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda p: F.least(part, p) * F.col("parts") + F.greatest(part, p))
     dealt = meetings.join(stored(blocks, "blocks"), F.col("token") == F.col("block")).select("block", "member", F.explode(cells).alias("cell"))
-    filled = stored(dealt, "cells").join(compared, "member").select("block", "cell", "member", "tokens")
+    filled = stored(dealt, "cells").join(sets, "member").select("block", "cell", "member", "tokens")
 
     def link(table: pa.Table) -> pa.Table:
-        sets = [np.frombuffer(t, "u8") for t in table["tokens"].to_pylist()]
-        edges = link_cell(table["member"].to_pylist(), sets, percent) if len(sets) > 1 else []
+        found = [np.frombuffer(t, "u8") for t in table["tokens"].to_pylist()]
+        edges = link_cell(table["member"].to_pylist(), found, percent) if len(found) > 1 else []
         return pa.table({"a": pa.array([a for a, _ in edges], pa.int64()), "b": pa.array([b for _, b in edges], pa.int64())})
 
-    roots = connected_components(filled.groupBy("block", "cell").applyInArrow(link, "a long, b long"))
-    first = members.where("n_shingles > 0").groupBy("member").agg(F.min("doc_id").alias("first"))
-    rooted = stored(first.join(roots, F.col("member") == F.col("node"), "left").select("member", "first", F.coalesce("root", "member").alias("root")), "rooted")
-    components = rooted.join(stored(rooted.groupBy("root").agg(F.min("first").alias("component_id")), "components"), "root")
-    components = stored(components.select(F.col("member").alias("_member"), "component_id"), "memberships")
-    joined = members.join(components, (F.col("member") == F.col("_member")) & (F.col("n_shingles") > 0), "left")
-    return joined.select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    return filled.groupBy("block", "cell").applyInArrow(link, "a long, b long")
 
 
 def _joined(function, rows: int = 200_000):

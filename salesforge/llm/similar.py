@@ -11,8 +11,9 @@ between different sets is lost:
 1. A set can only have a partner if enough of its shingles occur in other sets.
    The union of the shared shingles bounds that overlap; most documents fail
    here and are never compared.
-2. The others meet in blocks, one for each shingle among the first few (by hash)
-   of several sets.  Linked sets have at least one such shingle in common.
+2. The others meet in blocks, one for each shingle that is among the rarest of
+   several sets.  Linked sets have at least one such shingle in common, while a
+   heavily edited copy has enough shingles of its own to meet nobody.
    Blocks with the same members count once; large ones are dealt into cells of
    bounded size so that each pair of members still meets.
 3. In a cell, similar sets are put into groups, and a token-group matrix holds
@@ -139,23 +140,27 @@ def similar_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> D
 
     compared = stored(texts.select("text").mapInArrow(open_sets, "member long, tokens binary").distinct(), "open-sets")
 
+    def spread(batches):
+        for batch in batches:
+            for data in batch.column(0).to_pylist():
+                yield pa.RecordBatch.from_arrays([pa.array(np.frombuffer(data, "i8"))], ["token"])
+
+    counts = compared.select("tokens").mapInArrow(_joined(spread), "token long").groupBy("token").agg(F.count(F.lit(1)).alias("sets"))
+    counts = stored(counts.where("sets > 1"), "token-counts")
+    levels = documents.sparkSession.sparkContext.broadcast([hash_filter(counts.where(F.col("sets") > n), "token") for n in (1, 16)])
+
     def prefixes(batches):
         for batch in batches:
             for key, data in zip(*(c.to_pylist() for c in batch.columns)):
-                tokens = np.frombuffer(data, "i8")
-                first = tokens[: unshared_allowed(len(tokens), percent) + 1]
+                tokens = np.frombuffer(data, "u8")
+                level = sum(in_filter(flags, tokens).astype("i8") for flags in levels.value)
+                first = np.argsort(level, kind="stable")[: unshared_allowed(len(tokens), percent) + 1]
+                first = tokens[first[level[first] > 0]].view("i8")
                 same = [pa.array(np.full(len(first), x)) for x in (key, len(tokens))]
-                yield pa.RecordBatch.from_arrays([pa.array(first), *same, pa.array(np.arange(len(first)))], ["token", "member", "size", "place"])
-
-    meetings = stored(compared.mapInArrow(_joined(prefixes), "token long, member long, size long, place long"), "meetings")
-    # Most copies already meet by their first two shingles.  Blocks whose sets
-    # are all in one component by then have nothing to add.
-    edges = stored(_linked(meetings.where("place < 2"), compared, percent), "first-links")
-    roots = connected_components(edges)
-    rooted = meetings.join(roots, F.col("member") == F.col("node"), "left").withColumn("root", F.coalesce("root", "member"))
-    mixed = rooted.groupBy("token").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("token")
-    rest = meetings.join(stored(mixed, "mixed-blocks"), "token", "left_semi")
-    roots = connected_components(edges.union(_linked(rest, compared, percent)))
+                yield pa.RecordBatch.from_arrays([pa.array(first), *same], ["token", "member", "size"])
+
+    meetings = stored(compared.mapInArrow(_joined(prefixes), "token long, member long, size long"), "meetings")
+    roots = connected_components(_linked(meetings, compared, percent))
     first = members.where("n_shingles > 0").groupBy("member").agg(F.min("doc_id").alias("first"))
     rooted = stored(first.join(roots, F.col("member") == F.col("node"), "left").select("member", "first", F.coalesce("root", "member").alias("root")), "rooted")
     components = rooted.join(stored(rooted.groupBy("root").agg(F.min("first").alias("component_id")), "components"), "root")

@@ -8,12 +8,11 @@ under any name; ``n_chars`` follows the text where a stage changes it.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesforge.llm import packing, pii, similar, substrings, toxicity
+from salesforge.llm.columns import with_texts
 from salesforge.llm.files import stored
 from salesforge.llm.tokens import tokenizer_json
 
@@ -21,15 +20,6 @@ TOXIC = 0.3  # score from which a document is rejected
 PASSAGE_WORDS = 50  # repeated passages from this length on are cut
 
 
-def _with_texts(docs: DataFrame, operator: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Apply ``operator`` to ``doc_id`` and ``text``; the other columns travel
-    in one struct, so no name can clash with the operator's own."""
-    others = [c for c in docs.columns if c not in ("doc_id", "text")]
-    carried = F.struct(*[F.col(f"`{c}`") for c in others] or [F.lit(0).alias("none")])
-    done = operator(docs.select("doc_id", "text", carried.alias("others")))
-    return done.select(*[F.col(f"others.`{c}`") if c in others else F.col(c) for c in docs.columns])
-
-
 def _measured(docs: DataFrame) -> DataFrame:
     if "n_chars" not in docs.columns:
         return docs
@@ -40,7 +30,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents whose toxicity score is under the threshold."""
     labels = spark.read.parquet(f"{sf_dir.rstrip('/')}/labels.parquet")
     model = toxicity.fit_on_tables(docs.select("doc_id", "text"), labels)
-    return _with_texts(docs, lambda d: toxicity.score_documents(d, model).where(F.col("toxicity") < TOXIC))
+    return with_texts(docs, lambda d: toxicity.score_documents(d, model).where(F.col("toxicity") < TOXIC))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,17 +38,17 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     of its runs of five words."""
     groups = similar.similar_groups(docs, words=5, percent=80)
     copies = stored(groups.where("doc_id != component_id").select(F.col("doc_id").alias("copy")).distinct(), "copies")
-    return _with_texts(docs, lambda d: d.join(copies, F.col("doc_id") == F.col("copy"), "left_anti"))
+    return with_texts(docs, lambda d: d.join(copies, F.col("doc_id") == F.col("copy"), "left_anti"))
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of 50 words or more that an earlier document has."""
-    return _measured(_with_texts(docs, lambda d: substrings.remove_repeats(d, PASSAGE_WORDS)))
+    return _measured(substrings.remove_repeats(docs, PASSAGE_WORDS))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by its kind."""
-    return _measured(_with_texts(docs, pii.mask_personal_data))
+    return _measured(pii.mask_personal_data(docs))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

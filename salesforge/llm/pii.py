@@ -22,6 +22,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salesforge.llm.columns import with_texts
+
 NEAR = 40
 REPORTED = 0.5
 
@@ -137,7 +139,8 @@ def _spans(text: Column, kind: Kind, order: int) -> Column:
 
 def find_personal_data(documents: DataFrame) -> DataFrame:
     """``documents`` with a column ``personal_data``: an array of (start,
-    kind_order, kind, end, score) by start, then kind as listed."""
+    kind_order, kind, end, score) by start, then kind as listed.  It replaces
+    a column of that name."""
     text = F.coalesce(F.col("text"), F.lit(""))
     found = [_spans(text, kind, order) for order, kind in enumerate(KINDS)]
     return documents.withColumn("personal_data", F.array_sort(F.concat(*found)))
@@ -147,6 +150,10 @@ def mask_personal_data(documents: DataFrame) -> DataFrame:
     """``documents`` with each span in ``text`` replaced by its kind in
     brackets, as in ``[email]``.  Where spans overlap, the first one's mark
     stands for all.  A text without spans is unchanged."""
+    return with_texts(documents, _masked)
+
+
+def _masked(documents: DataFrame) -> DataFrame:
     found = find_personal_data(documents)
     text, spans = F.col("text"), F.col("personal_data")
 

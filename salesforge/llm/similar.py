@@ -67,14 +67,15 @@ def tested(tokens: np.ndarray, percent: int, own: bool) -> np.ndarray:
     return tokens if small else tokens[: np.searchsorted(tokens, QUARTER)]
 
 
-def link_cell(keys: list[int], sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """Edges that connect exactly the sets of a cell that links connect."""
+def link_cell(keys: list[int], sets: list[np.ndarray], whole: list[int], percent: int) -> list[tuple[int, int]]:
+    """Edges that connect exactly the sets of a cell that links connect.
+    ``sets`` need only hold shingles that several sets have; ``whole`` has the
+    full sizes."""
     order = sorted(range(len(sets)), key=lambda i: (int(sets[i][0]), len(sets[i])))
-    keys, sets = [keys[i] for i in order], [sets[i] for i in order]
-    sizes = np.array([len(s) for s in sets])
+    keys, sets, sizes = [keys[i] for i in order], [sets[i] for i in order], np.array([whole[i] for i in order])
     codes = np.unique(np.concatenate(sets), return_inverse=True)[1]
-    ends = np.cumsum(sizes)
-    starts, groups = ends - sizes, range(0, len(sets), GROUP)
+    ends = np.cumsum([len(s) for s in sets])
+    starts, groups = np.append(0, ends[:-1]), range(0, len(sets), GROUP)
     union = np.zeros((len(groups), int(codes.max()) + 1), bool)
     for g, at in enumerate(groups):
         union[g, codes[starts[at] : ends[min(at + GROUP, len(sets)) - 1]]] = True
@@ -160,7 +161,15 @@ def similar_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> D
                 yield pa.RecordBatch.from_arrays([pa.array(first), *same], ["token", "member", "size"])
 
     meetings = stored(compared.mapInArrow(_joined(prefixes), "token long, member long, size long"), "meetings")
-    roots = connected_components(_linked(meetings, compared, percent))
+
+    def shared_shingles(batches):
+        for batch in batches:
+            sets = [np.frombuffer(data, "u8") for data in batch.column(1).to_pylist()]
+            kept = pa.array([tokens[in_filter(levels.value[0], tokens)].tobytes() for tokens in sets], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([len(t) for t in sets], pa.int64()), kept], ["member", "whole", "tokens"])
+
+    shared_sets = compared.mapInArrow(shared_shingles, "member long, whole long, tokens binary")
+    roots = connected_components(_linked(meetings, shared_sets, percent))
     first = members.where("n_shingles > 0").groupBy("member").agg(F.min("doc_id").alias("first"))
     rooted = stored(first.join(roots, F.col("member") == F.col("node"), "left").select("member", "first", F.coalesce("root", "member").alias("root")), "rooted")
     components = rooted.join(stored(rooted.groupBy("root").agg(F.min("first").alias("component_id")), "components"), "root")
@@ -184,11 +193,11 @@ def _linked(meetings: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     part = F.pmod(F.xxhash64("member", F.lit(1)), F.col("parts")).cast("int")
     cells = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda p: F.least(part, p) * F.col("parts") + F.greatest(part, p))
     dealt = meetings.join(stored(blocks, "blocks"), F.col("token") == F.col("block")).select("block", "member", F.explode(cells).alias("cell"))
-    filled = stored(dealt, "cells").join(sets, "member").select("block", "cell", "member", "tokens")
+    filled = stored(dealt, "cells").join(sets, "member").select("block", "cell", "member", "whole", "tokens")
 
     def link(table: pa.Table) -> pa.Table:
         found = [np.frombuffer(t, "u8") for t in table["tokens"].to_pylist()]
-        edges = link_cell(table["member"].to_pylist(), found, percent) if len(found) > 1 else []
+        edges = link_cell(table["member"].to_pylist(), found, table["whole"].to_pylist(), percent) if len(found) > 1 else []
         return pa.table({"a": pa.array([a for a, _ in edges], pa.int64()), "b": pa.array([b for _, b in edges], pa.int64())})
 
     return filled.groupBy("block", "cell").applyInArrow(link, "a long, b long")

@@ -28,6 +28,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesforge.llm.columns import with_texts
 from salesforge.llm.files import stored
 from salesforge.llm.words import hash_filter, in_filter, runs_of, word_blocks
 
@@ -234,7 +235,9 @@ def repeated_passages(documents: DataFrame, window: int = WINDOW) -> DataFrame:
 
 
 def with_passages(documents: DataFrame, window: int = WINDOW) -> DataFrame:
-    """``documents`` with the column ``passages`` (NULL where nothing repeats)."""
+    """``documents`` with the column ``passages`` (NULL where nothing repeats),
+    which replaces one of that name."""
+    documents = documents.drop("passages")
     found = repeated_passages(documents, window).select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), "passages")
     same = (F.col("doc_id") == F.col("_id")) & (F.xxhash64("text") == F.col("_key"))
     return documents.join(stored(found, "passages"), same, "left").drop("_id", "_key")
@@ -264,15 +267,18 @@ def remove_words(text: str, passages: list[dict] | None, window: int) -> str:
 def remove_repeats(documents: DataFrame, window: int = WINDOW) -> DataFrame:
     """``documents`` with repeated passages cut from ``text``; texts without
     any are unchanged."""
-    found = with_passages(documents, window)
-    at, schema = documents.columns.index("text"), documents.schema
+    return with_texts(documents, lambda texts: _cut(texts, window))
+
+
+def _cut(documents: DataFrame, window: int) -> DataFrame:
+    names = documents.columns
+    at = names.index("text")
 
     def cut(batches):
         for batch in batches:
             texts = zip(batch.column(at).to_pylist(), batch.column("passages").to_pylist())
             columns = batch.columns[:-1]
             columns[at] = pa.array([remove_words(t, p, window) for t, p in texts], pa.string())
-            yield pa.RecordBatch.from_arrays(columns, documents_names)
+            yield pa.RecordBatch.from_arrays(columns, names)
 
-    documents_names = documents.columns
-    return found.select(*documents.columns, "passages").mapInArrow(cut, schema)
+    return with_passages(documents, window).select(*names, "passages").mapInArrow(cut, documents.schema)

@@ -171,7 +171,9 @@ def fit_on_tables(documents: DataFrame, labels: DataFrame, max_rows: int = 8_000
 
 
 def score_documents(documents: DataFrame, model: ToxicityModel) -> DataFrame:
-    """``documents`` with a column ``toxicity`` from 0 to 1, for whole texts."""
+    """``documents`` with a column ``toxicity`` from 0 to 1, for whole texts.
+    It replaces a column of that name."""
+    documents = documents.drop("toxicity")
     names, schema = documents.columns, documents.withColumn("toxicity", F.lit(0.0)).schema
     at = names.index("text")
 

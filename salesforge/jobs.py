@@ -9,10 +9,10 @@ Jobs that publish tables write them to a store.  Without an explicit
 
 from __future__ import annotations
 
-import logging
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from salesforge.operators import (
     approximate,
@@ -33,8 +33,6 @@ from salesforge.sources.workbooks import scan_workbooks
 
 TABLE_SPECS = {s.name: s for s in STAR_SCHEMA}
 
-log = logging.getLogger(__name__)
-
 
 def now_utc() -> datetime:
     return datetime.now(timezone.utc)
@@ -147,12 +145,12 @@ def sales_performance(spark: SparkSession, source_dir: str, run_ts: datetime | N
 
 
 def distributor_summary(spark: SparkSession, source_dir: str, run_ts: datetime | None = None) -> DataFrame:
-    """Write marts.distributor_summary and return it."""
+    """Write marts.distributor_summary and return it, highest revenue first."""
     ts = run_ts or now_utc()
     store, s = _staged(spark, source_dir, ["stg_transactions", "stg_distributors", "stg_products"], ts)
     store.ensure_namespace("marts")
     df = marts.distributor_summary(s["stg_transactions"], s["stg_distributors"], s["stg_products"], ts)
-    return store.overwrite("marts", "distributor_summary", df)
+    return store.overwrite("marts", "distributor_summary", df).orderBy(F.desc_nulls_last("total_revenue_ngn"))
 
 
 def product_summary(spark: SparkSession, source_dir: str, run_ts: datetime | None = None) -> DataFrame:
@@ -281,30 +279,17 @@ def check_accepted_values(spark: SparkSession, source_dir: str, run_ts: datetime
 
 
 def quality_report(spark: SparkSession, source_dir: str, run_ts: datetime | None = None) -> DataFrame:
-    """All 41 checks over a freshly built store.  A failing check is logged
-    as the run's failure; the complete report is returned."""
-    store = _built_store(spark, source_dir, run_ts or now_utc())
-    report = refresh.run_checks(store, fail_on_error=False)
-    _report_outcome(report)
-    return report
+    """All 41 checks over a freshly built store.  Raises ``DataQualityError``,
+    which carries the complete report, if any fails."""
+    return refresh.run_checks(_built_store(spark, source_dir, run_ts or now_utc()), fail_on_error=True)
 
 
 def daily_refresh(spark: SparkSession, source_dir: str, run_ts: datetime | None = None) -> DataFrame:
-    """The end-to-end daily run into a new store; returns the check report
-    (the failure of any check is logged as the run's outcome)."""
+    """The end-to-end daily run into a new store; returns the check report.
+    Raises ``DataQualityError`` with that report, after everything is
+    published, if any check fails."""
     sheets = {t: read_sheet(spark, source_dir, t) for t in TABLE_SPECS}
-    try:
-        return refresh.daily_refresh(Store.scratch(spark), sheets, run_ts or now_utc())
-    except quality.DataQualityError as failure:
-        log.error("daily refresh failed its checks: %s", failure)
-        return failure.report
-
-
-def _report_outcome(report: DataFrame) -> None:
-    try:
-        quality.enforce(report)
-    except quality.DataQualityError as failure:
-        log.error("check run failed: %s", failure)
+    return refresh.daily_refresh(Store.scratch(spark), sheets, run_ts or now_utc())
 
 
 def check_violations_detail(spark: SparkSession, source_dir: str, run_ts: datetime | None = None) -> DataFrame:

@@ -182,14 +182,18 @@ def missing_distributor_count(clean: DataFrame) -> DataFrame:
     return clean.agg(F.count_if(F.col("has_missing_distributor")).alias("missing_distributor_rows"))
 
 
-def warn_transactions(clean: DataFrame, max_listed: int = 50) -> None:
-    """Log the two cleaning warnings: rows lacking a distributor, and the
-    unexpected statuses (at most ``max_listed`` of them are named).  The rows
-    stay; the run goes on."""
-    missing = missing_distributor_count(clean).first()[0]
+def warn_transactions(clean: DataFrame) -> None:
+    """Log the two cleaning warnings: how many rows lack a distributor, and
+    every unexpected status with its rows.  One aggregation by status finds
+    both, and its rows are streamed to the log, not collected.  The rows stay;
+    the run goes on."""
+    by_status = clean.groupBy("transaction_status").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(F.col("has_missing_distributor")).alias("missing")
+    )
+    missing = 0
+    for row in by_status.where(is_unexpected_status(F.col("transaction_status")) | (F.col("missing") > 0)).toLocalIterator():
+        missing += row["missing"]
+        if row["transaction_status"] not in ACCEPTED_STATUSES:
+            log.warning("unexpected transaction_status value: %r in %d rows", row["transaction_status"], row["rows"])
     if missing:
         log.warning("%d transactions have no distributor_id; kept and flagged", missing)
-    listed = unexpected_statuses(clean).orderBy(F.col("rows").desc()).limit(max_listed).collect()
-    if listed:
-        names = sorted(repr(r["transaction_status"]) for r in listed)
-        log.warning("unexpected transaction_status values: %s", ", ".join(names))

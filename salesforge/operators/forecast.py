@@ -3,7 +3,7 @@
 Each category's monthly history is fitted with an ordinary least-squares
 line over the month index (``regr_slope`` / ``regr_intercept``, one grouped
 aggregation) and extended ``horizon`` months past the last month with
-sales.  Categories with fewer than ``min_months`` months are not forecast.
+sales.  A category with a single month keeps that level.
 """
 
 from __future__ import annotations
@@ -33,7 +33,7 @@ def _month_index(c):
 
 
 def category_revenue_forecast(
-    transactions: DataFrame, products: DataFrame, horizon: int = 3, min_months: int = 3
+    transactions: DataFrame, products: DataFrame, horizon: int = 3
 ) -> DataFrame:
     """(category, forecast_month, forecast_revenue_ngn, history_months,
     trend_per_month) for the next ``horizon`` months of each category."""
@@ -45,10 +45,9 @@ def category_revenue_forecast(
             F.count(F.lit(1)).alias("history_months"),
             F.max("month_start").alias("last_month"),
             F.max("x").alias("last_x"),
-            F.expr("regr_slope(revenue_ngn, x)").alias("slope"),
-            F.expr("regr_intercept(revenue_ngn, x)").alias("intercept"),
+            F.expr("coalesce(regr_slope(revenue_ngn, x), 0)").alias("slope"),
+            F.expr("coalesce(regr_intercept(revenue_ngn, x), avg(revenue_ngn))").alias("intercept"),
         )
-        .where(F.col("history_months") >= min_months)
     )
     ahead = fit.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step"))
     return ahead.select(

@@ -31,14 +31,13 @@ def missing_sheets(files: DataFrame, expected: tuple[str, ...] = EXPECTED_SHEETS
     return present.select("path", F.explode(F.array_except(wanted, F.col("present"))).alias("sheet"))
 
 
-def warn_missing_sheets(missing: DataFrame, max_listed: int = 100) -> None:
-    """Log one warning per file with missing sheets (at most ``max_listed`` files)."""
+def warn_missing_sheets(missing: DataFrame) -> None:
+    """Log one warning per file with missing sheets."""
     listed = (
         missing.groupBy("path")
         .agg(F.sort_array(F.collect_list("sheet")).alias("sheets"))
         .orderBy("path")
-        .limit(max_listed)
-        .collect()
+        .toLocalIterator()
     )
     for row in listed:
         log.warning("workbook %s lacks expected sheets: %s", row["path"], ", ".join(row["sheets"]))
@@ -82,7 +81,7 @@ def workbook_transactions(files: DataFrame, run_ts: datetime | None = None, scan
     """The Transactions sheets of all workbooks as one cleaned table: path,
     row_no and the cleaned transaction columns (no extracted_at).  Headers
     are matched by normalised name in any order; a file lacking a required
-    column fails the job, naming the file and column."""
+    column, or its whole header row, fails the job, naming the file."""
     rows = (scan if scan is not None else scan_workbooks(files)).where(
         (F.col("sheet") == "Transactions") & (F.col("sheet_index") >= 2)
     )
@@ -91,18 +90,23 @@ def workbook_transactions(files: DataFrame, run_ts: datetime | None = None, scan
     # decode it for each side).  A sheet's rows all come from one file.
     sheet = Window.partitionBy("path", "sheet_index")
     header = F.first(F.when(F.col("row_no") == 1, F.col("cells")), ignorenulls=True).over(sheet)
+    headers = F.transform("_header", lambda h: normalise_header_col(h))
+    wanted = F.array(*[F.lit(f.name) for f in TRANSACTION_COLUMNS])
+    lacking = F.array_except(wanted, F.coalesce(F.col("_headers"), F.array().cast("array<string>")))
+    # The header is checked on every row, the header row included, by a filter:
+    # it holds for sheets without records and for columns nobody selects.
+    failure = F.raise_error(
+        F.concat(F.lit("workbook "), F.col("path"), F.lit(" lacks column "), F.array_join(lacking, ", "), F.lit(" in sheet Transactions"))
+    )
     records = (
         rows.withColumn("_header", header)
-        .where((F.col("row_no") > 1) & F.col("_header").isNotNull())
-        .withColumn("_headers", F.transform("_header", lambda h: normalise_header_col(h)))
+        .withColumn("_headers", headers)
+        .where(F.when(F.size(lacking) > 0, failure.cast("boolean")).otherwise(F.col("row_no") > 1))
     )
 
     def cell(name: str):
         pos = F.array_position(F.col("_headers"), F.lit(name))
-        missing = F.raise_error(
-            F.concat(F.lit("workbook "), F.col("path"), F.lit(f" lacks column {name} in sheet Transactions"))
-        )
-        return F.when(pos == 0, missing.cast("string")).otherwise(F.try_element_at(F.col("cells"), pos.cast("int")))
+        return F.try_element_at(F.col("cells"), pos.cast("int"))
 
     def typed(field) -> F.Column:
         text = cell(field.name)

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import json
 import logging
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
@@ -181,8 +182,21 @@ class Store:
 
     # -- writes -----------------------------------------------------------
     def overwrite(self, layer: str, table: str, df: DataFrame) -> DataFrame:
-        """Replace the table's rows and schema with ``df``."""
-        df.write.mode("overwrite").parquet(self.path(layer, table))
+        """Replace the table's rows and schema with ``df``.  The new files are
+        complete before they take the table's place, so a failed write leaves
+        the old rows; those move to ``_replaced`` in the store."""
+        name = f"{self.namespace(layer)}/{table}-{uuid.uuid4().hex}"
+        written, replaced = f"{self.root}/_written/{name}", f"{self.root}/_replaced/{name}"
+        df.write.parquet(written)
+        hadoop = self.spark._jvm.org.apache.hadoop.fs
+        written, replaced, place = (hadoop.Path(p) for p in (written, replaced, self.path(layer, table)))
+        files = place.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf())
+        for source, target in ((place, replaced), (written, place)):
+            if files.exists(source):
+                files.mkdirs(target.getParent())
+                if not files.rename(source, target):
+                    raise OSError(f"cannot move {source} to {target}")
+        self.spark.catalog.refreshByPath(self.path(layer, table))
         return self.spark.table(self.register(layer, table))
 
     def append(self, layer: str, table: str, df: DataFrame) -> DataFrame:

@@ -66,14 +66,10 @@ def _local(tag: str) -> str:
 
 def _text_of(el: ElementTree.Element) -> str:
     """Concatenated text of the ``t`` runs of a string item, phonetic runs excluded."""
-    parts = []
-    for node in el.iter():
-        name = _local(node.tag)
-        if name == "rPh":
-            continue
-        if name == "t" and node.text:
-            parts.append(node.text)
-    return "".join(parts)
+    if _local(el.tag) == "rPh":
+        return ""
+    own = el.text or "" if _local(el.tag) == "t" else ""
+    return own + "".join(map(_text_of, el))
 
 
 def _column_number(letters: str) -> int:

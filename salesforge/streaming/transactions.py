@@ -35,13 +35,13 @@ from salesforge.sources.store import Store
 log = logging.getLogger(__name__)
 
 
-def read_exports(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 64) -> DataFrame:
-    """The export folder as a stream of raw transaction rows, oldest file first."""
-    return (
-        spark.readStream.schema(RAW_SCHEMAS["fct_transactions"])
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(landing_dir)
-    )
+def read_exports(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = 64) -> DataFrame:
+    """The export folder as a stream of raw transaction rows, oldest file
+    first; None reads all waiting files in one micro-batch."""
+    reader = spark.readStream.schema(RAW_SCHEMAS["fct_transactions"])
+    if max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(landing_dir)
 
 
 def _checkpoint(spark: SparkSession, checkpoint: str | None, name: str) -> str:

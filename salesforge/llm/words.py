@@ -104,7 +104,7 @@ def hash_filter(hashes: DataFrame, column: str) -> np.ndarray:
 
     packed = bits.distinct().groupBy("chunk").applyInArrow(pack, "chunk int, flags binary")
     found = np.zeros((1 << FILTER_BITS - 13, 1024), "u1")
-    for row in packed.toLocalIterator():
+    for row in packed.collect():  # at most 16,384 rows of 1 KB
         found[row["chunk"]] = np.frombuffer(row["flags"], "u1")
     return found.reshape(-1)
 

@@ -187,12 +187,12 @@ def _staged_report(report: reports.Report):
     models = [reports.RELATION_TABLES[r] for r in report.relations]
 
     def job(spark: SparkSession, source_dir: str, run_ts: datetime | None = None) -> DataFrame:
-        _, s = _staged(spark, source_dir, models, run_ts or now_utc())
+        s = _staged_frames(spark, source_dir, models, run_ts)
         frames = {rel: s[reports.RELATION_TABLES[rel]] for rel in report.relations}
         return report.run(spark, **frames)
 
     job.__name__ = report.name
-    job.__doc__ = f"Stage the export and evaluate the {report.name} report over it."
+    job.__doc__ = f"Evaluate the {report.name} report over the export, without writing a table."
     return job
 
 
@@ -200,8 +200,8 @@ region_mom_growth_all = _staged_report(reports.region_mom_growth_all())
 
 
 def distributor_return_ranking(spark: SparkSession, source_dir: str, run_ts: datetime | None = None) -> DataFrame:
-    """Stage the export and rank every attributed distributor by return rate."""
-    _, s = _staged(spark, source_dir, ["stg_transactions", "stg_distributors"], run_ts or now_utc())
+    """Rank every attributed distributor of the export by return rate."""
+    s = _staged_frames(spark, source_dir, ["stg_transactions", "stg_distributors"], run_ts)
     return reports.distributor_return_ranking(spark, s["stg_transactions"], s["stg_distributors"])
 
 
@@ -267,15 +267,13 @@ def check_unique(spark: SparkSession, source_dir: str, run_ts: datetime | None =
 
 def check_relationships(spark: SparkSession, source_dir: str, run_ts: datetime | None = None) -> DataFrame:
     """Orphan counts of the 3 declared relationships."""
-    ts = run_ts or now_utc()
-    _, s = _staged(spark, source_dir, ["stg_transactions", "stg_products", "stg_salespersons", "stg_monthly_targets"], ts)
-    return quality.relationship_failures(s)
+    models = ["stg_transactions", "stg_products", "stg_salespersons", "stg_monthly_targets"]
+    return quality.relationship_failures(_staged_frames(spark, source_dir, models, run_ts))
 
 
 def check_accepted_values(spark: SparkSession, source_dir: str, run_ts: datetime | None = None) -> DataFrame:
     """Staged statuses outside the accepted three, with row counts."""
-    _, s = _staged(spark, source_dir, ["stg_transactions"], run_ts or now_utc())
-    return quality.unaccepted_values(s)
+    return quality.unaccepted_values(_staged_frames(spark, source_dir, ["stg_transactions"], run_ts))
 
 
 def quality_report(spark: SparkSession, source_dir: str, run_ts: datetime | None = None) -> DataFrame:
@@ -317,6 +315,12 @@ def staged_frame(spark, source_dir, model, run_ts=None) -> DataFrame:
     return model_fn(clean_sheet(spark, source_dir, raw_table, run_ts or now_utc()))
 
 
+def _staged_frames(spark, source_dir, models, run_ts=None) -> dict[str, DataFrame]:
+    """Staging models that are not written, so a query reads only the columns it needs."""
+    ts = run_ts or now_utc()
+    return {model: staged_frame(spark, source_dir, model, ts) for model in models}
+
+
 def restated_target_months(spark: SparkSession, source_dir: str) -> DataFrame:
     """Salesperson months with more than one target record."""
     return profiling.restated_target_months(staged_frame(spark, source_dir, "stg_monthly_targets"))

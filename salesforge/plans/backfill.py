@@ -19,7 +19,7 @@ from __future__ import annotations
 import logging
 from datetime import date, datetime, timedelta, timezone
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesforge.functions.dates import utc_date
@@ -44,6 +44,12 @@ def _log_table(target: str) -> str:
     return f"{target}__load_log"
 
 
+def _midnight(day: date) -> Column:
+    """The start of a UTC day.  Comparing the stored timestamp with it, not a
+    day derived from each row, lets the filter reach the Parquet scan."""
+    return F.lit(datetime(day.year, day.month, day.day, tzinfo=timezone.utc))
+
+
 def replay_daily_batches(
     store: Store,
     clean: DataFrame,
@@ -62,13 +68,14 @@ def replay_daily_batches(
     last_day = logged.agg(F.max("last_export_day")).first()[0] if logged is not None else None
     pending = clean.withColumn("_export_day", day)
     if last_day is not None:
-        pending = pending.where(F.col("_export_day") > F.lit(last_day))
+        pending = pending.where(F.col("extracted_at") >= _midnight(last_day + timedelta(days=1)))
     span = pending.agg(F.min("_export_day"), F.max("_export_day")).first()
     lo, hi = span[0], span[1]
     commits = 0
     while lo is not None and lo <= hi:
         upto = lo + timedelta(days=days_per_commit - 1)
-        window = pending.where((F.col("_export_day") >= F.lit(lo)) & (F.col("_export_day") <= F.lit(upto)))
+        exported = F.col("extracted_at")
+        window = pending.where((exported >= _midnight(lo)) & (exported < _midnight(upto + timedelta(days=1))))
         landing = earliest_batch_rows(window, key, ["_export_day"])
         landing = new_rows(landing, stored_keys(store, table, key), key).drop("_export_day")
         store.append(RAW, table, landing)

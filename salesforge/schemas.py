@@ -76,16 +76,6 @@ RAW_SCHEMAS: dict[str, StructType] = {
     ),
 }
 
-# Workbook sheet name for each raw table.
-SHEET_OF_TABLE: dict[str, str] = {
-    "fct_transactions": "Transactions",
-    "dim_products": "Products",
-    "dim_distributors": "Distributors",
-    "dim_salespersons": "Salespersons",
-    "fct_monthly_targets": "Monthly_Targets",
-    "dim_date": "Date_Table",
-}
-
 # The six sheets every workbook should carry after its cover sheet.
 EXPECTED_SHEETS: tuple[str, ...] = (
     "Transactions",
@@ -96,15 +86,6 @@ EXPECTED_SHEETS: tuple[str, ...] = (
     "Date_Table",
 )
 
-CLEAN_TRANSACTIONS = schema(
-    "transaction_id string, transaction_date date, product_id string, distributor_id string, "
-    "salesperson_id string, quantity bigint, unit_price_ngn double, discount_pct double, "
-    "discount_amount_ngn double, revenue_ngn double, cogs_ngn double, gross_profit_ngn double, "
-    "payment_method string, delivery_status string, transaction_status string, notes string, "
-    "extracted_at timestamp, has_missing_distributor boolean, is_returned boolean, "
-    "loaded_at timestamp"
-)
-
 
 @dataclass(frozen=True)
 class TableSpec:

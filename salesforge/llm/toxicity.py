@@ -36,6 +36,7 @@ LEVEL = 19
 # mark.  Even a short word is then one match or literal among others, and the
 # fixed costs of a compressed block cancel out.
 MARK = bytes(range(1, 9)) + b"\x0e\x0f"
+STEMS = range(5, 13)  # lengths in bytes of the beginnings taken for stems
 STRONG, STRONGER = 5, 6  # bytes of gain that count as evidence
 REMEMBERED = 500_000  # windows that a process remembers
 
@@ -55,22 +56,26 @@ def one_of_each_family(texts: Iterable[tuple[str, int]]) -> list[tuple[str, int]
     return kept
 
 
+def words_and_stems(text: str) -> set[bytes]:
+    """The text's words, and the beginnings that several of them share."""
+    words = set(text.encode().lower().split())
+    return words.union(*((stem for stem, n in Counter(w[:size] for w in words if len(w) > size).items() if n > 1) for size in STEMS))
+
+
 def toxic_words(texts: list[tuple[str, int]], significance: float = 6.0) -> list[bytes]:
-    """Words in significantly more toxic than ordinary texts, most frequent
-    last (a dictionary's end is the cheapest to refer to).  A word is left out
-    if most texts that hold its stem are ordinary, as these would match it."""
-    counts, stems, total = (Counter(), Counter()), (Counter(), Counter()), [0, 0]
+    """Words and stems that a significantly larger share of the toxic than of
+    the ordinary texts holds, most frequent last (a dictionary's end is the
+    cheapest to refer to).  A stem can tell where each of its forms is rare."""
+    toxic = sum(label for _, label in texts)
+    ordinary = len(texts) - toxic
+    counts = (Counter(), Counter())
     for text, label in texts:
-        total[label] += 1
-        words = set(text.encode().lower().split())
-        counts[label].update(words)
-        stems[label].update({word[:STRONG] for word in words})
+        counts[label].update(words_and_stems(text))
     found = []
     for word, n in counts[1].items():
-        share = (n + counts[0][word]) / sum(total)
-        spread = math.sqrt(share * (1 - share) * (1 / total[1] + 1 / total[0])) or 1.0
-        stem = word[:STRONG]
-        if n >= 3 and stems[1][stem] >= stems[0][stem] and n / total[1] - counts[0][word] / total[0] > significance * spread:
+        share = (n + counts[0][word]) / len(texts)
+        spread = math.sqrt(share * (1 - share) * (1 / toxic + 1 / ordinary)) or 1.0
+        if n >= 3 and n / toxic - counts[0][word] / ordinary > significance * spread:
             found.append((n, word))
     return [word for _, word in sorted(found)]
 

@@ -203,6 +203,13 @@ def test_toxicity_finds_held_out_insults():
     assert toxicity.fit([("a b", 0)] * 5).score("x") < 0.5
 
 
+def test_rare_toxic_words_count_though_their_stem_is_ordinary():
+    # Made-up words: a twentieth of the texts is toxic, and ordinary texts hold the stem more often.
+    toxic = [("quorblemak quorblevin " + prose(i, 40), 1) for i in range(20)]
+    ordinary = [(("quorbleton " if i % 8 == 0 else "") + prose(i, 40), 0) for i in range(100, 500)]
+    assert {b"quorblemak", b"quorblevin"} <= set(toxicity.toxic_words(toxic + ordinary))
+
+
 def test_fingerprints_estimate_and_merge(spark):
     a, b = prose(1, 2_000), prose(2, 2_000)
     frame = spark.createDataFrame([(a, a + " " + b, "", None)], "a string, ab string, none string, missing string")

@@ -31,13 +31,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DICTIONARY_BYTES = 4096
-LEVEL = 19
+# The higher level parses best, but takes a match for dearer than four letters
+# and spells them out; the lower one uses every match it finds.
+LEVEL, SHORT_LEVEL, SHORT = 19, 9, 4
 # A window is compressed between two marks, and both dictionaries end with the
 # mark.  Even a short word is then one match or literal among others, and the
 # fixed costs of a compressed block cancel out.
 MARK = bytes(range(1, 9)) + b"\x0e\x0f"
 STEMS = range(5, 13)  # lengths in bytes of the beginnings taken for stems
-STRONG, STRONGER = 5, 6  # bytes of gain that count as evidence
+GRID = np.arange(0.2, 0.81, 0.05)  # gains per byte of a window, tried as thresholds
+PHRASE = 4  # words in the longest phrase that is learnt
 REMEMBERED = 500_000  # windows that a process remembers
 
 
@@ -80,6 +83,31 @@ def toxic_words(texts: list[tuple[str, int]], significance: float = 6.0) -> list
     return [word for _, word in sorted(found)]
 
 
+def toxic_phrases(texts: list[tuple[str, int]], known: Iterable[bytes], significance: float = 6.0) -> list[bytes]:
+    """Runs of two to four words that a significantly larger share of the toxic
+    texts holds, though none of their words or shorter runs tells by itself."""
+    toxic = sum(label for _, label in texts)
+    ordinary = len(texts) - toxic
+    split = [(text.encode().lower().split(), label) for text, label in texts]
+    telling = set(known)
+    often = {(word,) for word, n in Counter(w for words, label in split if label for w in set(words)).items() if n >= 3 and word not in telling}
+    found = []
+    for size in range(2, PHRASE + 1):
+        runs = [(zip(*(words[i:] for i in range(size))), label) for words, label in split]
+        held = Counter(run for some, label in runs if label for run in {r for r in some if r[:-1] in often and r[1:] in often})
+        held = {run: n for run, n in held.items() if n >= 3}
+        others = Counter(run for some, label in runs if not label for run in held.keys() & some) if held else {}
+        often = set()
+        for run, n in held.items():
+            share = (n + others[run]) / len(texts)
+            spread = math.sqrt(share * (1 - share) * (1 / toxic + 1 / ordinary)) or 1.0
+            if n / toxic - others[run] / ordinary > significance * spread:
+                found.append((n, b" ".join(run)))
+            else:
+                often.add(run)
+    return [phrase for _, phrase in sorted(found)]
+
+
 def train_dictionary(samples: list[bytes]) -> zstandard.ZstdCompressionDict:
     """A dictionary of the samples; too little text to select from is taken as it is."""
     content = b" ".join(samples)
@@ -93,8 +121,11 @@ def train_dictionary(samples: list[bytes]) -> zstandard.ZstdCompressionDict:
 class ToxicityModel:
     ordinary: bytes
     toxic: bytes
+    joints: frozenset[tuple[bytes, bytes]] = frozenset()  # neighbours in the toxic phrases
+    weak: float = 0.5  # gains per byte that count as evidence and as strong evidence
+    strong: float = 0.6
     weights: list[float] = field(default_factory=list)  # of the features, the constant last
-    gains: dict[bytes, int] = field(default_factory=dict, repr=False)
+    gains: dict[bytes, float] = field(default_factory=dict, repr=False)
 
     def __post_init__(self) -> None:
         self._compress = None
@@ -102,63 +133,104 @@ class ToxicityModel:
     def __getstate__(self) -> dict:
         return {**self.__dict__, "_compress": None, "gains": {}}
 
-    def _gain(self, window: bytes) -> int:
+    def _gain(self, window: bytes) -> float:
+        """Bytes that the toxic dictionary saves, per byte of the window."""
         if self._compress is None:
             self._compress = [
-                zstandard.ZstdCompressor(
-                    level=LEVEL,
-                    dict_data=zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT),
-                    write_content_size=False,
-                    write_checksum=False,
-                    write_dict_id=False,
-                ).compress
-                for content in (self.ordinary, self.toxic)
+                [
+                    zstandard.ZstdCompressor(
+                        level=level,
+                        dict_data=zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT),
+                        write_content_size=False,
+                        write_checksum=False,
+                        write_dict_id=False,
+                    ).compress
+                    for content in (self.ordinary, self.toxic)
+                ]
+                for level in (LEVEL, SHORT_LEVEL)
             ]
         framed = MARK + b" " + window + b" " + MARK[::-1] + MARK
-        ordinary, toxic = (len(compress(framed)) for compress in self._compress)
-        return ordinary - toxic
-
-    def features(self, text: str) -> list[float]:
-        """Windows (words) with a strong gain and with a stronger one, as
-        logarithms of their number, and the former's share."""
+        ordinary, toxic = (len(compress(framed)) for compress in self._compress[len(window) <= SHORT])
+        return (ordinary - toxic) / (len(window) + 2)
+
+    def _phrases(self, words: list[bytes]) -> list[bytes]:
+        """Windows of several words.  Where no toxic phrase has two neighbours,
+        no match goes from one to the other and their own gains say it all."""
+        windows, start = [], 0
+        joined = [pair in self.joints for pair in zip(words, words[1:])] if self.joints else []
+        while True in joined[start:]:
+            start = joined.index(True, start)
+            end = start + 1
+            while end - start < PHRASE and end <= len(joined) and joined[end - 1]:
+                end += 1
+            windows.append(b" ".join(words[start:end]))
+            start = end - 1
+        return windows
+
+    def window_gains(self, text: str) -> list[float]:
+        """The gain of each word and of each phrase."""
         words = text.encode().lower().split()
+        windows = words + self._phrases(words)
         if len(self.gains) > REMEMBERED:
             self.gains = {}
-        for word in set(words).difference(self.gains):
-            self.gains[word] = self._gain(word) if len(word) < 200 else 0
-        gains = list(map(self.gains.__getitem__, words))
-        some, much = sum(g >= STRONG for g in gains), sum(g >= STRONGER for g in gains)
-        return [math.log1p(some), math.log1p(much), 100 * some / (len(words) + 20), 1.0]
+        for window in set(windows).difference(self.gains):
+            self.gains[window] = self._gain(window) if len(window) < 200 else 0.0
+        return list(map(self.gains.__getitem__, windows))
 
     def score(self, text: str) -> float:
-        return 1 / (1 + math.exp(-float(np.dot(self.features(text), self.weights))))
+        gains = self.window_gains(text)
+        found = [g for g in gains if g >= self.weak]
+        row = features(len(found), sum(g >= self.strong for g in found), len(gains))
+        return 1 / (1 + math.exp(-float(np.dot(row, self.weights))))
+
+
+def features(some, much, windows) -> np.ndarray:
+    """Windows with a gain and with a strong one, as logarithms of their
+    number, and the former's share; for one text or for arrays of them."""
+    return np.stack([np.log1p(some), np.log1p(much), 100 * some / (windows + 20), np.ones(np.shape(some))], axis=-1)
 
 
-def fit_weights(features: np.ndarray, labels: np.ndarray) -> list[float]:
-    """Logistic regression by Newton's method, with a small penalty."""
-    weights, penalty = np.zeros(features.shape[1]), np.diag([0.1] * (features.shape[1] - 1) + [1e-3])
+def fit_weights(rows: np.ndarray, labels: np.ndarray) -> tuple[float, list[float]]:
+    """Logistic regression by Newton's method, with a small penalty; the loss
+    and the weights."""
+    weights, penalty = np.zeros(rows.shape[1]), np.diag([0.1] * (rows.shape[1] - 1) + [1e-3])
     for _ in range(30):
-        p = 1 / (1 + np.exp(-np.clip(features @ weights, -30, 30)))
-        slope = features.T @ (labels - p) - penalty @ weights
-        weights = weights + np.linalg.solve((features.T * (p * (1 - p))) @ features + penalty, slope)
-    return weights.tolist()
+        p = 1 / (1 + np.exp(-np.clip(rows @ weights, -30, 30)))
+        slope = rows.T @ (labels - p) - penalty @ weights
+        weights = weights + np.linalg.solve((rows.T * (p * (1 - p))) @ rows + penalty, slope)
+    loss = np.logaddexp(0, (1 - 2 * labels) * (rows @ weights)).sum() + weights @ penalty @ weights / 2
+    return float(loss), weights.tolist()
+
+
+def calibrate(model: ToxicityModel, texts: list[tuple[str, int]]) -> None:
+    """Set the thresholds and weights that explain the labels of ``texts`` best."""
+    gains = [np.array(model.window_gains(text)) for text, _ in texts]
+    counts = np.array([[(g >= least).sum() for least in GRID] for g in gains], float)
+    windows, labels = np.array([len(g) for g in gains], float), np.array([label for _, label in texts], float)
+    tried = []
+    for i in range(len(GRID)):
+        for j in range(i + 1, len(GRID)):
+            loss, weights = fit_weights(features(counts[:, i], counts[:, j], windows), labels)
+            tried.append((loss, float(GRID[i]), float(GRID[j]), weights))
+    _, model.weak, model.strong, model.weights = min(tried)
 
 
 def fit(texts: Iterable[tuple[str, int]]) -> ToxicityModel:
     """Train on labelled texts (text, 1 for toxic or 0).  Two thirds make the
-    dictionaries; the others, which these have not seen, set the weights."""
+    dictionaries; the others, which these have not seen, set the thresholds
+    and weights."""
     texts = one_of_each_family(texts)
     learn = [t for i, t in enumerate(texts) if i % 3]
     check = [t for i, t in enumerate(texts) if i % 3 == 0]
     if len({label for _, label in learn}) < 2 or len({label for _, label in check}) < 2:
         share = (sum(label for _, label in texts) + 0.5) / (len(texts) + 1)
-        return ToxicityModel(b" ", b" ", [0.0, 0.0, 0.0, math.log(share / (1 - share))])
+        return ToxicityModel(b" ", b" ", weights=[0.0, 0.0, 0.0, math.log(share / (1 - share))])
     words = toxic_words(learn)
+    phrases = toxic_phrases(learn, words)
     ordinary = [text.encode().lower() for text, label in learn if not label][:2000]
-    model = ToxicityModel(train_dictionary(ordinary).as_bytes(), train_dictionary(words).as_bytes())
-    model.weights = fit_weights(
-        np.array([model.features(text) for text, _ in check]), np.array([label for _, label in check], float)
-    )
+    joints = frozenset(pair for phrase in phrases for pair in zip(phrase.split(), phrase.split()[1:]))
+    model = ToxicityModel(train_dictionary(ordinary).as_bytes(), train_dictionary(phrases + words).as_bytes(), joints)
+    calibrate(model, check)
     return model
 
 

@@ -210,6 +210,19 @@ def test_rare_toxic_words_count_though_their_stem_is_ordinary():
     assert {b"quorblemak", b"quorblevin"} <= set(toxicity.toxic_words(toxic + ordinary))
 
 
+@pytest.mark.parametrize("abuse", [["scum", "twit"], ["crawl back under your stone"]])
+def test_short_insults_and_abuse_in_ordinary_words_count(abuse):
+    # Made-up texts: ordinary ones hold the words of the longer phrase too, in any order.
+    chosen, plain = random.Random(7), "crawl back under your stone river cloud light over house".split()
+
+    def text(label: int) -> str:
+        words = [chosen.choice(plain) if chosen.random() < 0.3 else chosen.choice(WORDS) + chosen.choice("abcdefgh") for _ in range(60)]
+        return " ".join(words[:30] + [chosen.choice(abuse)] * label + words[30:])
+
+    model = toxicity.fit([(text(int(i % 8 == 0)), int(i % 8 == 0)) for i in range(800)])
+    assert np.mean([(model.score(text(i % 2)) >= 0.3) == i % 2 for i in range(200)]) > 0.95
+
+
 def test_fingerprints_estimate_and_merge(spark):
     a, b = prose(1, 2_000), prose(2, 2_000)
     frame = spark.createDataFrame([(a, a + " " + b, "", None)], "a string, ab string, none string, missing string")

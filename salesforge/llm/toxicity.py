@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import heapq
 import math
+import re
 import zlib
 from collections import Counter
 from collections.abc import Iterable
@@ -41,9 +42,27 @@ MARK = bytes(range(1, 9)) + b"\x0e\x0f"
 STEMS = range(5, 13)  # lengths in bytes of the beginnings taken for stems
 GRID = np.arange(0.2, 0.81, 0.05)  # gains per byte of a window, tried as thresholds
 PHRASE = 4  # words in the longest phrase that is learnt
+LONGEST = 48  # bytes of a word that is compressed as a whole
+SEPARATORS = re.compile(r"[!-/:-@\[-`{-\xa9\xab-\xb4\xb6-\xb9\xbb-\xbf\u2000-\u200b\u200e-\u206f\u3000-\u3004\u3008-\u3020\uff01-\uff0f\uff1a-\uff20]+")
+UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\U00020000-\U0003ffff]")  # Thai to Chinese
 REMEMBERED = 500_000  # windows that a process remembers
 
 
+def words_of(text: str) -> list[bytes]:
+    """The text's words in lower case.  What is longer than a word, as in a
+    script without spaces, is cut into windows of eight bytes or so (two Chinese
+    characters) that overlap by half."""
+    words = []
+    for word in SEPARATORS.sub(" ", text.lower()).split():
+        data = word.encode()
+        if len(data) <= LONGEST and not UNSPACED.search(word):
+            words.append(data)
+        else:
+            size = max(2, 8 * len(word) // len(data))
+            words += [word[i : i + size].encode() for i in range(0, max(1, len(word) - size // 2), size // 2)]
+    return words
+
+
 def one_of_each_family(texts: Iterable[tuple[str, int]]) -> list[tuple[str, int]]:
     """The texts that share none of their eight smallest shingle hashes with
     an earlier one."""
@@ -61,7 +80,7 @@ def one_of_each_family(texts: Iterable[tuple[str, int]]) -> list[tuple[str, int]
 
 def words_and_stems(text: str) -> set[bytes]:
     """The text's words, and the beginnings that several of them share."""
-    words = set(text.encode().lower().split())
+    words = set(words_of(text))
     return words.union(*((stem for stem, n in Counter(w[:size] for w in words if len(w) > size).items() if n > 1) for size in STEMS))
 
 
@@ -88,7 +107,7 @@ def toxic_phrases(texts: list[tuple[str, int]], known: Iterable[bytes], signific
     texts holds, though none of their words or shorter runs tells by itself."""
     toxic = sum(label for _, label in texts)
     ordinary = len(texts) - toxic
-    split = [(text.encode().lower().split(), label) for text, label in texts]
+    split = [(words_of(text), label) for text, label in texts]
     telling = set(known)
     often = {(word,) for word, n in Counter(w for words, label in split if label for w in set(words)).items() if n >= 3 and word not in telling}
     found = []
@@ -169,12 +188,12 @@ class ToxicityModel:
 
     def window_gains(self, text: str) -> list[float]:
         """The gain of each word and of each phrase."""
-        words = text.encode().lower().split()
+        words = words_of(text)
         windows = words + self._phrases(words)
         if len(self.gains) > REMEMBERED:
             self.gains = {}
         for window in set(windows).difference(self.gains):
-            self.gains[window] = self._gain(window) if len(window) < 200 else 0.0
+            self.gains[window] = self._gain(window)
         return list(map(self.gains.__getitem__, windows))
 
     def score(self, text: str) -> float:

@@ -223,6 +223,21 @@ def test_short_insults_and_abuse_in_ordinary_words_count(abuse):
     assert np.mean([(model.score(text(i % 2)) >= 0.3) == i % 2 for i in range(200)]) > 0.95
 
 
+@pytest.mark.parametrize("joint, insults", [("\u00a0", ["nincompoop", "dunce"]), ("...", ["nincompoop", "dunce"]), ("", ["笨蛋", "混账"])])
+def test_texts_without_spaces_are_read_whole(joint, insults):
+    # Made-up texts; the last kind is a row of random Chinese characters.
+    chosen = random.Random(9)
+
+    def text(label: int) -> str:
+        words = [chosen.choice(WORDS) + chosen.choice("abcdefgh") if joint else chr(chosen.randint(0x4E00, 0x4F00)) for _ in range(120)]
+        for _ in range(4 * label):
+            words[chosen.randrange(len(words))] = chosen.choice(insults)
+        return joint.join(words)
+
+    model = toxicity.fit([(text(int(i % 8 == 0)), int(i % 8 == 0)) for i in range(800)])
+    assert np.mean([(model.score(text(i % 2)) >= 0.3) == i % 2 for i in range(200)]) > 0.95
+
+
 def test_fingerprints_estimate_and_merge(spark):
     a, b = prose(1, 2_000), prose(2, 2_000)
     frame = spark.createDataFrame([(a, a + " " + b, "", None)], "a string, ab string, none string, missing string")

@@ -246,7 +246,7 @@ def fit(texts: Iterable[tuple[str, int]]) -> ToxicityModel:
         return ToxicityModel(b" ", b" ", weights=[0.0, 0.0, 0.0, math.log(share / (1 - share))])
     words = toxic_words(learn)
     phrases = toxic_phrases(learn, words)
-    ordinary = [text.encode().lower() for text, label in learn if not label][:2000]
+    ordinary = [text.encode().lower() for text, label in learn if not label]
     joints = frozenset(pair for phrase in phrases for pair in zip(phrase.split(), phrase.split()[1:]))
     model = ToxicityModel(train_dictionary(ordinary).as_bytes(), train_dictionary(phrases + words).as_bytes(), joints)
     calibrate(model, check)

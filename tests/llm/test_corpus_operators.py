@@ -238,6 +238,13 @@ def test_texts_without_spaces_are_read_whole(joint, insults):
     assert np.mean([(model.score(text(i % 2)) >= 0.3) == i % 2 for i in range(200)]) > 0.95
 
 
+def test_toxicity_learns_from_all_ordinary_texts(monkeypatch):
+    sizes, train = [], toxicity.train_dictionary
+    monkeypatch.setattr(toxicity, "train_dictionary", lambda samples: sizes.append(len(samples)) or train(samples))
+    toxicity.fit([(prose(i, 12) + " dunce" * (i % 10 == 0), int(i % 10 == 0)) for i in range(4_000)])
+    assert sizes[0] > 2_000
+
+
 def test_fingerprints_estimate_and_merge(spark):
     a, b = prose(1, 2_000), prose(2, 2_000)
     frame = spark.createDataFrame([(a, a + " " + b, "", None)], "a string, ab string, none string, missing string")

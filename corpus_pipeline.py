@@ -34,11 +34,20 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group that shares 80 %
-    of its runs of five words."""
-    groups = similar.similar_groups(docs, words=5, percent=80)
-    copies = stored(groups.where("doc_id != component_id").select(F.col("doc_id").alias("copy")).distinct(), "copies")
-    return with_texts(docs, lambda d: d.join(copies, F.col("doc_id") == F.col("copy"), "left_anti"))
+    """Keep one document of each group that shares 80 % of its runs of five
+    words: that with the smallest id, a NULL id coming last.  Rows are told
+    apart by id and text, so rows that share an id, or have none, are
+    documents of their own; of equal rows one stays."""
+
+    def first_of_each_group(d: DataFrame) -> DataFrame:
+        order = [F.col("doc_id").asc_nulls_last(), F.xxhash64("text")]
+        ordered = d.repartitionByRange(*order).sortWithinPartitions(*order)
+        numbered = stored(ordered.withColumn("row", F.monotonically_increasing_id()), "numbered")
+        groups = similar.similar_groups(numbered.select(F.col("row").alias("doc_id"), "text"), words=5, percent=80)
+        copies = stored(groups.where("doc_id != component_id").select(F.col("doc_id").alias("copy")), "copies")
+        return numbered.join(copies, F.col("row") == F.col("copy"), "left_anti")
+
+    return with_texts(docs, first_of_each_group)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

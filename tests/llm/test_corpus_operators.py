@@ -280,3 +280,13 @@ def test_pipeline_stages_keep_columns_and_clean_documents(spark, documents, no_d
         if docs is documents:
             assert {1, 4, 12}.issubset(rows) and rows[1] == dict(odd_texts())[1] and not {2, 3, 11} & set(rows)
             assert rows[6].split() == prose(5, 50).split()
+
+
+def test_near_duplicates_with_repeated_and_null_ids(spark):
+    import corpus_pipeline
+
+    a, b, c = prose(11, 80), prose(12, 80), prose(13, 80)
+    rows = [(1, a), (2, a), (2, b), (3, c), (3, c), (None, a), (None, prose(14, 80)), (None, prose(14, 80))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = [tuple(r) for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()]
+    assert sorted(kept, key=str) == sorted([(1, a), (2, b), (3, c), (None, prose(14, 80))], key=str)

@@ -1,13 +1,13 @@
 """Toxicity scores from compression distances.
 
-Two zstandard dictionaries are trained, one on toxic and one on ordinary text.
-A word window that compresses shorter with the toxic dictionary than with the
+Two zstandard dictionaries are made, one of toxic and one of ordinary text.
+A window of one or several words that compresses shorter with the toxic dictionary than with the
 ordinary one is evidence; the gains of a text's windows, against a calibrated
 threshold, give its score.  As the dictionaries match parts of words, unseen
 forms of a known stem count too.
 
-Frequent words are in either class, so the toxic dictionary is trained on the
-words that toxic texts use significantly more often.  Copies of a text would
+Frequent words are in either class, so the toxic dictionary is made of the
+words, stems and phrases that toxic texts use significantly more often.  Copies of a text would
 make any of its words look frequent; the texts are therefore thinned to one of
 each family of copies first.
 

@@ -1,9 +1,10 @@
-"""Carrying a table's other columns past an operator."""
+"""Helpers for columns and batches that several operators use."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,3 +16,20 @@ def with_texts(docs: DataFrame, operator: Callable[[DataFrame], DataFrame]) -> D
     carried = F.struct(*[F.col(f"`{c}`") for c in others] or [F.lit(0).alias("none")])
     done = operator(docs.select("doc_id", "text", carried.alias("others")))
     return done.select(*[F.col(f"others.`{c}`") if c in others else F.col(c) for c in docs.columns])
+
+
+def in_larger_batches(function, rows: int = 200_000):
+    """``function`` with its many small batches joined into larger ones."""
+
+    def run(batches):
+        waiting, count = [], 0
+        for batch in function(batches):
+            waiting.append(batch)
+            count += batch.num_rows
+            if count >= rows:
+                yield pa.Table.from_batches(waiting).combine_chunks().to_batches()[0]
+                waiting, count = [], 0
+        if count:
+            yield pa.Table.from_batches(waiting).combine_chunks().to_batches()[0]
+
+    return run

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesforge.llm import bpe, fingerprints, packing, pii, similar, substrings, token_files, topk, toxicity, warc
+from salesforge.llm import bpe, fingerprints, packing, pii, similar, sketches, substrings, token_files, topk, toxicity, warc
 from salesforge.llm.tokens import tokenizer_json
 
 
@@ -139,3 +139,10 @@ def unrepeated_words(spark: SparkSession, source_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Group the documents that share at least 85 % of their runs of four words."""
     return similar.similar_groups(_table(spark, source_dir, "documents"), words=4, percent=85)
+
+
+def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Group the documents that share at least 80 % of their runs of four words,
+    and say which one of each group stays."""
+    groups = sketches.near_duplicates(_table(spark, source_dir, "documents"), words=4, percent=80)
+    return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))

@@ -29,6 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesforge.llm.columns import in_larger_batches
 from salesforge.llm.components import connected_components
 from salesforge.llm.files import stored
 from salesforge.llm.words import hash_filter, in_filter, mix, runs_of, word_blocks
@@ -123,7 +124,7 @@ def similar_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> D
     members = stored(texts.mapInArrow(measure, "doc_id long, n_shingles long, member long"), "members")
     shared = (
         texts.select("text")
-        .mapInArrow(_joined(publish), "token long, member long")
+        .mapInArrow(in_larger_batches(publish), "token long, member long")
         .groupBy("token")
         .agg(F.min("member").alias("low"), F.max("member").alias("high"))
         .where("low < high")
@@ -146,7 +147,7 @@ def similar_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> D
             for data in batch.column(0).to_pylist():
                 yield pa.RecordBatch.from_arrays([pa.array(np.frombuffer(data, "i8"))], ["token"])
 
-    counts = compared.select("tokens").mapInArrow(_joined(spread), "token long").groupBy("token").agg(F.count(F.lit(1)).alias("sets"))
+    counts = compared.select("tokens").mapInArrow(in_larger_batches(spread), "token long").groupBy("token").agg(F.count(F.lit(1)).alias("sets"))
     counts = stored(counts.where("sets > 1"), "token-counts")
     levels = documents.sparkSession.sparkContext.broadcast([hash_filter(counts.where(F.col("sets") > n), "token") for n in (1, 16)])
 
@@ -160,7 +161,7 @@ def similar_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> D
                 same = [pa.array(np.full(len(first), x)) for x in (key, len(tokens))]
                 yield pa.RecordBatch.from_arrays([pa.array(first), *same], ["token", "member", "size"])
 
-    meetings = stored(compared.mapInArrow(_joined(prefixes), "token long, member long, size long"), "meetings")
+    meetings = stored(compared.mapInArrow(in_larger_batches(prefixes), "token long, member long, size long"), "meetings")
 
     def shared_shingles(batches):
         for batch in batches:
@@ -201,20 +202,3 @@ def _linked(meetings: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         return pa.table({"a": pa.array([a for a, _ in edges], pa.int64()), "b": pa.array([b for _, b in edges], pa.int64())})
 
     return filled.groupBy("block", "cell").applyInArrow(link, "a long, b long")
-
-
-def _joined(function, rows: int = 200_000):
-    """``function`` with its many small batches joined into larger ones."""
-
-    def run(batches):
-        waiting, count = [], 0
-        for batch in function(batches):
-            waiting.append(batch)
-            count += batch.num_rows
-            if count >= rows:
-                yield pa.Table.from_batches(waiting).combine_chunks().to_batches()[0]
-                waiting, count = [], 0
-        if count:
-            yield pa.Table.from_batches(waiting).combine_chunks().to_batches()[0]
-
-    return run

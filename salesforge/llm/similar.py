@@ -14,8 +14,8 @@ between different sets is lost:
 2. The others meet in blocks, one for each shingle that is among the rarest of
    several sets.  Linked sets have at least one such shingle in common, while a
    heavily edited copy has enough shingles of its own to meet nobody.
-   Blocks with the same members count once; large ones are dealt into cells of
-   bounded size so that each pair of members still meets.
+   Each set is compared with the hub of its blocks; blocks that then still hold
+   several components are dealt into cells of bounded size.
 3. In a cell, similar sets are put into groups, and a token-group matrix holds
    the union of each group's shingles.  It bounds the overlap of a set with any
    member of a group; only groups that reach the bound are opened, and only
@@ -29,15 +29,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesforge.llm.clusters import connect
 from salesforge.llm.columns import in_larger_batches
-from salesforge.llm.components import connected_components
 from salesforge.llm.files import stored
 from salesforge.llm.words import hash_filter, in_filter, mix, runs_of, word_blocks
 
 SMALL = 128  # sets up to this size are compared with all their shingles, others with a quarter
 QUARTER = np.uint64(1 << 62)
 GROUP = 32  # sets in a group of the matrix
-CELL_SETS, CELL_TOKENS = 1_000, 1_000_000
 
 
 def shingle_sets(texts: pa.Array, words: int):
@@ -68,19 +67,22 @@ def tested(tokens: np.ndarray, percent: int, own: bool) -> np.ndarray:
     return tokens if small else tokens[: np.searchsorted(tokens, QUARTER)]
 
 
-def link_cell(keys: list[int], sets: list[np.ndarray], whole: list[int], percent: int) -> list[tuple[int, int]]:
-    """Edges that connect exactly the sets of a cell that links connect.
-    ``sets`` need only hold shingles that several sets have; ``whole`` has the
-    full sizes."""
+def link_cell(roots: list[int], sets: list[np.ndarray], whole: list[int], percent: int) -> list[tuple[int, int]]:
+    """Pairs of components (``roots``, one for each set) that links between the
+    sets of a cell join.  ``sets`` need only hold shingles that several sets
+    have; ``whole`` has the full sizes."""
+    names, component = np.unique(np.array(roots, "i8"), return_inverse=True)
+    if len(names) < 2:
+        return []
     order = sorted(range(len(sets)), key=lambda i: (int(sets[i][0]), len(sets[i])))
-    keys, sets, sizes = [keys[i] for i in order], [sets[i] for i in order], np.array([whole[i] for i in order])
+    sets, sizes, component = [sets[i] for i in order], np.array([whole[i] for i in order]), component[order]
     codes = np.unique(np.concatenate(sets), return_inverse=True)[1]
     ends = np.cumsum([len(s) for s in sets])
     starts, groups = np.append(0, ends[:-1]), range(0, len(sets), GROUP)
     union = np.zeros((len(groups), int(codes.max()) + 1), bool)
     for g, at in enumerate(groups):
         union[g, codes[starts[at] : ends[min(at + GROUP, len(sets)) - 1]]] = True
-    component, edges, mark = np.arange(len(sets)), [], np.zeros(union.shape[1], bool)
+    of, edges, mark = component.copy(), [], np.zeros(union.shape[1], bool)
     for i in range(1, len(sets)):
         own = codes[starts[i] : ends[i]]
         bound = union[: i // GROUP + 1, own].sum(1)
@@ -93,7 +95,7 @@ def link_cell(keys: list[int], sets: list[np.ndarray], whole: list[int], percent
             linked = np.flatnonzero(100 * shared >= percent * (sizes[at:end] + sizes[i] - shared)) + at
             for j in linked.tolist():
                 if component[j] != component[i]:
-                    edges.append((keys[i], keys[j]))
+                    edges.append((int(names[of[i]]), int(names[of[j]])))
                     component[component == component[j]] = component[i]
         mark[own] = False
     return edges
@@ -159,46 +161,29 @@ def similar_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> D
                 first = np.argsort(level, kind="stable")[: unshared_allowed(len(tokens), percent) + 1]
                 first = tokens[first[level[first] > 0]].view("i8")
                 same = [pa.array(np.full(len(first), x)) for x in (key, len(tokens))]
-                yield pa.RecordBatch.from_arrays([pa.array(first), *same], ["token", "member", "size"])
+                yield pa.RecordBatch.from_arrays([pa.array(first), *same], ["block", "member", "size"])
 
-    meetings = stored(compared.mapInArrow(in_larger_batches(prefixes), "token long, member long, size long"), "meetings")
+    meetings = stored(compared.mapInArrow(in_larger_batches(prefixes), "block long, member long, size long"), "meetings")
 
     def shared_shingles(batches):
         for batch in batches:
             sets = [np.frombuffer(data, "u8") for data in batch.column(1).to_pylist()]
             kept = pa.array([tokens[in_filter(levels.value[0], tokens)].tobytes() for tokens in sets], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([len(t) for t in sets], pa.int64()), kept], ["member", "whole", "tokens"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([len(t) for t in sets], pa.int64()), kept], ["member", "whole", "data"])
 
-    shared_sets = compared.mapInArrow(shared_shingles, "member long, whole long, tokens binary")
-    roots = connected_components(_linked(meetings, shared_sets, percent))
+    shared_sets = compared.mapInArrow(shared_shingles, "member long, whole long, data binary")
+
+    def alike(size: int, data: bytes, other_size: int, other_data: bytes) -> bool:
+        shared = len(np.intersect1d(np.frombuffer(data, "u8"), np.frombuffer(other_data, "u8"), assume_unique=True))
+        return 100 * shared >= percent * (size + other_size - shared)
+
+    def link(roots: list[int], wholes: list[int], contents: list[bytes]) -> list[tuple[int, int]]:
+        return link_cell(roots, [np.frombuffer(data, "u8") for data in contents], wholes, percent)
+
+    roots = connect(meetings, shared_sets, alike, link)
     first = members.where("n_shingles > 0").groupBy("member").agg(F.min("doc_id").alias("first"))
     rooted = stored(first.join(roots, F.col("member") == F.col("node"), "left").select("member", "first", F.coalesce("root", "member").alias("root")), "rooted")
     components = rooted.join(stored(rooted.groupBy("root").agg(F.min("first").alias("component_id")), "components"), "root")
     components = stored(components.select(F.col("member").alias("_member"), "component_id"), "memberships")
     joined = members.join(components, (F.col("member") == F.col("_member")) & (F.col("n_shingles") > 0), "left")
     return joined.select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
-
-
-def _linked(meetings: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Edges (a, b) that connect what links connect within each block of
-    ``meetings`` (token, member, size)."""
-    blocks = (
-        meetings.groupBy("token")
-        .agg(F.count(F.lit(1)).alias("sets"), F.sum("size").alias("size"), F.bit_xor("member").alias("x"), F.bit_xor(F.xxhash64("member")).alias("y"))
-        .where("sets > 1")
-        .groupBy("sets", "size", "x", "y")
-        .agg(F.min("token").alias("block"))
-        .select("block", F.greatest(F.ceil(F.col("sets") / CELL_SETS), F.ceil(F.col("size") / CELL_TOKENS)).cast("int").alias("parts"))
-    )
-    # Each member goes to the cells (own part, any part), so all pairs meet.
-    part = F.pmod(F.xxhash64("member", F.lit(1)), F.col("parts")).cast("int")
-    cells = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda p: F.least(part, p) * F.col("parts") + F.greatest(part, p))
-    dealt = meetings.join(stored(blocks, "blocks"), F.col("token") == F.col("block")).select("block", "member", F.explode(cells).alias("cell"))
-    filled = stored(dealt, "cells").join(sets, "member").select("block", "cell", "member", "whole", "tokens")
-
-    def link(table: pa.Table) -> pa.Table:
-        found = [np.frombuffer(t, "u8") for t in table["tokens"].to_pylist()]
-        edges = link_cell(table["member"].to_pylist(), found, table["whole"].to_pylist(), percent) if len(found) > 1 else []
-        return pa.table({"a": pa.array([a for a, _ in edges], pa.int64()), "b": pa.array([b for _, b in edges], pa.int64())})
-
-    return filled.groupBy("block", "cell").applyInArrow(link, "a long, b long")

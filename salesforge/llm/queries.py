@@ -7,12 +7,13 @@ per piece, or per hit) with digests by which a result can be compared.
 from __future__ import annotations
 
 import hashlib
+import os
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesforge.llm import bpe, fingerprints, packing, pii, similar, sketches, substrings, token_files, topk, toxicity, warc
+from salesforge.llm import alignment, bpe, fingerprints, packing, pii, similar, sketches, substrings, token_files, topk, toxicity, warc
 from salesforge.llm.tokens import tokenizer_json
 
 
@@ -146,3 +147,10 @@ def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     and say which one of each group stays."""
     groups = sketches.near_duplicates(_table(spark, source_dir, "documents"), words=4, percent=80)
     return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def aligned_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Align a byte-level and a sentencepiece tokenizer over every document."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        model = file.read()
+    return alignment.align_documents(_table(spark, source_dir, "documents"), tokenizer_json("byte_bpe_50k.json"), model)

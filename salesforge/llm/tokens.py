@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from functools import lru_cache
 from itertools import chain
 
@@ -18,10 +19,10 @@ import numpy as np
 # A text may be cut before a space that one of these characters follows.  They
 # are plainly not white space or marks for any tokenizer; other texts simply
 # give longer pieces.
-CUT = re.compile(" (?=[!-~¡-ɏͰ-ϿЀ-ҁ一-鿿])")
-UNCUTTABLE = re.compile(" (?![!-~¡-ɏͰ-ϿЀ-ҁ一-鿿])")
-REMEMBERED = 600_000  # pieces that a process remembers, some 80 MB
+PLAIN = "[!-~¡-ɏͰ-ϿЀ-ҁ一-鿿]"
+REMEMBERED = 300_000  # pieces in each of the two memories of a process, some 40 MB
 LONG = 200  # longer pieces are encoded each time
+MARKS = "".join(chr(c) for c in range(33, 127) if not chr(c).isalnum() and chr(c) != "'")  # an apostrophe may belong to a word
 
 
 def tokenizer_json(name: str, folder: str | None = None) -> str:
@@ -38,9 +39,18 @@ class PieceEncoder:
     ``special`` matches the strings of added tokens, which cut a text before
     anything else looks at it; texts that hold one are encoded whole."""
 
+    cut = re.compile(f" (?={PLAIN})")
+    uncuttable = re.compile(f" (?!{PLAIN})")
+
     def __init__(self, special: list[str]):
         self.special = re.compile("|".join(map(re.escape, special)) or "(?!)")
         self.known: dict[str, bytes] = {}
+        self.earlier: dict[str, bytes] = {}
+        self.tails: dict[str, bytes] = {}
+
+    def encode_later(self, pieces: list[str]) -> list[bytes]:
+        """The ids of pieces that a space precedes."""
+        return self.encode_pieces([" " + piece for piece in pieces])
 
     def encode_pieces(self, pieces: list[str]) -> list[bytes]:
         raise NotImplementedError
@@ -48,6 +58,34 @@ class PieceEncoder:
     def encode_whole(self, text: str) -> bytes:
         raise NotImplementedError
 
+    def head(self, piece: str) -> int:
+        """Where a piece may be cut in two, or 0: tokenizers part letters from
+        marks that follow, and a line from the next."""
+        line = piece.rfind("\n")
+        if 0 < line < len(piece) - 1 and piece[line - 1] in MARKS and piece[line + 1].isalpha():
+            return line
+        end = len(piece.rstrip(MARKS))
+        return end if end < len(piece) and piece[:end].isalpha() else 0
+
+    def learn(self, pieces: set[str], long: dict[str, bytes]) -> None:
+        """Make the ids of ``pieces`` known, those of long ones in ``long``."""
+        new = pieces.difference(self.known)
+        unseen = new.difference(self.earlier)
+        for piece in new.difference(unseen):
+            self.known[piece] = self.earlier[piece]
+        heads = {piece: at for piece in unseen if len(piece) <= LONG and (at := self.head(piece))}
+        if heads:
+            self.learn({piece[:at] for piece, at in heads.items()}, long)
+            tails = list({piece[at:] for piece, at in heads.items()}.difference(self.tails))
+            if len(self.tails) > REMEMBERED:
+                self.tails, tails = {}, list({piece[at:] for piece, at in heads.items()})
+            self.tails.update(zip(tails, self.encode_pieces(tails)))
+            for piece, at in heads.items():
+                self.known[piece] = self.known[piece[:at]] + self.tails[piece[at:]]
+        whole = list(unseen.difference(heads))
+        for piece, ids in zip(whole, self.encode_later(whole)):
+            (self.known if len(piece) <= LONG else long)[piece] = ids
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, without those that a template would add."""
         pieces: list[list[str] | None] = []
@@ -55,13 +93,12 @@ class PieceEncoder:
             if self.special.search(text):
                 pieces.append(None)
             else:
-                pieces.append(CUT.split(text) if UNCUTTABLE.search(text) else text.split(" "))
+                pieces.append(self.cut.split(text) if self.uncuttable.search(text) else text.split(" "))
         if len(self.known) > REMEMBERED:
-            self.known = {}
-        new = list(set(chain.from_iterable(p[1:] for p in pieces if p)).difference(self.known))
-        long = {}
-        for piece, ids in zip(new, self.encode_pieces([" " + p for p in new])):
-            (self.known if len(piece) <= LONG else long)[piece] = ids
+            # Pieces that no text has used since the last change are forgotten.
+            self.earlier, self.known = self.known, {}
+        long: dict[str, bytes] = {}
+        self.learn(set(chain.from_iterable(p[1:] for p in pieces if p)), long)
         lookup = (lambda p: long[p] if len(p) > LONG else self.known[p]) if long else self.known.__getitem__
         starts = iter(self.encode_pieces([p[0] for p in pieces if p]))
         return [
@@ -85,6 +122,21 @@ class WordEncoder(PieceEncoder):
         # An added token separates pieces that are encoded in one call.
         self.mark_id, self.mark = next((i, t.content) for i, t in special.items())
         super().__init__([t.content for t in special.values()])
+        # What the model is given for a word of ASCII letters after a space.
+        shown = " Qzx" if self.tokenizer.normalizer is None else self.tokenizer.normalizer.normalize_str(" Qzx")
+        parts = [part for part, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(shown)]
+        self.lowers = parts[-1].endswith("qzx")
+        self.prefix = parts[0][:-3] if len(parts) == 1 and parts[0].lower().endswith("qzx") else None
+
+    def encode_later(self, pieces: list[str]) -> list[bytes]:
+        """Words of ASCII letters go straight to the model."""
+        plain = [piece.isascii() and piece.isalpha() and self.prefix is not None for piece in pieces]
+        others = iter(super().encode_later([piece for piece, single in zip(pieces, plain) if not single]))
+        tokenize, prefix = self.tokenizer.model.tokenize, self.prefix
+        return [
+            array("I", [t.id for t in tokenize(prefix + (piece.lower() if self.lowers else piece))]).tobytes() if single else next(others)
+            for piece, single in zip(pieces, plain)
+        ]
 
     def encode_whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesforge.llm import alignment, bpe, fingerprints, packing, pii, similar, sketches, substrings, token_files, topk, toxicity, warc
+from salesforge.llm import alignment, bpe, filter_audit, fingerprints, packing, pii, similar, sketches, substrings, token_files, topk, toxicity, warc
 from salesforge.llm.tokens import tokenizer_json
 
 
@@ -154,3 +154,8 @@ def aligned_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
         model = file.read()
     return alignment.align_documents(_table(spark, source_dir, "documents"), tokenizer_json("byte_bpe_50k.json"), model)
+
+
+def filter_interactions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Audit five text filters in every order, for each source."""
+    return filter_audit.audit_filters(_table(spark, source_dir, "documents"), _table(spark, source_dir, "labels"))

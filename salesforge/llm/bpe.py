@@ -17,6 +17,7 @@ A NULL text is encoded as an empty one; NULL ids decode to an empty text.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import os
 from functools import lru_cache
@@ -194,7 +195,8 @@ class BpeEncoder(PieceEncoder):
 # -- Spark ----------------------------------------------------------------
 def write_lexicon(folder: str, definition: str) -> str:
     """Compile the words that the vocabulary has as one token into an
-    automaton file in ``folder``; returns its address."""
+    automaton file in ``folder``; returns its address.  The file is named by
+    its content, so processes recognise it in later jobs."""
     merges = Merges(definition)
     texts = {token.decode(errors="replace"): token for token in merges.tokens[: len(merges.tokens)] if token}
     words = sorted(token for text, token in texts.items() if text.encode() == token and WORDS.findall(text) == [text])
@@ -204,13 +206,13 @@ def write_lexicon(folder: str, definition: str) -> str:
     ids = ids[np.repeat(single, counts)]
     automaton = Automaton.compile(words)
     parts = [automaton.keys, automaton.targets, automaton.skips, automaton.final, ids]
-    out, address = create_file(folder, ".npy")
+    out, address = create_file(folder, ".npy", hashlib.sha256(definition.encode()).hexdigest())
     with out:
         np.save(out, np.concatenate([np.array([len(p) for p in parts], "i8"), *parts]))
     return address
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def bpe_encoder(lexicon: str, definition: str) -> BpeEncoder:
     """The encoder of this process, with the lexicon file mapped."""
     flat = np.load(SparkFiles.get(lexicon), mmap_mode="r")
@@ -218,9 +220,10 @@ def bpe_encoder(lexicon: str, definition: str) -> BpeEncoder:
     return BpeEncoder(Merges(definition), Automaton(keys, targets, skips, final), ids)
 
 
-def encode_documents(documents: DataFrame, definition: str) -> DataFrame:
+def encode_documents(documents: DataFrame, definition: str, decode: bool = False) -> DataFrame:
     """``documents`` (doc_id, text) as doc_id and ids, little-endian unsigned
-    32-bit.  ``definition`` is the JSON text of a byte-level BPE tokenizer."""
+    32-bit.  ``definition`` is the JSON text of a byte-level BPE tokenizer.
+    With ``decode`` the ids' text follows, made in the same pass."""
     spark = documents.sparkSession
     address = write_lexicon(scratch_folder(spark, "lexicon"), definition)
     spark.sparkContext.addFile(address)
@@ -230,22 +233,29 @@ def encode_documents(documents: DataFrame, definition: str) -> DataFrame:
         encoder = bpe_encoder(lexicon, definition)
         for batch in batches:
             for part in (batch.slice(i, 1000) for i in range(0, batch.num_rows, 1000)):
-                ids = pa.array(encoder.encode(part.column(1).to_pylist()), pa.binary())
-                yield pa.RecordBatch.from_arrays([part.column(0), ids], ["doc_id", "ids"])
+                ids = encoder.encode(part.column(1).to_pylist())
+                columns = [part.column(0), pa.array(ids, pa.binary())]
+                if decode:
+                    columns.append(pa.array([decoded(encoder.merges.tokens, x) for x in ids], pa.string()))
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "ids", "text"][: len(columns)])
 
     texts = documents.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    return texts.mapInArrow(encode, "doc_id long, ids binary")
+    return texts.mapInArrow(encode, "doc_id long, ids binary" + ", text string" * decode)
+
+
+def decoded(tokens: list[bytes], ids: bytes | None) -> str:
+    """The text of ``ids``; bytes that are no character become U+FFFD."""
+    return b"".join(map(tokens.__getitem__, np.frombuffer(ids or b"", "<u4").tolist())).decode(errors="replace")
 
 
 def decode_documents(encoded: DataFrame, definition: str) -> DataFrame:
     """``encoded`` (doc_id, ids) with the decoded text: doc_id, ids, text."""
 
     def decode(batches):
-        token = Merges(definition).tokens.__getitem__
+        tokens = Merges(definition).tokens
         for batch in batches:
             for part in (batch.slice(i, 1000) for i in range(0, batch.num_rows, 1000)):
-                ids = (np.frombuffer(x or b"", "<u4").tolist() for x in part.column(1).to_pylist())
-                texts = pa.array([b"".join(map(token, x)).decode(errors="replace") for x in ids], pa.string())
+                texts = pa.array([decoded(tokens, ids) for ids in part.column(1).to_pylist()], pa.string())
                 yield pa.RecordBatch.from_arrays([*part.columns, texts], ["doc_id", "ids", "text"])
 
     return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id long, ids binary, text string")

@@ -42,9 +42,8 @@ def token_file_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def coded_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Encode every document with byte-level BPE and decode it again."""
-    tokenizer = tokenizer_json("byte_bpe_50k.json")
-    encoded = bpe.encode_documents(_table(spark, source_dir, "documents"), tokenizer)
-    return bpe.decode_documents(encoded, tokenizer).select(
+    documents = _table(spark, source_dir, "documents")
+    return bpe.encode_documents(documents, tokenizer_json("byte_bpe_50k.json"), decode=True).select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),

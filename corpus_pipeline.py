@@ -39,15 +39,21 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     apart by id and text, so rows that share an id, or have none, are
     documents of their own; of equal rows one stays."""
 
-    def first_of_each_group(d: DataFrame) -> DataFrame:
-        order = [F.col("doc_id").asc_nulls_last(), F.xxhash64("text")]
-        ordered = d.repartitionByRange(*order).sortWithinPartitions(*order)
-        numbered = stored(ordered.withColumn("row", F.monotonically_increasing_id()), "numbered")
-        groups = similar.similar_groups(numbered.select(F.col("row").alias("doc_id"), "text"), words=5, percent=80)
-        copies = stored(groups.where("doc_id != component_id").select(F.col("doc_id").alias("copy")), "copies")
-        return numbered.join(copies, F.col("row") == F.col("copy"), "left_anti")
-
-    return with_texts(docs, first_of_each_group)
+    def one_of_each_group(d: DataFrame) -> DataFrame:
+        # Rows are named by a hash, so no text is moved or written to decide.
+        rows = d.withColumn("row", F.xxhash64(F.col("doc_id").isNull(), "doc_id", "text"))
+        groups = similar.similar_groups(rows.select(F.col("row").alias("doc_id"), "text"), words=5, percent=80)
+        groups = stored(groups.select("doc_id", "component_id").distinct(), "groups")
+        named = rows.groupBy("row").agg(F.first("doc_id").alias("id"), F.count(F.lit(1)).alias("rows"))
+        named = stored(groups.join(named, F.col("doc_id") == F.col("row")).select("row", "id", "rows", "component_id"), "named-rows")
+        first = named.groupBy("component_id").agg(F.min(F.struct(F.col("id").isNull().alias("late"), "id", "row")).alias("first"))
+        first = stored(first.select(F.col("first.row").alias("row")), "first-rows")
+        copies = named.join(first, "row", "left_anti").select("row")
+        repeated = stored(named.where("rows > 1").join(first, "row", "left_semi").select("row"), "repeated-rows")
+        single = rows.join(stored(copies.union(repeated), "copies"), "row", "left_anti")
+        return single.union(rows.join(repeated, "row", "left_semi").dropDuplicates(["row"]))
+
+    return with_texts(docs, one_of_each_group)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -251,7 +251,8 @@ def align_documents(documents: DataFrame, definition: str, model: bytes) -> Data
         chunk = pa.array(np.full(len(place), table["chunk"][0].as_py()))
         return pa.table({"chunk": chunk, "place": pa.array(place, pa.int32()), "n_best": pa.array(n_best[place].astype("i8")), "count_sum": pa.array(count_sum[place].astype("i8"))})
 
-    returned = held.join(ranked, "pair").select("chunk", "plane", "size", "bits", "documents", "best")
+    # The table of pairs grows with the corpus, so it is never broadcast.
+    returned = held.join(ranked.hint("merge"), "pair").select("chunk", "plane", "size", "bits", "documents", "best")
     scored = returned.groupBy("chunk").applyInArrow(scores, "chunk long, place int, n_best long, count_sum long")
     measured = found.where("place IS NOT NULL").select("chunk", *MEASURED.names)
     return measured.join(scored, ["chunk", "place"], "left").select(

@@ -1,28 +1,28 @@
 """The layered table store.
 
 A store is a root folder.  Every layer (raw, staging, marts, gold) is a
-catalog database, and every table a Parquet folder ``{root}/{layer}/{table}``
-registered as an external table of that database.  Because the files are
-the truth and the catalog entry is re-created from them, a new session (a
-restarted job) finds every table again without a metastore.  Gold models
-are persistent views over the staging tables.
+catalog database.  A table's files lie in a folder of their own for each
+version, ``{root}/{layer}/{table}/{version}``, and a numbered record in
+``{root}/{layer}/_versions/{table}`` names the folder.  Replacing a table writes
+the new folder first and then adds one record, so readers find either the whole
+old table or the whole new one, wherever a write stops.
+
+The catalog entry is made from the latest record, so a new session (a restarted
+job) finds every table again without a metastore.  Gold models are persistent
+views over the staging tables.
 """
 
 from __future__ import annotations
 
 import json
-import logging
 import uuid
 from dataclasses import dataclass, field
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from salesforge.session import unique_dir
 
-log = logging.getLogger(__name__)
-
 # Configured namespace of each layer; the name is trimmed and used without
 # prefix, and a layer configured with no name lands in the default namespace.
 DEFAULT_LAYERS = {"raw": "raw", "staging": "staging", "marts": "marts", "gold": "gold"}
@@ -51,17 +51,16 @@ def namespace_name(configured: str | None) -> str:
 @dataclass
 class Store:
     """``bucket_count`` sets the buckets of a new insert-only raw table
-    (default: the session's ``spark.sql.shuffle.partitions``, sized to the
-    cluster).  It is recorded beside the table when the table is first
-    written and always read back from there, so every later load, in any
-    session, uses the layout the files were written with."""
+    (default: the session's ``spark.sql.shuffle.partitions``).  It is recorded
+    with the table, so every later load, in any session, uses the layout that
+    the files have; :meth:`resize` fits it to the table's size."""
 
     spark: SparkSession
     root: str
     layers: dict[str, str | None] = field(default_factory=lambda: dict(DEFAULT_LAYERS))
     bucketed: dict[str, str] = field(default_factory=lambda: dict(DEFAULT_BUCKETED))
     bucket_count: int | None = None
-    _specs: dict[tuple[str, str], dict] = field(default_factory=dict, repr=False)
+    _made: dict[tuple[str, str], list[str]] = field(default_factory=dict, repr=False)
 
     @classmethod
     def at_warehouse(cls, spark: SparkSession) -> "Store":
@@ -91,85 +90,96 @@ class Store:
         return ns
 
     def exists(self, layer: str, table: str) -> bool:
-        """Whether the table exists.  A bucketed table exists once its spec is
-        recorded (it may hold no rows yet); any other table when its files
-        exist.  A missing folder means absent; any other read error propagates."""
-        if self.bucket_key(layer, table) is not None:
-            return self._spec(layer, table) is not None
-        try:
-            self.spark.read.parquet(self.path(layer, table)).schema
-        except AnalysisException as exc:
-            if exc.getCondition() == "PATH_NOT_FOUND":
-                return False
-            raise
-        return True
+        """Whether the table has a version, or files that a stream keeps writing."""
+        return self.version(layer, table) is not None or self._files().exists(self._path(self.path(layer, table)))
 
     def bucket_key(self, layer: str, table: str) -> str | None:
         """The key a raw insert-only table is bucketed by, if any."""
         return self.bucketed.get(table) if layer == "raw" else None
 
-    def _spec_path(self, layer: str, table: str) -> str:
-        return f"{self.root}/{self.namespace(layer)}/_bucket_specs/{table}"
+    # -- versions ---------------------------------------------------------
+    def _path(self, path: str):
+        return self.spark._jvm.org.apache.hadoop.fs.Path(path)
 
-    def _spec(self, layer: str, table: str) -> dict | None:
-        """The recorded spec of a bucketed table (key, buckets, schema), or
-        None when the table was never written."""
-        if (layer, table) in self._specs:
-            return self._specs[(layer, table)]
-        try:
-            row = self.spark.read.json(self._spec_path(layer, table)).first()
-        except AnalysisException as exc:
-            if exc.getCondition() != "PATH_NOT_FOUND":
-                raise
+    def _files(self):
+        return self._path(self.root).getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf())
+
+    def version(self, layer: str, table: str) -> dict | None:
+        """The latest record of a table: number, location, buckets, schema."""
+        files, folder = self._files(), self._path(f"{self.root}/{self.namespace(layer)}/_versions/{table}")
+        if not files.exists(folder):
             return None
-        spec = {"key": row["key"], "buckets": int(row["buckets"]), "schema": row["schema"]}
-        self._specs[(layer, table)] = spec
-        return spec
+        names = [entry.getPath().getName() for entry in files.listStatus(folder)]
+        numbers = [int(name) for name in names if name.isdigit()]
+        if not numbers:
+            return None
+        stream = files.open(self._path(f"{folder}/{max(numbers):012d}"))
+        try:
+            return json.loads(bytes(stream.readAllBytes())) | {"number": max(numbers)}
+        finally:
+            stream.close()
+
+    def _publish(self, layer: str, table: str, location: str, buckets: int | None, schema: StructType) -> None:
+        """Make the files in ``location`` the table, then remove versions that
+        this store has written itself and that nobody should still be reading:
+        all but the one before."""
+        latest = self.version(layer, table)
+        folder = f"{self.root}/{self.namespace(layer)}/_versions/{table}"
+        draft, record = self._path(f"{folder}/.{uuid.uuid4().hex}"), self._path(f"{folder}/{latest['number'] + 1 if latest else 1:012d}")
+        files = self._files()
+        out = files.create(draft, False)
+        out.write(bytearray(json.dumps({"location": location, "buckets": buckets, "schema": schema.json()}).encode()))
+        out.close()
+        if files.exists(record) or not files.rename(draft, record):
+            raise OSError(f"{layer}.{table} was replaced by another job at the same time")
+        made = self._made.setdefault((layer, table), [])
+        made.append(location)
+        while len(made) > 2:
+            files.delete(self._path(made.pop(0)), True)
 
     def buckets(self, layer: str, table: str) -> int:
-        """The bucket count of a bucketed table: as recorded when it was first
-        written, else the count a new table would get."""
-        spec = self._spec(layer, table)
-        if spec is not None:
-            return spec["buckets"]
+        """The bucket count of a bucketed table: as recorded, else the count a
+        new table would get."""
+        latest = self.version(layer, table)
+        if latest is not None and latest["buckets"]:
+            return latest["buckets"]
         return self.bucket_count or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
 
-    def _record_buckets(self, layer: str, table: str, key: str, count: int, schema: StructType) -> None:
-        spec = {"key": key, "buckets": count, "schema": schema.json()}
-        frame = self.spark.createDataFrame(
-            [(table, key, count, spec["schema"])], "table string, key string, buckets int, schema string"
-        )
-        frame.coalesce(1).write.mode("overwrite").json(self._spec_path(layer, table))
-        self._specs[(layer, table)] = spec
-
-    def register(self, layer: str, table: str, schema: StructType | None = None) -> str:
-        """Point the catalog entry at this store's files (re-created each
-        time, so a restarted session or another store never leaves a stale
-        entry).  Only external entries are replaced.  Bucketed tables are
-        declared with their recorded schema (or ``schema`` for a table not
-        written yet) and bucket spec."""
-        ns = self.ensure_namespace(layer)
-        name = self.qualified(layer, table)
-        if self.spark.catalog.tableExists(f"{ns}.{table}"):
-            kind = self.spark.catalog.getTable(f"{ns}.{table}").tableType
-            if kind == "VIEW":
-                self.spark.sql(f"DROP VIEW {name}")
-            elif kind == "EXTERNAL":
-                self.spark.sql(f"DROP TABLE {name}")
-            else:
-                raise RuntimeError(f"{ns}.{table} is a {kind} table not owned by this store")
-        path = self.path(layer, table)
-        key = self.bucket_key(layer, table)
-        if key is None:
-            self.spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
+    def _declare(self, name: str, location: str, key: str | None, buckets: int | None, schema: StructType) -> None:
+        if key is None or not buckets:
+            self.spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{location}'")
         else:
-            if schema is None:
-                schema = StructType.fromJson(json.loads(self._spec(layer, table)["schema"]))
             self.spark.sql(
-                f"CREATE TABLE {name} ({_ddl(schema)}) USING parquet "
-                f"CLUSTERED BY (`{key}`) INTO {self.buckets(layer, table)} BUCKETS LOCATION '{path}'"
+                f"CREATE TABLE {name} ({_ddl(schema)}) USING parquet CLUSTERED BY (`{key}`) INTO {buckets} BUCKETS LOCATION '{location}'"
             )
-        return name
+
+    def _drop_entry(self, layer: str, table: str) -> None:
+        """Drop a catalog entry (never files) that this store may replace."""
+        ns, name = self.namespace(layer), self.qualified(layer, table)
+        if self.spark.catalog.tableExists(f"{ns}.{table}"):
+            kind = self.spark.catalog.getTable(f"{ns}.{table}").tableType
+            if kind not in ("VIEW", "EXTERNAL"):
+                raise RuntimeError(f"{ns}.{table} is a {kind} table not owned by this store")
+            self.spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {name}")
+
+    def _registered_location(self, layer: str, table: str) -> str | None:
+        ns = self.namespace(layer)
+        if not self.spark.catalog.tableExists(f"{ns}.{table}") or self.spark.catalog.getTable(f"{ns}.{table}").tableType != "EXTERNAL":
+            return None
+        state = self.spark._jsparkSession.sessionState()
+        return state.catalog().getTableMetadata(state.sqlParser().parseTableIdentifier(self.qualified(layer, table))).location().toString()
+
+    def register(self, layer: str, table: str) -> str:
+        """Point the catalog entry at the table's latest version.  An entry
+        that does so already stays as it is, so reads don't disturb others."""
+        self.ensure_namespace(layer)
+        latest = self.version(layer, table) or {"location": self.path(layer, table), "buckets": None, "schema": None}
+        known, wanted = self._registered_location(layer, table), self._path(latest["location"])
+        if known is None or self._path(known).toUri().getPath() != wanted.toUri().getPath():
+            self._drop_entry(layer, table)
+            schema = StructType.fromJson(json.loads(latest["schema"])) if latest["schema"] else None
+            self._declare(self.qualified(layer, table), latest["location"], self.bucket_key(layer, table), latest["buckets"], schema)
+        return self.qualified(layer, table)
 
     def read(self, layer: str, table: str) -> DataFrame:
         """The stored table; raises if it does not exist."""
@@ -181,49 +191,59 @@ class Store:
         return self.read(layer, table) if self.exists(layer, table) else None
 
     # -- writes -----------------------------------------------------------
+    def _write_version(self, layer: str, table: str, df: DataFrame, buckets: int | None = None) -> None:
+        key, location = self.bucket_key(layer, table), f"{self.path(layer, table)}/{uuid.uuid4().hex}"
+        if key is None:
+            df.write.parquet(location)
+        else:
+            buckets = buckets or self.buckets(layer, table)
+            self.ensure_namespace(layer)
+            draft = f"{table}__{uuid.uuid4().hex}"
+            self._declare(self.qualified(layer, draft), location, key, buckets, df.schema)
+            try:
+                df.repartition(buckets, key).write.insertInto(self.qualified(layer, draft))
+            finally:
+                self._drop_entry(layer, draft)
+        self._publish(layer, table, location, buckets, df.schema)
+
     def overwrite(self, layer: str, table: str, df: DataFrame) -> DataFrame:
-        """Replace the table's rows and schema with ``df``.  The new files are
-        complete before they take the table's place, so a failed write leaves
-        the old rows; those move to ``_replaced`` in the store."""
-        name = f"{self.namespace(layer)}/{table}-{uuid.uuid4().hex}"
-        written, replaced = f"{self.root}/_written/{name}", f"{self.root}/_replaced/{name}"
-        df.write.parquet(written)
-        hadoop = self.spark._jvm.org.apache.hadoop.fs
-        written, replaced, place = (hadoop.Path(p) for p in (written, replaced, self.path(layer, table)))
-        files = place.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf())
-        for source, target in ((place, replaced), (written, place)):
-            if files.exists(source):
-                files.mkdirs(target.getParent())
-                if not files.rename(source, target):
-                    raise OSError(f"cannot move {source} to {target}")
-        self.spark.catalog.refreshByPath(self.path(layer, table))
+        """Replace the table's rows and schema with ``df``, which may read the
+        table itself.  Until all files are complete, and if the write fails,
+        readers find the old rows."""
+        self._write_version(layer, table, df)
         return self.spark.table(self.register(layer, table))
 
     def append(self, layer: str, table: str, df: DataFrame) -> DataFrame:
         """Append ``df``'s rows; creates the table when absent.  Rows of a
         bucketed table are hash-partitioned by its key first, so each task
         writes one bucket file."""
-        key = self.bucket_key(layer, table)
-        if key is None:
-            df.write.mode("append").parquet(self.path(layer, table))
-            return self.spark.table(self.register(layer, table))
-        existing = self.exists(layer, table)
-        count = self.buckets(layer, table)
-        if not existing:
-            self._record_buckets(layer, table, key, count, df.schema)
-        name = self.register(layer, table, None if existing else df.schema)
-        columns = self.spark.table(name).columns
-        df.select(*columns).repartition(count, key).write.insertInto(name)
+        latest = self.version(layer, table)
+        if latest is None:
+            self._write_version(layer, table, df)
+        elif not latest["buckets"]:
+            df.write.mode("append").parquet(latest["location"])
+            self.spark.catalog.refreshTable(self.register(layer, table))
+        else:
+            name = self.register(layer, table)
+            df.select(*self.spark.table(name).columns).repartition(latest["buckets"], self.bucket_key(layer, table)).write.insertInto(name)
+        return self.spark.table(self.register(layer, table))
+
+    def resize(self, layer: str, table: str, file_bytes: int = 128 << 20) -> DataFrame:
+        """Rewrite a table that many small loads have written into files of
+        about ``file_bytes``.  Rows stay as they are; a bucketed table gets as
+        many buckets as files, and later loads keep to them."""
+        stored = self.read(layer, table)
+        size = self._files().getContentSummary(self._path(self.version(layer, table)["location"])).getLength()
+        count = max(1, -(-size // file_bytes))
+        if self.bucket_key(layer, table) is None:
+            stored = stored.repartition(count)
+        self._write_version(layer, table, stored, count)
         return self.spark.table(self.register(layer, table))
 
     def define_view(self, layer: str, name: str, sql: str) -> DataFrame:
         """Create or replace a persistent view in the layer's namespace."""
         ns = self.ensure_namespace(layer)
-        if self.spark.catalog.tableExists(f"{ns}.{name}"):
-            kind = self.spark.catalog.getTable(f"{ns}.{name}").tableType
-            if kind == "EXTERNAL":
-                self.spark.sql(f"DROP TABLE {self.qualified(layer, name)}")
-            elif kind != "VIEW":
-                raise RuntimeError(f"{ns}.{name} is a {kind} table not owned by this store")
+        if self.spark.catalog.tableExists(f"{ns}.{name}") and self.spark.catalog.getTable(f"{ns}.{name}").tableType != "VIEW":
+            self._drop_entry(layer, name)
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(layer, name)} AS {sql}")
         return self.spark.table(self.qualified(layer, name))

@@ -15,8 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesforge.operators import (
+    analyses,
     approximate,
     cleaning,
+    curation,
     forecast,
     marts,
     profiling,
@@ -25,8 +27,9 @@ from salesforge.operators import (
     workbooks,
 )
 from salesforge.operators.staging import STAGING_MODELS, clustered
-from salesforge.plans import backfill, layers, loading, refresh
+from salesforge.plans import backfill, layers, loading, refresh, workbook_load
 from salesforge.schemas import STAR_SCHEMA
+from salesforge.session import written_once
 from salesforge.sources.sheets import read_sheet
 from salesforge.sources.store import Store
 from salesforge.sources.workbooks import scan_workbooks
@@ -374,6 +377,79 @@ def workbook_transactions(spark: SparkSession, source_dir: str, run_ts: datetime
     return workbooks.workbook_transactions(workbook_files(spark, source_dir), run_ts or now_utc())
 
 
+def workbook_star_schema(spark: SparkSession, source_dir: str, run_ts: datetime | None = None) -> DataFrame:
+    """Load all six sheets of every workbook into a new store; returns each
+    stored record's table, file, row and key."""
+    return workbook_load.record_sources(workbook_load.load_workbooks(Store.scratch(spark), workbook_files(spark, source_dir), run_ts))
+
+
+def workbook_refresh(spark: SparkSession, source_dir: str, run_ts: datetime | None = None) -> DataFrame:
+    """The full run from workbooks to the report of the 41 checks, in a new
+    store.  Raises ``DataQualityError`` with that report if any check fails."""
+    return workbook_load.refresh_from_workbooks(Store.scratch(spark), workbook_files(spark, source_dir), run_ts)
+
+
+# -- stored tables -----------------------------------------------------------------
+def _replayed_store(spark: SparkSession, source_dir: str, run_ts: datetime) -> Store:
+    """A new store whose sales were loaded export day by export day."""
+    store = Store.scratch(spark)
+    backfill.replay_daily_batches(store, clean_sheet(spark, source_dir, "fct_transactions", run_ts))
+    return store
+
+
+def resize_stored_transactions(spark: SparkSession, source_dir: str, run_ts: datetime | None = None) -> DataFrame:
+    """Rewrite the sales that many daily loads have stored into files that suit
+    their size; returns the stored table."""
+    return _replayed_store(spark, source_dir, run_ts or now_utc()).resize(loading.RAW, "fct_transactions")
+
+
+def build_one_model(
+    spark: SparkSession, source_dir: str, model: str = "sales_performance", run_ts: datetime | None = None
+) -> DataFrame:
+    """Rebuild one model from stored raw tables, after loading them."""
+    ts = run_ts or now_utc()
+    store = _replayed_store(spark, source_dir, ts)
+    _load_raw(spark, source_dir, [t for t in TABLE_SPECS if t != "fct_transactions"], ts, store)
+    return layers.build_model(store, model, ts)
+
+
+# -- analyses ----------------------------------------------------------------------
+def _typed_sales(spark: SparkSession, source_dir: str, run_ts: datetime | None = None) -> DataFrame:
+    """The typed fact with its export times."""
+    return STAGING_MODELS["stg_transactions"][1](clean_sheet(spark, source_dir, "fct_transactions", run_ts or now_utc()), True)
+
+
+def revenue_restatement(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each sale month's kept revenue as known at the end of each export month."""
+    return analyses.revenue_restatement(_typed_sales(spark, source_dir))
+
+
+def quiet_distributors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distributors' buying rhythm, and who has stopped buying."""
+    s = _staged_frames(spark, source_dir, ["stg_transactions", "stg_distributors"])
+    return analyses.quiet_distributors(s["stg_transactions"], s["stg_distributors"])
+
+
+def price_volume_mix(spark: SparkSession, source_dir: str, year: int = 2024) -> DataFrame:
+    """Each category's change in kept revenue by cause."""
+    s = _staged_frames(spark, source_dir, ["stg_transactions", "stg_products"])
+    return analyses.price_volume_mix(s["stg_transactions"], s["stg_products"], year)
+
+
+def curated_transactions(spark: SparkSession, source_dir: str, run_ts: datetime | None = None) -> DataFrame:
+    """Write marts.curated_transactions, the sales that pass every row-level
+    check, and marts.quarantined_transactions, the others with their reasons.
+    Returns the outcome for each transaction."""
+    ts = run_ts or now_utc()
+    s = _staged_frames(spark, source_dir, ["stg_products", "stg_salespersons"], ts)
+    checked = curation.checked_transactions(_typed_sales(spark, source_dir, ts), s["stg_products"], s["stg_salespersons"])
+    checked, store = written_once(checked, "checked-transactions"), Store.scratch(spark)
+    passed = F.size("failed_checks") == 0
+    store.overwrite("marts", "curated_transactions", checked.where(passed).drop("extracted_at", "product_repaired", "failed_checks"))
+    store.overwrite("marts", "quarantined_transactions", checked.where(~passed))
+    return checked.select("transaction_id", "extracted_at", "product_id", "product_repaired", "revenue_ngn", "is_returned", "failed_checks")
+
+
 # -- backfills -------------------------------------------------------------------
 def incremental_batches_replay(spark: SparkSession, source_dir: str, run_ts: datetime | None = None) -> DataFrame:
     """Replay the export as daily insert-only batches into a new store."""

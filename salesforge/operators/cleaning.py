@@ -88,17 +88,17 @@ def clean_transaction_columns(df: DataFrame, run_ts: datetime | None = None) ->
     )
 
 
-def clean_products(raw: DataFrame, run_ts: datetime | None = None) -> DataFrame:
+def clean_products(raw: DataFrame, run_ts: datetime | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
     """Clean the products sheet: parse the active flag, stamp the load time."""
-    df = conform(raw, "dim_products")
+    df = conform(raw, "dim_products", keep)
     return df.withColumns(
         {"is_active": parse_flag(F.col("is_active")), "loaded_at": run_timestamp(run_ts)}
     )
 
 
-def clean_distributors(raw: DataFrame, run_ts: datetime | None = None) -> DataFrame:
+def clean_distributors(raw: DataFrame, run_ts: datetime | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
     """Clean the distributors sheet: strip the region, parse onboarding date and flag."""
-    df = conform(raw, "dim_distributors")
+    df = conform(raw, "dim_distributors", keep)
     return df.withColumns(
         {
             "region": strip_unicode(F.col("region")),
@@ -109,9 +109,9 @@ def clean_distributors(raw: DataFrame, run_ts: datetime | None = None) -> DataFr
     )
 
 
-def clean_salespersons(raw: DataFrame, run_ts: datetime | None = None) -> DataFrame:
+def clean_salespersons(raw: DataFrame, run_ts: datetime | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
     """Clean the salespersons sheet: strip the region, parse the hire date."""
-    df = conform(raw, "dim_salespersons")
+    df = conform(raw, "dim_salespersons", keep)
     return df.withColumns(
         {
             "region": strip_unicode(F.col("region")),
@@ -121,11 +121,11 @@ def clean_salespersons(raw: DataFrame, run_ts: datetime | None = None) -> DataFr
     )
 
 
-def clean_monthly_targets(raw: DataFrame, run_ts: datetime | None = None) -> DataFrame:
+def clean_monthly_targets(raw: DataFrame, run_ts: datetime | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
     """Clean the monthly targets: achievement is the actual as a percentage
     of a positive target, in doubles rounded to cents (ties to even); the
     region is left as exported."""
-    df = conform(raw, "fct_monthly_targets")
+    df = conform(raw, "fct_monthly_targets", keep)
     target = F.col("target_revenue_ngn")
     achievement = F.when(target > 0, r2(F.col("actual_revenue_ngn") / target * F.lit(100.0)))
     return df.withColumns(
@@ -133,9 +133,9 @@ def clean_monthly_targets(raw: DataFrame, run_ts: datetime | None = None) -> Dat
     )
 
 
-def clean_date_table(raw: DataFrame, run_ts: datetime | None = None) -> DataFrame:
+def clean_date_table(raw: DataFrame, run_ts: datetime | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
     """Clean the calendar: date to DATE, 0/1 flags to booleans."""
-    df = conform(raw, "dim_date")
+    df = conform(raw, "dim_date", keep)
     return df.withColumns(
         {
             "date": F.to_date("date"),

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesforge.operators.cleaning import ACCEPTED_STATUSES
@@ -188,6 +188,25 @@ def enforce(report: DataFrame) -> DataFrame:
     return report
 
 
+def row_checks(known_product: Column, known_rep: Column, repeated: Column | None = None) -> Column:
+    """The checks that a typed transaction row breaks, as an array of (check,
+    column_name).  The caller says whether its product and salesperson are
+    known, and whether its id is ``repeated``."""
+
+    def broken(cond: Column, check: str, column: str) -> Column:
+        return F.when(cond, F.struct(F.lit(check).alias("check"), F.lit(column).alias("column_name")))
+
+    status = F.col("transaction_status")
+    checks = F.array(
+        *[broken(F.col(c).isNull(), "not_null", c) for c in NOT_NULL["stg_transactions"]],
+        broken(F.lit(False) if repeated is None else repeated, "unique", "transaction_id"),
+        broken(F.col("product_id").isNotNull() & ~known_product, "relationships", "product_id"),
+        broken(F.col("salesperson_id").isNotNull() & ~known_rep, "relationships", "salesperson_id"),
+        broken(status.isNotNull() & ~status.isin(*ACCEPTED_STATUSES), "accepted_values", "transaction_status"),
+    )
+    return F.filter(checks, lambda c: c.isNotNull())
+
+
 def violations_detail(
     transactions: DataFrame, products: DataFrame, salespersons: DataFrame
 ) -> DataFrame:
@@ -209,21 +228,7 @@ def violations_detail(
         .join(known_reps, F.col("salesperson_id") == F.col("_sid"), "left")
     )
 
-    def broken(cond, check: str, column: str):
-        return F.when(cond, F.struct(F.lit(check).alias("check"), F.lit(column).alias("column_name")))
-
-    status = F.col("transaction_status")
-    checks = F.array(
-        broken(F.col("transaction_id").isNull(), "not_null", "transaction_id"),
-        broken(F.col("product_id").isNull(), "not_null", "product_id"),
-        broken(F.col("salesperson_id").isNull(), "not_null", "salesperson_id"),
-        broken(F.col("revenue_ngn").isNull(), "not_null", "revenue_ngn"),
-        broken(F.col("_dup").isNotNull(), "unique", "transaction_id"),
-        broken(F.col("product_id").isNotNull() & F.col("_known_product").isNull(), "relationships", "product_id"),
-        broken(F.col("salesperson_id").isNotNull() & F.col("_known_rep").isNull(), "relationships", "salesperson_id"),
-        broken(status.isNotNull() & ~status.isin(*ACCEPTED_STATUSES), "accepted_values", "transaction_status"),
-    )
-    hits = F.filter(checks, lambda c: c.isNotNull())
+    hits = row_checks(F.col("_known_product").isNotNull(), F.col("_known_rep").isNotNull(), F.col("_dup").isNotNull())
     return flagged.select("transaction_id", "extracted_at", F.explode(hits).alias("b")).select(
         "transaction_id", "extracted_at", "b.check", "b.column_name"
     )

@@ -10,15 +10,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesforge.functions.text import normalise_header_col
-from salesforge.operators.cleaning import clean_transaction_columns
-from salesforge.schemas import EXPECTED_SHEETS, RAW_SCHEMAS
+from salesforge.operators.cleaning import CLEANERS, clean_transaction_columns
+from salesforge.schemas import EXPECTED_SHEETS, RAW_SCHEMAS, SHEET_TABLES
 from salesforge.sources.workbooks import list_sheets, scan_workbooks
 
 log = logging.getLogger(__name__)
 
-# Export columns a Transactions sheet must carry (everything but extracted_at).
-TRANSACTION_COLUMNS = tuple(f for f in RAW_SCHEMAS["fct_transactions"].fields if f.name != "extracted_at")
-
 
 def missing_sheets(files: DataFrame, expected: tuple[str, ...] = EXPECTED_SHEETS) -> DataFrame:
     """(path, sheet) for every expected sheet name (exact) that no sheet
@@ -77,26 +74,25 @@ def header_map(scan: DataFrame) -> DataFrame:
     return named.withColumn("collision", F.count(F.lit(1)).over(same) > 1)
 
 
-def workbook_transactions(files: DataFrame, run_ts: datetime | None = None, scan: DataFrame | None = None) -> DataFrame:
-    """The Transactions sheets of all workbooks as one cleaned table: path,
-    row_no and the cleaned transaction columns (no extracted_at).  Headers
-    are matched by normalised name in any order; a file lacking a required
-    column, or its whole header row, fails the job, naming the file."""
-    rows = (scan if scan is not None else scan_workbooks(files)).where(
-        (F.col("sheet") == "Transactions") & (F.col("sheet_index") >= 2)
-    )
+def sheet_records(scan: DataFrame, sheet: str) -> DataFrame:
+    """The records of one kind of sheet in all decoded workbooks: ``_path``,
+    ``_row_no`` and the sheet's declared columns (no extracted_at), typed.
+    Headers are matched by normalised name in any order; a file lacking a
+    column, or its whole header row, fails the job, naming file and sheet."""
+    fields = [f for f in RAW_SCHEMAS[SHEET_TABLES[sheet]].fields if f.name != "extracted_at"]
+    rows = scan.where((F.col("sheet") == sheet) & (F.col("sheet_index") >= 2))
     # The header row travels to every record of its sheet through a window
     # over the decoded rows, so each file is decoded once (a self-join would
     # decode it for each side).  A sheet's rows all come from one file.
-    sheet = Window.partitionBy("path", "sheet_index")
-    header = F.first(F.when(F.col("row_no") == 1, F.col("cells")), ignorenulls=True).over(sheet)
+    own = Window.partitionBy("path", "sheet_index")
+    header = F.first(F.when(F.col("row_no") == 1, F.col("cells")), ignorenulls=True).over(own)
     headers = F.transform("_header", lambda h: normalise_header_col(h))
-    wanted = F.array(*[F.lit(f.name) for f in TRANSACTION_COLUMNS])
+    wanted = F.array(*[F.lit(f.name) for f in fields])
     lacking = F.array_except(wanted, F.coalesce(F.col("_headers"), F.array().cast("array<string>")))
     # The header is checked on every row, the header row included, by a filter:
     # it holds for sheets without records and for columns nobody selects.
     failure = F.raise_error(
-        F.concat(F.lit("workbook "), F.col("path"), F.lit(" lacks column "), F.array_join(lacking, ", "), F.lit(" in sheet Transactions"))
+        F.concat(F.lit("workbook "), F.col("path"), F.lit(" lacks column "), F.array_join(lacking, ", "), F.lit(f" in sheet {sheet}"))
     )
     records = (
         rows.withColumn("_header", header)
@@ -104,29 +100,34 @@ def workbook_transactions(files: DataFrame, run_ts: datetime | None = None, scan
         .where(F.when(F.size(lacking) > 0, failure.cast("boolean")).otherwise(F.col("row_no") > 1))
     )
 
-    def cell(name: str):
-        pos = F.array_position(F.col("_headers"), F.lit(name))
-        return F.try_element_at(F.col("cells"), pos.cast("int"))
-
     def typed(field) -> F.Column:
-        text = cell(field.name)
+        text = F.try_element_at(F.col("cells"), F.array_position(F.col("_headers"), F.lit(field.name)).cast("int"))
         kind = field.dataType.simpleString()
-        if kind == "bigint":
-            return text.cast("double").cast("bigint")
+        if kind == "bigint":  # yes/no cells are decoded as true and false
+            return F.when(text == "true", 1).when(text == "false", 0).otherwise(text.cast("double")).cast("bigint")
         if kind == "double":
             return text.cast("double")
         if kind == "timestamp_ntz":
             return F.to_date(text).cast("timestamp_ntz")
         return text
 
-    raw = records.select(
-        F.col("path").alias("_path"),
-        F.col("row_no").alias("_row_no"),
-        *[typed(f).alias(f.name) for f in TRANSACTION_COLUMNS],
-    )
-    clean = clean_transaction_columns(raw, run_ts)
-    return clean.select(
-        F.col("_path").alias("path"),
-        F.col("_row_no").cast("int").alias("row_no"),
-        *[c for c in clean.columns if not c.startswith("_")],
+    return records.select(
+        F.col("path").alias("_path"), F.col("row_no").cast("int").alias("_row_no"), *[typed(f).alias(f.name) for f in fields]
     )
+
+
+def clean_records(scan: DataFrame, sheet: str, run_ts: datetime | None = None) -> DataFrame:
+    """The records of one kind of sheet, cleaned like the exported table:
+    path, row_no and the table's cleaned columns."""
+    raw, table = sheet_records(scan, sheet), SHEET_TABLES[sheet]
+    if table == "fct_transactions":
+        clean = clean_transaction_columns(raw, run_ts)
+    else:
+        clean = CLEANERS[table](raw, run_ts, keep=("_path", "_row_no"))
+    return clean.select(F.col("_path").alias("path"), F.col("_row_no").alias("row_no"), *[c for c in clean.columns if not c.startswith("_")])
+
+
+def workbook_transactions(files: DataFrame, run_ts: datetime | None = None, scan: DataFrame | None = None) -> DataFrame:
+    """The Transactions sheets of all workbooks as one cleaned table: path,
+    row_no and the cleaned transaction columns (no extracted_at)."""
+    return clean_records(scan if scan is not None else scan_workbooks(files), "Transactions", run_ts)

@@ -29,10 +29,11 @@ from salesforge.sources.store import Store
 log = logging.getLogger(__name__)
 
 
-def earliest_batch_rows(rows: DataFrame, key: str, order: list[str]) -> DataFrame:
+def earliest_batch_rows(rows: DataFrame, key: str, order: list[str], latest: bool = False) -> DataFrame:
     """Rows whose batch (the ``order`` columns) is the earliest batch holding
-    their key; NULL keys form one group.  Every row of that batch stays."""
-    first = rows.groupBy(key).agg(F.min(F.struct(*order)).alias("_first"))
+    their key, or the ``latest``; NULL keys form one group.  Every row of that
+    batch stays."""
+    first = rows.groupBy(key).agg((F.max if latest else F.min)(F.struct(*order)).alias("_first"))
     first = first.select(F.col(key).alias("_k"), *[F.col(f"_first.{c}").alias(f"_first_{c}") for c in order])
     cond = rows[key].eqNullSafe(first["_k"])
     for c in order:

@@ -18,32 +18,64 @@ from salesforge.operators.staging import STAGING_MODELS, clustered
 from salesforge.plans.loading import RAW, collect_summary
 from salesforge.sources.store import Store
 
-MART_MODELS = ("sales_performance", "distributor_summary", "product_summary")
-
-
-def build_staging(store: Store) -> dict[str, DataFrame]:
-    """Write the six staging tables from the raw layer."""
+_SALES_INPUTS = ("stg_transactions", "stg_distributors", "stg_products")
+
+# Each mart: the staging models that it is built from, and how.
+MARTS = {
+    "sales_performance": (
+        ("stg_monthly_targets", "stg_salespersons", "stg_transactions"),
+        lambda run_ts, targets, reps, sales: marts.sales_performance(targets, reps, sales),
+    ),
+    "distributor_summary": (_SALES_INPUTS, lambda run_ts, *staging: marts.distributor_summary(*staging, run_ts)),
+    "product_summary": (_SALES_INPUTS, lambda run_ts, *staging: marts.product_summary(*staging)),
+}
+MART_MODELS = tuple(MARTS)
+
+
+def build_staging(store: Store, names: tuple[str, ...] = tuple(STAGING_MODELS)) -> dict[str, DataFrame]:
+    """Write the named staging tables (default: all six) from the raw layer."""
     store.ensure_namespace("staging")
     built = {}
-    for name, (raw_table, model) in STAGING_MODELS.items():
+    for name in names:
+        raw_table, model = STAGING_MODELS[name]
         built[name] = store.overwrite("staging", name, clustered(name, model(store.read(RAW, raw_table))))
     return built
 
 
-def build_marts(store: Store, staging: dict[str, DataFrame], run_ts: datetime | None = None) -> dict[str, DataFrame]:
-    """Write the three mart tables from the stored staging tables."""
+def build_marts(
+    store: Store, staging: dict[str, DataFrame], run_ts: datetime | None = None, names: tuple[str, ...] = MART_MODELS
+) -> dict[str, DataFrame]:
+    """Write the named mart tables (default: all three) from the stored staging tables."""
     store.ensure_namespace("marts")
-    x = staging["stg_transactions"]
-    d = staging["stg_distributors"]
-    p = staging["stg_products"]
-    frames = {
-        "sales_performance": marts.sales_performance(
-            staging["stg_monthly_targets"], staging["stg_salespersons"], x
-        ),
-        "distributor_summary": marts.distributor_summary(x, d, p, run_ts),
-        "product_summary": marts.product_summary(x, d, p),
-    }
-    return {name: store.overwrite("marts", name, df) for name, df in frames.items()}
+    built = {}
+    for name in names:
+        inputs, model = MARTS[name]
+        built[name] = store.overwrite("marts", name, model(run_ts, *[staging[i] for i in inputs]))
+    return built
+
+
+def build_model(store: Store, name: str, run_ts: datetime | None = None) -> DataFrame:
+    """Rebuild one model and the staging models that it is built from, out of
+    the stored raw tables.  Everything else keeps its files.  An unknown name
+    or an absent raw table raises ``LookupError``, naming it, before anything
+    is written."""
+    if name in STAGING_MODELS:
+        inputs = (name,)
+    elif name in MARTS:
+        inputs = MARTS[name][0]
+    elif name in reports.GOLD_REPORTS:
+        inputs = tuple(dict.fromkeys(reports.RELATION_TABLES[r] for r in reports.GOLD_REPORTS[name].relations))
+    else:
+        raise LookupError(f"there is no model {name!r}; known are {', '.join([*STAGING_MODELS, *MARTS, *reports.GOLD_REPORTS])}")
+    for raw_table in (STAGING_MODELS[i][0] for i in inputs):
+        if not store.exists(RAW, raw_table):
+            raise LookupError(f"model {name} needs the table {store.namespace(RAW)}.{raw_table}, which does not exist")
+    staging = build_staging(store, inputs)
+    if name in staging:
+        return staging[name]
+    if name in MARTS:
+        return build_marts(store, staging, run_ts, (name,))[name]
+    return define_gold(store, {name: reports.GOLD_REPORTS[name]})[name]
 
 
 def define_gold(store: Store, gold: dict[str, reports.Report] | None = None) -> dict[str, DataFrame]:

@@ -76,15 +76,16 @@ RAW_SCHEMAS: dict[str, StructType] = {
     ),
 }
 
-# The six sheets every workbook should carry after its cover sheet.
-EXPECTED_SHEETS: tuple[str, ...] = (
-    "Transactions",
-    "Products",
-    "Distributors",
-    "Salespersons",
-    "Monthly_Targets",
-    "Date_Table",
-)
+# The six sheets every workbook should carry after its cover sheet, and their tables.
+SHEET_TABLES: dict[str, str] = {
+    "Transactions": "fct_transactions",
+    "Products": "dim_products",
+    "Distributors": "dim_distributors",
+    "Salespersons": "dim_salespersons",
+    "Monthly_Targets": "fct_monthly_targets",
+    "Date_Table": "dim_date",
+}
+EXPECTED_SHEETS: tuple[str, ...] = tuple(SHEET_TABLES)
 
 
 @dataclass(frozen=True)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job assumes: UTC calendar arithmetic, ANSI errors on bad
 # casts and overflow, and adaptive execution so joins pick broadcast or
@@ -44,3 +44,14 @@ def shared_dir(spark: SparkSession) -> str:
 def unique_dir(spark: SparkSession, prefix: str) -> str:
     """A new, unused folder name under the shared folder."""
     return f"{shared_dir(spark)}/{prefix}-{uuid.uuid4().hex}"
+
+
+def written_once(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to the shared folder and read back, for results that
+    several tables are made from.  Spark deletes the copy when the session's
+    JVM ends."""
+    spark, folder = df.sparkSession, unique_dir(df.sparkSession, name)
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).deleteOnExit(path)
+    df.write.parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)

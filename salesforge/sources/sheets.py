@@ -25,16 +25,16 @@ def normalise_headers(df: DataFrame) -> DataFrame:
     return df.toDF(*names)
 
 
-def conform(df: DataFrame, table: str) -> DataFrame:
+def conform(df: DataFrame, table: str, keep: tuple[str, ...] = ()) -> DataFrame:
     """Normalise the headers of a raw sheet and select its declared columns,
-    in declared order and types.  Extra columns are dropped; a missing one
-    raises :class:`MissingColumnError` naming it."""
+    in declared order and types.  Extra columns are dropped, but for those in
+    ``keep``; a missing one raises :class:`MissingColumnError` naming it."""
     schema = RAW_SCHEMAS[table]
     df = normalise_headers(df)
     missing = [f.name for f in schema.fields if f.name not in df.columns]
     if missing:
         raise MissingColumnError(f"sheet {table} lacks column(s): {', '.join(missing)}")
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields], *keep)
 
 
 def read_sheet(spark: SparkSession, source_dir: str, table: str) -> DataFrame:

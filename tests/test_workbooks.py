@@ -158,3 +158,12 @@ def test_backfill_keeps_ids_of_the_oldest_file_and_resumes(spark):
          ("a-new.xlsx", "C"), ("a-new.xlsx", "C"), ("m-same-time.xlsx", "D")],
         key=str,
     )
+
+
+def test_headers_that_normalise_alike_collide(spark):
+    names = ["Unit Price", " unit_price ", "Région!", None, "Notes"]  # made-up headers
+    scan = spark.createDataFrame([("a", "S", 2, 1, names), ("b", "S", 2, 1, ["Unit Price"])], "path string, sheet string, sheet_index int, row_no int, cells array<string>")
+    found = {(r.path, r.column_no): (r.normalised, r.collision) for r in wb.header_map(scan).collect()}
+    assert found == {
+        ("a", 1): ("unit_price", True), ("a", 2): ("unit_price", True), ("a", 3): ("rgion", False), ("a", 5): ("notes", False), ("b", 1): ("unit_price", False)
+    }

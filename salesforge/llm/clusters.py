@@ -73,7 +73,7 @@ def _hub_links(crowded: DataFrame, sets: DataFrame, alike) -> DataFrame:
 
     def compare(batches):
         for batch in batches:
-            for part in (batch.slice(i, 500) for i in range(0, batch.num_rows, 500)):
+            for part in (batch.slice(i, 100) for i in range(0, batch.num_rows, 100)):
                 found = [alike(*row) for row in zip(*(c.to_pylist() for c in part.columns[2:]))]
                 yield pa.RecordBatch.from_arrays(part.columns[:2], ["a", "b"]).filter(pa.array(found, pa.bool_()))
 

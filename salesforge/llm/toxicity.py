@@ -45,7 +45,7 @@ PHRASE = 4  # words in the longest phrase that is learnt
 LONGEST = 48  # bytes of a word that is compressed as a whole
 SEPARATORS = re.compile(r"[!-/:-@\[-`{-\xa9\xab-\xb4\xb6-\xb9\xbb-\xbf\u2000-\u200b\u200e-\u206f\u3000-\u3004\u3008-\u3020\uff01-\uff0f\uff1a-\uff20]+")
 UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\U00020000-\U0003ffff]")  # Thai to Chinese
-REMEMBERED = 500_000  # windows that a process remembers
+REMEMBERED = 250_000  # windows that a process remembers
 
 
 def words_of(text: str) -> list[bytes]:

@@ -1,7 +1,7 @@
 """Hashes of the words in many texts at once.
 
 Words are runs of bytes other than ASCII white space.  Texts are handled in
-blocks of a few megabytes as flat arrays, so no Python object is made per word.
+blocks of half a megabyte as flat arrays, so no Python object is made per word.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 19
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 _BYTES = np.random.default_rng(7).integers(1, 1 << 63, 256, "u8") | np.uint64(1)

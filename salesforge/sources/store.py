@@ -179,6 +179,8 @@ class Store:
             self._drop_entry(layer, table)
             schema = StructType.fromJson(json.loads(latest["schema"])) if latest["schema"] else None
             self._declare(self.qualified(layer, table), latest["location"], self.bucket_key(layer, table), latest["buckets"], schema)
+        else:  # another session, such as a stream's, may have added files
+            self.spark.catalog.refreshTable(self.qualified(layer, table))
         return self.qualified(layer, table)
 
     def read(self, layer: str, table: str) -> DataFrame:
@@ -194,6 +196,7 @@ class Store:
     def _write_version(self, layer: str, table: str, df: DataFrame, buckets: int | None = None) -> None:
         key, location = self.bucket_key(layer, table), f"{self.path(layer, table)}/{uuid.uuid4().hex}"
         if key is None:
+            buckets = None
             df.write.parquet(location)
         else:
             buckets = buckets or self.buckets(layer, table)
@@ -222,7 +225,6 @@ class Store:
             self._write_version(layer, table, df)
         elif not latest["buckets"]:
             df.write.mode("append").parquet(latest["location"])
-            self.spark.catalog.refreshTable(self.register(layer, table))
         else:
             name = self.register(layer, table)
             df.select(*self.spark.table(name).columns).repartition(latest["buckets"], self.bucket_key(layer, table)).write.insertInto(name)

@@ -38,6 +38,13 @@ def test_a_stopped_rewrite_leaves_the_old_table(spark, monkeypatch):
     assert Store(spark, store.root).read("marts", "made_up").count() == 5
 
 
+def test_a_resized_table_without_key_takes_more_rows(spark):
+    store = Store.scratch(spark)
+    store.append("marts", "made_up", spark.range(5))
+    store.resize("marts", "made_up")
+    assert store.append("marts", "made_up", spark.range(3)).count() == 8
+
+
 def test_old_versions_are_removed_but_for_the_last(spark):
     store = Store.scratch(spark)
     for n in range(5):

@@ -9,7 +9,7 @@ Jobs that publish tables write them to a store.  Without an explicit
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from salesforge.operators import (
     analyses,
     approximate,
+    baskets,
     cleaning,
     curation,
     forecast,
@@ -27,7 +28,7 @@ from salesforge.operators import (
     workbooks,
 )
 from salesforge.operators.staging import STAGING_MODELS, clustered
-from salesforge.plans import backfill, layers, loading, refresh, workbook_load
+from salesforge.plans import backfill, layers, loading, mart_updates, refresh, workbook_load
 from salesforge.schemas import STAR_SCHEMA
 from salesforge.session import written_once
 from salesforge.sources.sheets import read_sheet
@@ -403,6 +404,34 @@ def resize_stored_transactions(spark: SparkSession, source_dir: str, run_ts: dat
     return _replayed_store(spark, source_dir, run_ts or now_utc()).resize(loading.RAW, "fct_transactions")
 
 
+def withdraw_export(
+    spark: SparkSession,
+    source_dir: str,
+    first_day: date = date(2024, 3, 1),
+    last_day: date = date(2024, 3, 31),
+    run_ts: datetime | None = None,
+) -> DataFrame:
+    """Take the exports of some days out of the stored sales, as if they had
+    never been loaded; returns the stored table."""
+    ts = run_ts or now_utc()
+    clean = clean_sheet(spark, source_dir, "fct_transactions", ts)
+    return backfill.withdraw_days(_replayed_store(spark, source_dir, ts), clean, first_day, last_day)
+
+
+def refresh_marts_after_load(
+    spark: SparkSession, source_dir: str, since: date = date(2025, 1, 1), run_ts: datetime | None = None
+) -> DataFrame:
+    """Load the exports from ``since`` on into a store that has the earlier ones,
+    and add them to its distributor and product marts; returns what changed."""
+    ts, store = run_ts or now_utc(), Store.scratch(spark)
+    clean = clean_sheet(spark, source_dir, "fct_transactions", ts)
+    _load_raw(spark, source_dir, ["dim_products", "dim_distributors"], ts, store)
+    backfill.replay_daily_batches(store, clean.where(F.col("extracted_at") < backfill.midnight(since)))
+    mart_updates.update_summaries(store, ts)
+    backfill.replay_daily_batches(store, clean)
+    return mart_updates.update_summaries(store, ts)
+
+
 def build_one_model(
     spark: SparkSession, source_dir: str, model: str = "sales_performance", run_ts: datetime | None = None
 ) -> DataFrame:
@@ -436,6 +465,17 @@ def price_volume_mix(spark: SparkSession, source_dir: str, year: int = 2024) ->
     return analyses.price_volume_mix(s["stg_transactions"], s["stg_products"], year)
 
 
+def products_bought_together(spark: SparkSession, source_dir: str, min_baskets: int = 10) -> DataFrame:
+    """Product pairs that distributors often buy on the same day."""
+    return baskets.products_bought_together(staged_frame(spark, source_dir, "stg_transactions"), min_baskets)
+
+
+def assortment_gaps(spark: SparkSession, source_dir: str, k: int = 5) -> DataFrame:
+    """What each distributor's peers buy and it doesn't."""
+    s = _staged_frames(spark, source_dir, ["stg_transactions", "stg_distributors", "stg_products"])
+    return baskets.assortment_gaps(s["stg_transactions"], s["stg_distributors"], s["stg_products"], k)
+
+
 def curated_transactions(spark: SparkSession, source_dir: str, run_ts: datetime | None = None) -> DataFrame:
     """Write marts.curated_transactions, the sales that pass every row-level
     check, and marts.quarantined_transactions, the others with their reasons.

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from salesforge.functions.dates import month_start
 from salesforge.functions.numeric import round_ratio
 from salesforge.operators.cleaning import run_timestamp
-from salesforge.operators.ranking import skew_safe_lag
+from salesforge.operators.ranking import lag_by_position
+
 
 def _kept() -> Column:
     """Kept sale lines: not returned (Pending sales count)."""
@@ -50,15 +51,13 @@ def sales_performance(targets: DataFrame, salespersons: DataFrame, transactions:
     joined = targets.join(reps, "salesperson_id", "left").join(
         verified, ["salesperson_id", "month_start_date"], "left"
     )
-    # The previous target row of the salesperson; a salesperson (or the NULL
-    # id) holding a large share of the rows is split off the window.
-    joined = skew_safe_lag(
+    # The previous target row of the salesperson.
+    joined = lag_by_position(
         joined,
         ["salesperson_id"],
         [F.col("month_start_date").asc_nulls_first(), F.col("record_id").asc_nulls_first()],
         "actual_revenue_ngn",
         "_prev_actual",
-        key_source=targets.select("salesperson_id"),
     )
     actual = F.col("actual_revenue_ngn")
     return joined.select(
@@ -145,7 +144,15 @@ def distributor_summary(
         "region",
         "outlet_type",
     )
-    return grouped.select(
+    return _distributor_rows(grouped, run_ts).orderBy(
+        F.col("total_revenue_ngn").desc_nulls_last(),
+        F.col("distributor_id").asc_nulls_last(),
+        F.col("distributor_name").asc_nulls_last(),
+    )
+
+
+def _distributor_rows(totals: DataFrame, run_ts: datetime | None, extra: tuple[str, ...] = ()) -> DataFrame:
+    return totals.select(
         "distributor_id",
         "distributor_name",
         "region",
@@ -157,10 +164,7 @@ def distributor_summary(
         F.col("profit").cast("decimal(28,2)").alias("total_gross_profit_ngn"),
         F.col("units").cast("bigint").alias("total_units_sold"),
         run_timestamp(run_ts).alias("_modelled_at"),
-    ).orderBy(
-        F.col("total_revenue_ngn").desc_nulls_last(),
-        F.col("distributor_id").asc_nulls_last(),
-        F.col("distributor_name").asc_nulls_last(),
+        *extra,
     )
 
 
@@ -175,9 +179,13 @@ def product_summary(transactions: DataFrame, distributors: DataFrame, products:
     grouped = _sum_totals(
         per_product.join(attrs, "product_id", "left"), "product_id", "product_name", "category"
     )
+    return _product_rows(grouped)
+
+
+def _product_rows(totals: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     revenue = F.col("revenue").cast("decimal(28,2)")
     profit = F.col("profit").cast("decimal(28,2)")
-    return grouped.select(
+    return totals.select(
         "product_id",
         "product_name",
         "category",
@@ -190,4 +198,37 @@ def product_summary(transactions: DataFrame, distributors: DataFrame, products:
         )
         .cast("decimal(38,2)")
         .alias("gross_margin_pct"),
+        *extra,
+    )
+
+
+def add_sales(name: str, stored: DataFrame, new: DataFrame, run_ts: datetime | None = None) -> DataFrame:
+    """The mart ``name`` (distributor_summary or product_summary) after more
+    sales: ``stored`` is the mart so far and ``new`` the same mart over the new
+    sales alone.  Totals add up exactly, so the history isn't read again.
+
+    Three columns follow the mart's own: ``_touched``, whether a new sale
+    belongs to the row, and ``_lines_before`` and ``_revenue_before``, its
+    totals so far (NULL for a new row)."""
+    keys = ["distributor_id", "distributor_name", "region", "outlet_type"] if name == "distributor_summary" else ["product_id", "product_name", "category"]
+
+    def totals(mart: DataFrame, is_new: bool) -> DataFrame:
+        returned = F.col("returned_transactions") if "returned_transactions" in mart.columns else F.lit(0)
+        return mart.select(
+            *keys,
+            F.col("total_transactions").alias("lines"),
+            returned.cast("bigint").alias("returned"),
+            F.col("total_revenue_ngn").alias("revenue"),
+            F.col("total_gross_profit_ngn").alias("profit"),
+            F.col("total_units_sold").alias("units"),
+            F.lit(is_new).alias("is_new"),
+        )
+
+    summed = totals(stored, False).union(totals(new, True)).groupBy(*keys).agg(
+        *[F.sum(c).alias(c) for c in ("lines", "returned", "revenue", "profit", "units")],
+        F.bool_or("is_new").alias("_touched"),
+        F.max(F.when(~F.col("is_new"), F.col("lines"))).alias("_lines_before"),
+        F.max(F.when(~F.col("is_new"), F.col("revenue"))).alias("_revenue_before"),
     )
+    extra = ("_touched", "_lines_before", "_revenue_before")
+    return _distributor_rows(summed, run_ts, extra) if name == "distributor_summary" else _product_rows(summed, extra)

@@ -1,9 +1,9 @@
 """Declarative data-quality checks over the model layers.
 
 Each check returns the violations as a DataFrame; the report reduces the 41
-declared checks to one row each in a single Spark job per model (the
-not-null counts of a model share one aggregation).  Nothing is collected
-except the final 41-row report.
+declared checks to one row each and reads a model once for all of them, or
+twice where ids must be unique beside other checks by value.  Nothing is
+collected except the final 41-row report.
 """
 
 from __future__ import annotations
@@ -143,34 +143,51 @@ def unaccepted_values(models: dict[str, DataFrame]) -> DataFrame:
     return _union(parts)
 
 
+def _model_checks(models: dict[str, DataFrame], model: str) -> DataFrame:
+    """The declared checks of a model but for the unique ones of a model with
+    foreign keys or accepted values: (model, column_name, check, failures).
+
+    The model is read once.  Its rows are first counted by the checked values,
+    so parents are joined to one row for each combination of values."""
+    parents = [(c, models[pm], pc) for m, c, pm, pc in RELATIONSHIPS if m == model]
+    accepted = [(c, values) for m, c, values in ACCEPTED_VALUES if m == model]
+    unique = [] if parents or accepted else [c for m, c in UNIQUE if m == model]
+    by = [c for c, *_ in parents + accepted] + unique
+    empty = [c for c in NOT_NULL.get(model, ()) if c not in by]
+    counted = models[model].groupBy(*by).agg(
+        F.count(F.lit(1)).alias("_rows"), *[F.count_if(F.col(c).isNull()).alias(f"_null_{c}") for c in empty]
+    )
+    for c, parent, key in parents:
+        known = parent.select(F.col(key).alias(f"_key_{c}")).where(F.col(f"_key_{c}").isNotNull()).distinct()
+        counted = counted.join(known, F.col(c) == F.col(f"_key_{c}"), "left")
+
+    def rows(cond: Column) -> Column:
+        return F.sum(F.when(cond, F.col("_rows")))
+
+    failures = {("not_null", c): F.sum(f"_null_{c}") if c in empty else rows(F.col(c).isNull()) for c in NOT_NULL.get(model, ())}
+    failures |= {("unique", c): F.count_if(F.col(c).isNotNull() & (F.col("_rows") > 1)) for c in unique}
+    failures |= {("relationships", c): rows(F.col(c).isNotNull() & F.col(f"_key_{c}").isNull()) for c, *_ in parents}
+    failures |= {("accepted_values", c): F.count_distinct(F.when(~F.col(c).isin(*values), F.col(c))) for c, values in accepted}
+    found = F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.lit(check).alias("check"), F.coalesce(n, F.lit(0)).cast("bigint").alias("failures"))
+        for (check, c), n in failures.items()
+    ])
+    return counted.agg(found.alias("found")).select(F.lit(model).alias("model"), F.inline("found"))
+
+
 def quality_report(models: dict[str, DataFrame]) -> DataFrame:
     """All 41 declared checks: (model, column_name, check, failures, passed).
     For accepted values, failures is the number of distinct offending values."""
-    accepted = unaccepted_values(models).groupBy("model", "column_name").agg(
-        F.count(F.lit(1)).alias("failures")
-    )
-    declared = models["stg_transactions"].sparkSession.createDataFrame(
-        [(m, c) for m, c, _ in ACCEPTED_VALUES], "model string, column_name string"
-    )
-    accepted = declared.join(accepted, ["model", "column_name"], "left").select(
-        "model", "column_name", F.coalesce(F.col("failures"), F.lit(0)).alias("failures")
-    )
-    parts = [
-        not_null_failures(models).withColumn("check", F.lit("not_null")),
-        unique_failures(models).withColumn("check", F.lit("unique")),
-        relationship_failures(models)
-        .drop("parent_model", "parent_column")
-        .withColumn("check", F.lit("relationships")),
-        accepted.withColumn("check", F.lit("accepted_values")),
+    grouped = {m for m, *_ in RELATIONSHIPS + ACCEPTED_VALUES}
+    repeated = [
+        repeated_values(models[m], c).agg(F.count(F.lit(1)).alias("failures")).select(
+            F.lit(m).alias("model"), F.lit(c).alias("column_name"), F.lit("unique").alias("check"), "failures"
+        )
+        for m, c in UNIQUE
+        if m in grouped
     ]
-    report = _union([p.select("model", "column_name", "check", "failures") for p in parts])
-    return report.select(
-        "model",
-        "column_name",
-        "check",
-        F.col("failures").cast("bigint").alias("failures"),
-        (F.col("failures") == 0).alias("passed"),
-    )
+    report = _union([_model_checks(models, m) for m in NOT_NULL] + repeated)
+    return report.withColumn("passed", F.col("failures") == 0)
 
 
 def settle_report(report: DataFrame) -> DataFrame:

@@ -19,9 +19,10 @@ from salesforge.session import shared_dir
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the row position in its low 33 bits
 
 
-def global_row_number(df: DataFrame, order: list[Column], name: str = "row_number") -> DataFrame:
+def global_row_number(df: DataFrame, order: list[Column], name: str = "row_number", number_type: str = "int") -> DataFrame:
     """``df`` with a 1-based ``name`` column numbering rows in ``order``
-    (which must be a total order for the numbering to be deterministic)."""
+    (which must be a total order for the numbering to be deterministic).  Use
+    the ``number_type`` bigint where there may be over two billion rows."""
     context = df.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(f"{shared_dir(df.sparkSession)}/checkpoints")
@@ -40,7 +41,7 @@ def global_row_number(df: DataFrame, order: list[Column], name: str = "row_numbe
     )
     numbered = ordered.join(F.broadcast(offsets), part == F.col("_part"))
     return numbered.select(
-        (F.coalesce(F.col("_offset"), F.lit(0)) + position + F.lit(1)).cast("int").alias(name),
+        (F.coalesce(F.col("_offset"), F.lit(0)) + position + F.lit(1)).cast(number_type).alias(name),
         *[F.col(c) for c in df.columns],
     )
 
@@ -63,7 +64,7 @@ def lag_by_position(
     partition (NULL keys compare equal).  The join key is unique, so no
     group is gathered anywhere.  ``order`` must make the numbering total up
     to rows with equal values."""
-    numbered = global_row_number(df, [F.col(c).asc_nulls_first() for c in partition] + order, "_pos")
+    numbered = global_row_number(df, [F.col(c).asc_nulls_first() for c in partition] + order, "_pos", "bigint")
     before = numbered.select(
         (F.col("_pos") + F.lit(1)).alias("_next"),
         *[F.col(c).alias(f"_prev_{c}") for c in partition],
@@ -77,40 +78,3 @@ def lag_by_position(
         *[F.col(c) for c in df.columns],
         F.when(F.col("_next").isNotNull() & same, F.col("_prev_value")).alias(name),
     )
-
-
-def skew_safe_lag(
-    df: DataFrame,
-    partition: list[str],
-    order: list[Column],
-    value: str,
-    name: str,
-    hot_share: float = 0.05,
-    key_source: DataFrame | None = None,
-) -> DataFrame:
-    """``lag(value)`` per partition, splitting hot partitions off.
-
-    One aggregation finds the partition keys holding more than ``hot_share``
-    of the rows (at most ``1 / hot_share`` keys, so they are collected and
-    broadcast with a proven bound).  Rows of those keys get
-    :func:`lag_by_position`; every other row keeps an ordinary window lag,
-    whose partitions are then small.  ``key_source`` (default ``df``) is a
-    cheaper frame with the same key distribution to count keys on."""
-    counts = (key_source if key_source is not None else df).groupBy(*partition).agg(
-        F.count(F.lit(1)).alias("_rows")
-    )
-    total = counts.agg(F.sum("_rows")).first()[0] or 0
-    hot = counts.where(F.col("_rows") > F.lit(hot_share * total)).drop("_rows").collect()
-    window = Window.partitionBy(*partition).orderBy(*order)
-    if not hot:
-        return df.withColumn(name, F.lag(value).over(window))
-    keys = df.sparkSession.createDataFrame(hot, counts.drop("_rows").schema)
-    keys = keys.select(*[F.col(c).alias(f"_hot_{c}") for c in partition])
-    match = F.lit(True)
-    for c in partition:
-        match = match & F.col(c).eqNullSafe(F.col(f"_hot_{c}"))
-    hot_rows = df.join(F.broadcast(keys), match, "left_semi")
-    cold_rows = df.join(F.broadcast(keys), match, "left_anti")
-    return cold_rows.withColumn(name, F.lag(value).over(window)).unionByName(
-        lag_by_position(hot_rows, partition, order, value, name)
-    )

@@ -45,7 +45,13 @@ def _log_table(target: str) -> str:
     return f"{target}__load_log"
 
 
-def _midnight(day: date) -> Column:
+def last_loaded_day(store: Store, table: str) -> date | None:
+    """The last export day that a replay has loaded into raw.``table``."""
+    logged = store.read_or_none(RAW, _log_table(table))
+    return logged.agg(F.max("last_export_day")).first()[0] if logged is not None else None
+
+
+def midnight(day: date) -> Column:
     """The start of a UTC day.  Comparing the stored timestamp with it, not a
     day derived from each row, lets the filter reach the Parquet scan."""
     return F.lit(datetime(day.year, day.month, day.day, tzinfo=timezone.utc))
@@ -65,18 +71,17 @@ def replay_daily_batches(
     store.ensure_namespace(RAW)
     log_name = _log_table(table)
     day = utc_date(F.col("extracted_at"))
-    logged = store.read_or_none(RAW, log_name)
-    last_day = logged.agg(F.max("last_export_day")).first()[0] if logged is not None else None
+    last_day = last_loaded_day(store, table)
     pending = clean.withColumn("_export_day", day)
     if last_day is not None:
-        pending = pending.where(F.col("extracted_at") >= _midnight(last_day + timedelta(days=1)))
+        pending = pending.where(F.col("extracted_at") >= midnight(last_day + timedelta(days=1)))
     span = pending.agg(F.min("_export_day"), F.max("_export_day")).first()
     lo, hi = span[0], span[1]
     commits = 0
     while lo is not None and lo <= hi:
         upto = lo + timedelta(days=days_per_commit - 1)
         exported = F.col("extracted_at")
-        window = pending.where((exported >= _midnight(lo)) & (exported < _midnight(upto + timedelta(days=1))))
+        window = pending.where((exported >= midnight(lo)) & (exported < midnight(upto + timedelta(days=1))))
         landing = earliest_batch_rows(window, key, ["_export_day"])
         landing = new_rows(landing, stored_keys(store, table, key), key).drop("_export_day")
         store.append(RAW, table, landing)
@@ -95,6 +100,28 @@ def replay_daily_batches(
     return store.spark.createDataFrame([], clean.schema)
 
 
+def withdraw_days(
+    store: Store, clean: DataFrame, first_day: date, last_day: date, table: str = "fct_transactions", key: str = "transaction_id"
+) -> DataFrame:
+    """Take the export days from ``first_day`` to ``last_day`` out of raw.``table``,
+    as if :func:`replay_daily_batches` had never met them; returns the table.
+
+    An id first exported on one of them comes back with its rows of the next
+    export day that has it, out of ``clean``; days not loaded yet are left to
+    later loads.  The new table replaces the old one in one step.  Withdrawing
+    the same days again writes nothing."""
+    stored, exported = store.read(RAW, table), F.col("extracted_at")
+    withdrawn = (exported >= midnight(first_day)) & (exported < midnight(last_day + timedelta(days=1)))
+    gone = stored.where(withdrawn).select(F.col(key).alias("_gone")).distinct()
+    if gone.isEmpty():
+        return stored
+    loaded = last_loaded_day(store, table)
+    later = clean.where((exported >= midnight(last_day + timedelta(days=1))) & (exported < midnight(loaded + timedelta(days=1))))
+    later = later.withColumn("_export_day", utc_date(exported)).join(gone, F.col(key).eqNullSafe(F.col("_gone")), "left_semi")
+    refill = earliest_batch_rows(later, key, ["_export_day"]).drop("_export_day")
+    return store.overwrite(RAW, table, stored.where(~withdrawn | exported.isNull()).unionByName(refill))
+
+
 def backfill_workbooks(
     store: Store,
     files: DataFrame,

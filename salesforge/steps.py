@@ -20,7 +20,7 @@ from salesforge.functions.numeric import round_ratio
 from salesforge.functions.text import strip_unicode
 from salesforge.jobs import clean_sheet, now_utc, staged_frame, workbook_files
 from salesforge.operators import reports, workbooks
-from salesforge.operators.ranking import skew_safe_lag
+from salesforge.operators.ranking import lag_by_position
 from salesforge.operators.cleaning import clean_status, derived_money
 from salesforge.plans import loading
 from salesforge.sources.sheets import read_sheet
@@ -351,7 +351,7 @@ def window_change(spark: SparkSession, source_dir: str) -> DataFrame:
         "record_id", "salesperson_id", "month_start_date", "actual_revenue_ngn"
     )
     order = [F.col("month_start_date").asc_nulls_first(), F.col("record_id").asc_nulls_first()]
-    with_prev = skew_safe_lag(t, ["salesperson_id"], order, "actual_revenue_ngn", "_prev")
+    with_prev = lag_by_position(t, ["salesperson_id"], order, "actual_revenue_ngn", "_prev")
     return with_prev.select(
         "record_id", "salesperson_id", "month_start_date", "actual_revenue_ngn",
         (F.col("actual_revenue_ngn") - F.col("_prev")).alias("change_ngn"),

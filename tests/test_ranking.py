@@ -41,17 +41,17 @@ def test_lag_by_position_matches_window_lag(spark):
     assert [tuple(r) for r in got] == [tuple(r) for r in want]
 
 
-def test_skew_safe_lag_splits_hot_keys_and_matches_window(spark):
+def test_lag_of_hot_keys_matches_window(spark):
     from pyspark.sql import Window
 
-    from salesforge.operators.ranking import skew_safe_lag
+    from salesforge.operators.ranking import lag_by_position
 
     rng = random.Random(11)
     # Made-up rows where "hot" and the NULL key each hold far more than 5%.
     rows = [(rng.choice(["hot"] * 6 + [None] * 3 + [f"k{j}" for j in range(30)]), rng.randint(1, 24), f"r{i:04d}", float(i)) for i in range(1500)]
     df = spark.createDataFrame(rows, "k string, m int, rid string, v double").repartition(6)
     order = [F.col("m").asc(), F.col("rid").asc()]
-    got = {r.rid: r.prev for r in skew_safe_lag(df, ["k"], order, "v", "prev").collect()}
+    got = {r.rid: r.prev for r in lag_by_position(df, ["k"], order, "v", "prev").collect()}
     w = Window.partitionBy("k").orderBy("m", "rid")
     want = {r.rid: r.prev for r in df.withColumn("prev", F.lag("v").over(w)).collect()}
     assert got == want

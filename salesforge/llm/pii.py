@@ -3,8 +3,9 @@ r"""Personal data in texts, found and masked with SQL functions only.
 Patterns propose spans, checksums and value ranges confirm them (Luhn for card
 numbers, mod 97 for bank accounts), and words nearby adjust the score.  A span
 is reported from :data:`REPORTED` on.  Confirmed e-mail addresses, IP
-addresses, card and phone numbers reach it by themselves; identity numbers have
-no checksum and need a telling word within :data:`NEAR` characters.
+addresses, card and phone numbers reach it by themselves; identity numbers and
+secrets (keys, tokens, passwords) have no checksum and need a telling word within
+:data:`NEAR` characters.
 
 Spans of one kind do not overlap; a match that its validator refuses is dropped
 and not tried again in part.  Positions count code points.  A NULL or empty
@@ -60,6 +61,13 @@ def _bank_account(found: Column) -> Column:
     return F.aggregate(F.regexp_extract_all(turned, F.lit("[0-9A-Z]"), F.lit(0)), F.lit(0), append) == 1
 
 
+def _random_looking(found: Column) -> Column:
+    """Letters and digits in turn, and more than short words and numbers with
+    marks between them, as in the path of a web page."""
+    mixed = F.regexp_count(found, F.lit("[A-Za-z][0-9]|[0-9][A-Za-z]")) * 12 >= F.length(found)
+    return mixed & found.rlike("[A-Za-z0-9]{16}")
+
+
 OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9])"
 LOCAL = "A-Za-z0-9._%+-"  # characters before the @ of an address
 
@@ -105,6 +113,14 @@ KINDS = (
         0.3,
         r"\bssn\b|social security|tax id|identity",
     ),
+    Kind(
+        "secret",
+        "[A-Za-z0-9+/_-]{20}",
+        "(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}+=*+",
+        _random_looking,
+        0.3,
+        r"token|secret|passw|\bpwd\b|credential|bearer|(?:\b|_)key\b|apikey",
+    ),
 )
 BASE = ("email", "ip", "card", "phone")
 

@@ -21,7 +21,6 @@ from __future__ import annotations
 import hashlib
 import json
 import re
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +30,7 @@ from pyspark.sql import functions as F
 
 from salesforge.llm.bpe import byte_characters
 from salesforge.llm.files import stored
+from salesforge.llm.reuse import reused
 from salesforge.llm.tokens import PLAIN, PieceEncoder, WordEncoder
 
 CHUNK_LINKS, CHUNK_DOCUMENTS = 3_000_000, 1 << 16  # a chunk is closed when it has so many
@@ -101,13 +101,16 @@ class Side:
         return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
-@lru_cache(maxsize=1)
 def sides(definition: str, model: bytes) -> tuple[Side, Side, list[bytes]]:
     """Both tokenizers of this process, and each id's text before a comma, a
     bar and a semicolon."""
-    a, b = Side(PlainWordEncoder(definition)), Side(SentencePieceEncoder(model))
-    count = max(len(a.tokens), len(b.tokens))
-    return a, b, [b"%d%s" % (i, mark) for mark in (b",", b"|", b";") for i in range(count)]
+
+    def make() -> tuple[Side, Side, list[bytes]]:
+        a, b = Side(PlainWordEncoder(definition)), Side(SentencePieceEncoder(model))
+        count = max(len(a.tokens), len(b.tokens))
+        return a, b, [b"%d%s" % (i, mark) for mark in (b",", b"|", b";") for i in range(count)]
+
+    return reused(("sides", definition, model), make)
 
 
 def align(texts: list[str], a: Side, b: Side, written: list[bytes]) -> tuple[np.ndarray, list[str], np.ndarray, np.ndarray]:

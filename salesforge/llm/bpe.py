@@ -20,7 +20,6 @@ from __future__ import annotations
 import hashlib
 import json
 import os
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesforge.llm.files import create_file, scratch_folder
+from salesforge.llm.reuse import reused
 from salesforge.llm.tokens import PieceEncoder
 
 # How byte-level vocabularies split a text before merging.
@@ -212,12 +212,15 @@ def write_lexicon(folder: str, definition: str) -> str:
     return address
 
 
-@lru_cache(maxsize=1)
 def bpe_encoder(lexicon: str, definition: str) -> BpeEncoder:
     """The encoder of this process, with the lexicon file mapped."""
-    flat = np.load(SparkFiles.get(lexicon), mmap_mode="r")
-    keys, targets, skips, final, ids = np.split(flat[5:], np.cumsum(flat[:5])[:-1])
-    return BpeEncoder(Merges(definition), Automaton(keys, targets, skips, final), ids)
+
+    def make() -> BpeEncoder:
+        flat = np.load(SparkFiles.get(lexicon), mmap_mode="r")
+        keys, targets, skips, final, ids = np.split(flat[5:], np.cumsum(flat[:5])[:-1])
+        return BpeEncoder(Merges(definition), Automaton(keys, targets, skips, final), ids)
+
+    return reused(("lexicon", lexicon), make)
 
 
 def encode_documents(documents: DataFrame, definition: str, decode: bool = False) -> DataFrame:

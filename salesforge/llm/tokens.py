@@ -11,11 +11,12 @@ from __future__ import annotations
 import os
 import re
 from array import array
-from functools import lru_cache
 from itertools import chain
 
 import numpy as np
 
+from salesforge.llm.reuse import reused
+
 # A text may be cut before a space that one of these characters follows.  They
 # are plainly not white space or marks for any tokenizer; other texts simply
 # give longer pieces.
@@ -156,7 +157,6 @@ class WordEncoder(PieceEncoder):
         return found
 
 
-@lru_cache(maxsize=2)
 def word_encoder(definition: str) -> WordEncoder:
     """The encoder of this process, kept from task to task with its words."""
-    return WordEncoder(definition)
+    return reused(("words", definition), lambda: WordEncoder(definition))

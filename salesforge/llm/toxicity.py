@@ -20,6 +20,7 @@ from __future__ import annotations
 import heapq
 import math
 import re
+import uuid
 import zlib
 from collections import Counter
 from collections.abc import Iterable
@@ -31,6 +32,8 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesforge.llm.reuse import reused
+
 DICTIONARY_BYTES = 4096
 # The higher level parses best, but takes a match for dearer than four letters
 # and spells them out; the lower one uses every match it finds.
@@ -271,12 +274,13 @@ def score_documents(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     It replaces a column of that name."""
     documents = documents.drop("toxicity")
     names, schema = documents.columns, documents.withColumn("toxicity", F.lit(0.0)).schema
-    at = names.index("text")
+    at, name = names.index("text"), uuid.uuid4().hex
 
     def score(batches):
+        known = reused(("toxicity", name), lambda: model)
         for batch in batches:
             for part in (batch.slice(i, 1000) for i in range(0, batch.num_rows, 1000)):
-                scores = pa.array([model.score(text or "") for text in part.column(at).to_pylist()], pa.float64())
+                scores = pa.array([known.score(text or "") for text in part.column(at).to_pylist()], pa.float64())
                 yield pa.RecordBatch.from_arrays([*part.columns, scores], [*names, "toxicity"])
 
     return documents.mapInArrow(score, schema)

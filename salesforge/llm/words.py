@@ -14,6 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesforge.llm.reuse import release
+
 BLOCK_BYTES = 1 << 19
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -54,6 +56,7 @@ class WordBlock:
 def word_blocks(texts: pa.Array, lower: bool = False) -> Iterator[WordBlock]:
     """The words of ``texts``, block by block.  ``lower`` ignores the case of
     A to Z.  A NULL text has no words."""
+    release()
     texts = texts.fill_null("")
     offsets = np.frombuffer(texts.buffers()[1], "i4")[texts.offset : texts.offset + len(texts) + 1].astype("i8")
     data = np.frombuffer(texts.buffers()[2] or b"", "u1")

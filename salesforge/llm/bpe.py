@@ -17,7 +17,6 @@ A NULL text is encoded as an empty one; NULL ids decode to an empty text.
 
 from __future__ import annotations
 
-import hashlib
 import json
 import os
 
@@ -195,8 +194,8 @@ class BpeEncoder(PieceEncoder):
 # -- Spark ----------------------------------------------------------------
 def write_lexicon(folder: str, definition: str) -> str:
     """Compile the words that the vocabulary has as one token into an
-    automaton file in ``folder``; returns its address.  The file is named by
-    its content, so processes recognise it in later jobs."""
+    automaton file in ``folder``; returns its address.  Each has a name of its
+    own: a session can't send two files of one name to its executors."""
     merges = Merges(definition)
     texts = {token.decode(errors="replace"): token for token in merges.tokens[: len(merges.tokens)] if token}
     words = sorted(token for text, token in texts.items() if text.encode() == token and WORDS.findall(text) == [text])
@@ -206,21 +205,22 @@ def write_lexicon(folder: str, definition: str) -> str:
     ids = ids[np.repeat(single, counts)]
     automaton = Automaton.compile(words)
     parts = [automaton.keys, automaton.targets, automaton.skips, automaton.final, ids]
-    out, address = create_file(folder, ".npy", hashlib.sha256(definition.encode()).hexdigest())
+    out, address = create_file(folder, ".npy")
     with out:
         np.save(out, np.concatenate([np.array([len(p) for p in parts], "i8"), *parts]))
     return address
 
 
 def bpe_encoder(lexicon: str, definition: str) -> BpeEncoder:
-    """The encoder of this process, with the lexicon file mapped."""
+    """The encoder of this process, with the lexicon file mapped.  Later jobs
+    with the same vocabulary use it too."""
 
     def make() -> BpeEncoder:
         flat = np.load(SparkFiles.get(lexicon), mmap_mode="r")
         keys, targets, skips, final, ids = np.split(flat[5:], np.cumsum(flat[:5])[:-1])
         return BpeEncoder(Merges(definition), Automaton(keys, targets, skips, final), ids)
 
-    return reused(("lexicon", lexicon), make)
+    return reused(("lexicon", definition), make)
 
 
 def encode_documents(documents: DataFrame, definition: str, decode: bool = False) -> DataFrame:

@@ -30,11 +30,10 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
-def create_file(folder: str, suffix: str, name: str | None = None):
-    """A new file in ``folder``, and its address.  Without a ``name`` it gets a
-    unique one, so a repeated task writes another file; only the address that
-    it returns counts."""
-    address = f"{folder}/{name or uuid.uuid4().hex}{suffix}"
+def create_file(folder: str, suffix: str):
+    """A new file in ``folder``, and its address.  Its name is unique, so a
+    repeated task writes another file; only the address that it returns counts."""
+    address = f"{folder}/{uuid.uuid4().hex}{suffix}"
     system, path = fs.FileSystem.from_uri(address)
     system.create_dir(path.rpartition("/")[0], recursive=True)
     return system.open_output_stream(path, compression=None), address

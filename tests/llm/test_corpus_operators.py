@@ -129,6 +129,14 @@ def test_bpe_matches_the_tokenizers_library(documents):
         assert row["text"] == text
 
 
+def test_each_job_sends_a_lexicon_of_another_name(spark, documents):
+    definition, earlier = tokenizer_json("byte_bpe_50k.json"), set(spark.sparkContext.listFiles)
+    for _ in range(2):
+        bpe.encode_documents(documents, definition)
+    sent = set(spark.sparkContext.listFiles) - earlier
+    assert len({address.rpartition("/")[2] for address in sent}) == 2
+
+
 def test_repeated_passages_are_cut_from_later_documents(documents, no_documents):
     rows = odd_texts()
     first: dict[tuple, int] = {}

@@ -61,12 +61,13 @@ class PieceEncoder:
 
     def head(self, piece: str) -> int:
         """Where a piece may be cut in two, or 0: tokenizers part letters from
-        marks that follow, and a line from the next."""
+        marks that follow, and a line from the next.  Only a small "İ" ends in
+        a mark itself, which joins those that follow."""
         line = piece.rfind("\n")
         if 0 < line < len(piece) - 1 and piece[line - 1] in MARKS and piece[line + 1].isalpha():
             return line
         end = len(piece.rstrip(MARKS))
-        return end if end < len(piece) and piece[:end].isalpha() else 0
+        return end if end < len(piece) and piece[:end].isalpha() and piece[end - 1] != "İ" else 0
 
     def learn(self, pieces: set[str], long: dict[str, bytes]) -> None:
         """Make the ids of ``pieces`` known, those of long ones in ``long``."""
@@ -108,6 +109,15 @@ class PieceEncoder:
         ]
 
 
+class Known(dict):
+    """The ids of pieces; ``make`` gives those of a piece that is missing."""
+
+    make = None
+
+    def __missing__(self, piece: str) -> bytes:
+        return self.make(piece)
+
+
 class WordEncoder(PieceEncoder):
     """Encodes with the ``tokenizers`` library.  ``definition`` is the text of
     a tokenizer's JSON file."""
@@ -123,21 +133,60 @@ class WordEncoder(PieceEncoder):
         # An added token separates pieces that are encoded in one call.
         self.mark_id, self.mark = next((i, t.content) for i, t in special.items())
         super().__init__([t.content for t in special.values()])
+        self.known = Known()
         # What the model is given for a word of ASCII letters after a space.
         shown = " Qzx" if self.tokenizer.normalizer is None else self.tokenizer.normalizer.normalize_str(" Qzx")
         parts = [part for part, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(shown)]
         self.lowers = parts[-1].endswith("qzx")
         self.prefix = parts[0][:-3] if len(parts) == 1 and parts[0].lower().endswith("qzx") else None
+        # What it is given for each Latin letter in such a word.
+        self.letters: dict[int, str] = {}
+        if self.prefix is not None:
+            for letter in filter(str.isalpha, map(chr, range(0x41, 0x180))):
+                word = f" Q{letter}x"
+                shown = word if self.tokenizer.normalizer is None else self.tokenizer.normalizer.normalize_str(word)
+                parts = [part for part, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(shown)]
+                if len(parts) == 1:
+                    self.letters[ord(letter)] = parts[0][len(self.prefix) + 1 : -1]
+            self.latin = re.compile(f"[{''.join(map(chr, self.letters))}]+").fullmatch
+
+    def later_piece(self, piece: str) -> bytes:
+        """The ids of one piece that a space precedes, made known.  Words of
+        Latin letters go straight to the model."""
+        ids = self.earlier.get(piece)
+        if ids is None:
+            at = 0 if piece.isalpha() or len(piece) > LONG else self.head(piece)
+            if at:
+                head, tail = piece[:at], piece[at:]
+                if tail not in self.tails:
+                    if len(self.tails) > REMEMBERED:
+                        self.tails = {}
+                    self.tails[tail] = self.encode_whole(tail)
+                ids = (self.known.get(head) or self.later_piece(head)) + self.tails[tail]
+            elif piece.isascii() and piece.isalpha() or self.latin(piece):
+                shown = piece if piece.isascii() and not self.lowers else piece.translate(self.letters)
+                ids = array("I", [t.id for t in self.tokenizer.model.tokenize(self.prefix + shown)]).tobytes()
+            else:
+                ids = self.encode_whole(" " + piece)
+        if len(piece) <= LONG:
+            self.known[piece] = ids
+        return ids
 
-    def encode_later(self, pieces: list[str]) -> list[bytes]:
-        """Words of ASCII letters go straight to the model."""
-        plain = [piece.isascii() and piece.isalpha() and self.prefix is not None for piece in pieces]
-        others = iter(super().encode_later([piece for piece, single in zip(pieces, plain) if not single]))
-        tokenize, prefix = self.tokenizer.model.tokenize, self.prefix
-        return [
-            array("I", [t.id for t in tokenize(prefix + (piece.lower() if self.lowers else piece))]).tobytes() if single else next(others)
-            for piece, single in zip(pieces, plain)
-        ]
+    def encode(self, texts: list[str]) -> list[bytes]:
+        if self.prefix is None:
+            return super().encode(texts)
+        if len(self.known) > REMEMBERED:
+            self.earlier, self.known = self.known, Known()
+        self.known.make, found = self.later_piece, []
+        for text in texts:
+            if self.special.search(text):
+                found.append(self.encode_whole(text))
+            else:
+                pieces = self.cut.split(text) if self.uncuttable.search(text) else text.split(" ")
+                start = self.encode_whole(pieces.pop(0))
+                found.append(start + b"".join(map(self.known.__getitem__, pieces)))
+        self.known.make = None  # else the encoder would hold itself, and its memory
+        return found
 
     def encode_whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()

@@ -129,6 +129,20 @@ def test_bpe_matches_the_tokenizers_library(documents):
         assert row["text"] == text
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_each_distinct_piece_is_encoded_once_with_the_library_ids(name, monkeypatch):
+    encoder, looked_up = WordEncoder(tokenizer_json(name)), []
+    later_piece = encoder.later_piece
+    monkeypatch.setattr(encoder, "later_piece", lambda piece: looked_up.append(piece) or later_piece(piece))
+    letters = [chr(c) for c in range(0x41, 0x250) if chr(c).isalpha()]
+    rng = random.Random(5)
+    words = ["".join(rng.choices(letters, k=rng.randint(1, 9))) + rng.choice(["", "", ".", ",\nUnd", "é!"]) for _ in range(2000)]
+    texts = [" ".join(rng.choices(words, k=60)) for _ in range(200)] + ["", " ", "  x", "x" * 300 + " " + "y" * 300]
+    for text, ids in zip(texts, encoder.encode(texts)):
+        assert np.frombuffer(ids, "<u4").tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+    assert len(looked_up) == len(set(looked_up))
+
+
 def test_each_job_sends_a_lexicon_of_another_name(spark, documents):
     definition, earlier = tokenizer_json("byte_bpe_50k.json"), set(spark.sparkContext.listFiles)
     for _ in range(2):

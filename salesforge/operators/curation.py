@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from salesforge.functions.text import strip_unicode
 from salesforge.operators.quality import row_checks
 
+SPREAD = 16  # tasks that share the sales of one product
+
 
 def _spelling(product_id: Column) -> Column:
     """A product id without regard to letter case and surrounding white space."""
@@ -18,7 +20,8 @@ def latest_versions(sales: DataFrame) -> DataFrame:
     """The row of each transaction_id with the latest ``extracted_at``; of
     copies one."""
     order = Window.partitionBy("transaction_id").orderBy(F.desc_nulls_last("extracted_at"))
-    return sales.withColumn("_rank", F.row_number().over(order)).where("_rank = 1").drop("_rank")
+    # Few rows have a later version.  For a filter on the rank, Spark would also sort each file's rows before the shuffle.
+    return sales.withColumn("_later", F.lag(F.lit(True)).over(order)).where("_later IS NULL").drop("_later")
 
 
 def repaired_products(sales: DataFrame, products: DataFrame) -> DataFrame:
@@ -36,12 +39,17 @@ def repaired_products(sales: DataFrame, products: DataFrame) -> DataFrame:
         .join(spelled.where("ids = 1").drop("ids"), _spelling(F.col("_sold")) == F.col("_spelling"), "left")
         .select("_sold", F.coalesce("_exact", "_meant").alias("_id"))
     )
-    joined = sales.join(found, F.col("product_id") == F.col("_sold"), "left")
+    # A best-seller can have a tenth of all sales, too many for one task.
+    shared = found.withColumn("_share", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    own_share = F.pmod(F.xxhash64(*sales.columns), F.lit(SPREAD))
+    joined = sales.withColumn("_own_share", own_share.cast("int")).join(
+        shared, (F.col("product_id") == F.col("_sold")) & (F.col("_own_share") == F.col("_share")), "left"
+    )
     return (
         joined.withColumn("product_repaired", F.coalesce(F.col("_id") != F.col("product_id"), F.lit(False)))
         .withColumn("_known_product", F.col("_id").isNotNull())
         .withColumn("product_id", F.coalesce("_id", "product_id"))
-        .drop("_sold", "_id")
+        .drop("_sold", "_id", "_share", "_own_share")
     )
 
 

@@ -148,3 +148,27 @@ def test_an_id_with_two_possible_meanings_is_not_repaired(spark):
     sales = spark.createDataFrame([("p-1 ",), ("Q-1",), (" Q-1",), ("Z",), (None,)], "product_id string")
     found = repaired_products(sales, products).collect()
     assert {tuple(r) for r in found} == {("P-1", True, True), ("Q-1", False, True), (" Q-1", False, False), ("Z", False, False), (None, False, False)}
+
+
+def test_sales_of_one_product_are_shared_between_tasks(spark):
+    """A best-seller's sales are looked up in several tasks, and rows aren't sorted before the shuffle."""
+    from pyspark.sql.functions import spark_partition_id
+
+    from salesforge.operators.curation import latest_versions, repaired_products
+
+    products = spark.createDataFrame([("P-1",)], "product_id string")
+    sales = spark.createDataFrame([(i, "p-1", date(2024, 5, 1)) for i in range(1000)], "transaction_id int, product_id string, extracted_at date")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        found = repaired_products(sales, products).withColumn("task", spark_partition_id()).collect()
+        plan = latest_versions(sales)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert len(found) == 1000 and {(r.product_id, r.product_repaired) for r in found} == {("P-1", True)}
+    assert len({r.task for r in found}) > 2
+    below_shuffle = plan[plan.index("Exchange") :]
+    assert "Sort" not in below_shuffle

@@ -1,11 +1,11 @@
 """Exact nearest vectors by inner product, with a pivot table.
 
-The distances of every vector to a few pivots are computed once.  By the
-triangle inequality, the largest difference between a query's and a vector's
-distances to a pivot is a lower bound of the distance between the two, and so
-gives an upper bound of their inner product.  Candidates are evaluated in order
-of that bound until no bound reaches the query's k-th best score, so the
-result is exact.
+The distances of every vector to a few pivots are computed once.  Vectors near
+the same pivot form cells, which know their least and greatest distance to each
+pivot.  By the triangle inequality this gives a lower bound of the distance
+between a query and any vector of a cell, and so an upper bound of their inner
+product.  A query skips the cells whose bound doesn't reach its k-th best score,
+so the result is exact.  The others are compared with many queries at once.
 
 Vectors are integers: floor(scale * x) of each component.  Rows whose vector is
 NULL, empty or holds a NULL or non-finite component take no part, nor do rows
@@ -27,6 +27,7 @@ from salesforge.llm.files import scratch_folder
 PIVOTS = 32
 CANDIDATE_ROWS = 50_000  # compared at a time
 QUERY_ROWS = 1_000  # read at a time
+CELL_ROWS = 512
 FOUND = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.int64())])
 
 
@@ -54,33 +55,58 @@ def distances(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
 
 
 class PivotTable:
-    """A block of candidates, ready to be searched."""
+    """A block of candidates in cells, ready to be searched."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, pivots: np.ndarray):
-        self.ids, self.vectors, self.pivots = ids, vectors, pivots
-        self.squares, self.distances = (vectors**2).sum(1), distances(vectors, pivots)
+        far = distances(vectors, pivots)
+        nearest = far.argmin(1)
+        order = np.lexsort((ids, far.min(1), nearest))
+        self.ids, self.vectors, self.pivots = ids[order], vectors[order], pivots
+        place = np.arange(len(ids)) - np.searchsorted(nearest[order], nearest[order])
+        starts = np.flatnonzero(place % CELL_ROWS == 0)
+        self.cells = [slice(a, b) for a, b in zip(starts, [*starts[1:], len(ids)])]
+        self.low, self.high = np.minimum.reduceat(far[order], starts), np.maximum.reduceat(far[order], starts)
+        self.squares = np.maximum.reduceat((self.vectors**2).sum(1), starts)
         self.evaluated = 0
 
-    def search(self, query_id: int, query: np.ndarray, k: int) -> list[tuple[int, int]]:
-        """The k best (score, vec_id), ties to the smaller id."""
-        to_pivots = distances(query[None], self.pivots)
-        bound = np.abs(self.distances - to_pivots).max(1)
-        most = (self.squares + (query**2).sum() - bound**2) / 2
-        most += 1e-6 * np.abs(most) + 1e-3 + 1e-9 * self.squares  # rounding must not lose a candidate
-        most[self.ids == query_id] = -np.inf
-        best: list[tuple[int, int]] = []
-        at, step = 0, 64 + 4 * k
-        order = np.argsort(-most, kind="stable")
-        while at < len(order) and most[order[at]] > -np.inf:
-            if len(best) == k and most[order[at]] < -best[-1][0]:
-                break
-            block = order[at : at + step]
-            block = block[most[block] > -np.inf]
-            scores = self.vectors[block] @ query
-            best = sorted([*best, *zip((-scores).astype("i8").tolist(), self.ids[block].tolist())])[:k]
-            self.evaluated += len(block)
-            at, step = at + step, 2 * step
-        return [(-score, vec_id) for score, vec_id in best]
+    def bounds(self, queries: np.ndarray) -> np.ndarray:
+        """The most that each query can score in each cell."""
+        to_pivots = distances(queries, self.pivots)[:, None]
+        apart = np.maximum(np.maximum(self.low - to_pivots, to_pivots - self.high).max(2), 0)
+        squares = self.squares + (queries**2).sum(1)[:, None]
+        return (squares - apart**2) / 2 + 1e-6 * squares + 1e-3  # rounding must not lose a candidate
+
+    def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """The k best scores of each query and their ids, a row for each
+        query; ties go to the smaller id.  Places left over score -inf."""
+        query_ids, queries = np.atleast_1d(query_ids), np.atleast_2d(queries)
+        scores, ids = np.full((len(queries), k), -np.inf), np.full((len(queries), k), np.iinfo("i8").max)
+
+        def visit(cell: int, rows: np.ndarray) -> None:
+            some = self.ids[self.cells[cell]]
+            found = queries[rows] @ self.vectors[self.cells[cell]].T
+            self.evaluated += found.size
+            last, last_id = scores[rows, -1:], ids[rows, -1:]
+            better = (found > last) | (found == last) & (some < last_id)
+            row, column = np.nonzero(better & (some != query_ids[rows, None]))
+            changed, row = np.unique(row, return_inverse=True)
+            owner = np.append(np.repeat(np.arange(len(changed)), k), row)
+            score = np.append(scores[rows[changed]], found[changed[row], column])
+            vec_id = np.append(ids[rows[changed]], some[column])
+            order = np.lexsort((vec_id, -score, owner))
+            first = np.searchsorted(owner[order], np.arange(len(changed)))
+            best = order[first[:, None] + np.arange(k)]
+            scores[rows[changed]], ids[rows[changed]] = score[best], vec_id[best]
+
+        most = self.bounds(queries)
+        likeliest = most.argmax(1)
+        for cell in np.unique(likeliest):
+            visit(cell, np.flatnonzero(likeliest == cell))
+        for cell in range(len(self.cells)):
+            rows = np.flatnonzero((most[:, cell] >= scores[:, -1]) & (likeliest != cell))
+            if len(rows):
+                visit(cell, rows)
+        return scores, ids
 
 
 def top_k(vectors: DataFrame, query_filter: str, k: int, scale: int = 256) -> DataFrame:
@@ -123,15 +149,12 @@ def top_k(vectors: DataFrame, query_filter: str, k: int, scale: int = 256) -> Da
                     for size, ids, rows in blocks(table["vector"].combine_chunks(), table["vec_id"].combine_chunks())
                 }
                 for some in ds.dataset(path, filesystem=system, format="parquet").to_batches(batch_size=QUERY_ROWS):
-                    found = [
-                        (query_id, vec_id, score)
-                        for size, ids, rows in blocks(some["vector"], some["vec_id"])
-                        if size in tables
-                        for query_id, query in zip(ids.tolist(), rows)
-                        for score, vec_id in tables[size].search(query_id, query, k)
-                    ]
-                    if found:
-                        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found)], schema=FOUND)
+                    for size, ids, rows in blocks(some["vector"], some["vec_id"]):
+                        if size in tables:
+                            scores, found = tables[size].search(ids, rows, k)
+                            real = scores > -np.inf
+                            columns = [np.repeat(ids, real.sum(1)), found[real], scores[real].astype("i8")]
+                            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], schema=FOUND)
 
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     found = numbers.mapInArrow(search, "query_id long, vec_id long, score long")

@@ -209,6 +209,18 @@ def test_top_k_is_exact_and_prunes(spark):
     assert table.evaluated < 1_000
 
 
+def test_top_k_compares_many_queries_at_once():
+    made = np.random.default_rng(4)
+    vectors = made.integers(-3, 4, (3_000, 4)).astype(float)  # many ties and copies
+    ids = made.permutation(3_000)
+    table = topk.PivotTable(ids, vectors, topk.choose_pivots(vectors[:100], 5))
+    scores, found = table.search(ids[:40], vectors[:40], 5)
+    for row in range(40):
+        best = sorted((-score, i) for score, i in zip(vectors @ vectors[row], ids.tolist()) if i != ids[row])[:5]
+        assert list(zip(-scores[row], found[row])) == best
+    assert topk.PivotTable(ids[:3], vectors[:3], vectors[:1]).search(ids[:1], vectors[:1], 5)[0].tolist()[0][2:] == [-np.inf] * 3
+
+
 def test_toxicity_finds_held_out_insults():
     chosen = random.Random(5)
 

@@ -35,6 +35,8 @@ from salesforge.llm.words import hash_filter, in_filter, runs_of, word_blocks
 WINDOW = 13
 SHARD_WORDS = 1_500_000
 COMMON_SHARE = 20_000  # a seed with over 1 / 20,000 of all places is common; no more than 20,000 are
+TOGETHER = 1 << 14  # places followed at a time, few enough for a processor's cache
+BELOW = (np.uint64(1) << np.arange(64, dtype="u8")) - np.uint64(1)  # the bits below each bit of a word
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 
 
@@ -53,12 +55,16 @@ class WaveletMatrix:
         self.start = self._follow(np.arange(1 << bits), np.zeros(1 << bits, "i8")) if bits <= 22 else None
 
     def _follow(self, symbol: np.ndarray, position: np.ndarray) -> np.ndarray:
-        for level, packed, ones, zeros in self.levels:
-            word = position >> 6
-            below = packed[word] & ((np.uint64(1) << (position & 63).astype("u8")) - np.uint64(1))
-            rank = ones[word] + np.bitwise_count(below)
-            position = np.where(symbol >> level & 1, zeros + rank, position - rank)
-        return position
+        found = np.empty_like(position)
+        for at in range(0, len(position), TOGETHER):
+            some, place = symbol[at : at + TOGETHER], position[at : at + TOGETHER]
+            for level, packed, ones, zeros in self.levels:
+                word = place >> 6
+                below = packed[word] & BELOW[place & 63]
+                rank = ones[word] + np.bitwise_count(below)
+                place = np.where(some >> level & 1, zeros + rank, place - rank)
+            found[at : at + TOGETHER] = place
+        return found
 
     def count(self, symbol: np.ndarray, position: np.ndarray) -> np.ndarray:
         start = self.start[symbol] if self.start is not None else self._follow(symbol, np.zeros_like(position))
@@ -154,8 +160,12 @@ def repeated_passages(documents: DataFrame, window: int = WINDOW) -> DataFrame:
             ids = batch.column(0).to_numpy()
             for block in word_blocks(batch.column(1)):
                 first, _, seed, _ = segments_of(block.hashes, block.row, window, none)
-                pairs = np.unique(np.stack([seed.view("i8"), ids[block.rows][block.row[first]]], 1), axis=0) if len(first) else np.zeros((0, 2), "i8")
-                yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["seed", "doc_id"])
+                seed, holder = seed.view("i8"), ids[block.rows][block.row[first]]
+                order = np.lexsort((holder, seed))
+                seed, holder = seed[order], holder[order]
+                new = np.ones(len(seed), bool)
+                new[1:] = (seed[1:] != seed[:-1]) | (holder[1:] != holder[:-1])
+                yield pa.RecordBatch.from_arrays([pa.array(seed[new]), pa.array(holder[new])], ["seed", "doc_id"])
 
     holders = (
         texts.select("doc_id", "text")

@@ -221,6 +221,14 @@ def test_top_k_compares_many_queries_at_once():
     assert topk.PivotTable(ids[:3], vectors[:3], vectors[:1]).search(ids[:1], vectors[:1], 5)[0].tolist()[0][2:] == [-np.inf] * 3
 
 
+def test_wavelet_matrix_counts_before_every_position():
+    symbols = np.random.default_rng(6).integers(0, 7, 2 * substrings.TOGETHER + 100)
+    matrix, places = substrings.WaveletMatrix(symbols, 3), np.arange(len(symbols))
+    for symbol in range(7):
+        before = np.cumsum(symbols == symbol) - (symbols == symbol)
+        assert (matrix.count(np.full(len(symbols), symbol), places) == before).all()
+
+
 def test_toxicity_finds_held_out_insults():
     chosen = random.Random(5)
 

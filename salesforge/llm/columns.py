@@ -18,6 +18,14 @@ def with_texts(docs: DataFrame, operator: Callable[[DataFrame], DataFrame]) -> D
     return done.select(*[F.col(f"others.`{c}`") if c in others else F.col(c) for c in docs.columns])
 
 
+def in_parts(batches, rows: int = 500):
+    """The rows of ``batches`` few at a time.  A task then holds few texts as
+    Python objects, and Spark gets small batches back."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+
+
 def in_larger_batches(function, rows: int = 200_000):
     """``function`` with its many small batches joined into larger ones."""
 

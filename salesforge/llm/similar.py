@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesforge.llm.clusters import connect
-from salesforge.llm.columns import in_larger_batches
+from salesforge.llm.columns import in_larger_batches, in_parts
 from salesforge.llm.files import stored
 from salesforge.llm.words import hash_filter, in_filter, mix, runs_of, word_blocks
 
@@ -134,7 +134,7 @@ def similar_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> D
     flags = documents.sparkSession.sparkContext.broadcast(hash_filter(shared, "token"))
 
     def open_sets(batches):
-        for batch in batches:
+        for batch in in_parts(batches):
             found: dict[int, bytes] = {}
             for _, tokens in shingle_sets(batch.column(0), words):
                 own = tested(tokens, percent, own=True)
@@ -145,7 +145,7 @@ def similar_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> D
     compared = stored(texts.select("text").mapInArrow(open_sets, "member long, tokens binary").distinct(), "open-sets")
 
     def spread(batches):
-        for batch in batches:
+        for batch in in_parts(batches):
             for data in batch.column(0).to_pylist():
                 yield pa.RecordBatch.from_arrays([pa.array(np.frombuffer(data, "i8"))], ["token"])
 
@@ -154,7 +154,7 @@ def similar_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> D
     levels = documents.sparkSession.sparkContext.broadcast([hash_filter(counts.where(F.col("sets") > n), "token") for n in (1, 16)])
 
     def prefixes(batches):
-        for batch in batches:
+        for batch in in_parts(batches):
             for key, data in zip(*(c.to_pylist() for c in batch.columns)):
                 tokens = np.frombuffer(data, "u8")
                 level = sum(in_filter(flags, tokens).astype("i8") for flags in levels.value)
@@ -166,7 +166,7 @@ def similar_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> D
     meetings = stored(compared.mapInArrow(in_larger_batches(prefixes), "block long, member long, size long"), "meetings")
 
     def shared_shingles(batches):
-        for batch in batches:
+        for batch in in_parts(batches):
             sets = [np.frombuffer(data, "u8") for data in batch.column(1).to_pylist()]
             kept = pa.array([tokens[in_filter(levels.value[0], tokens)].tobytes() for tokens in sets], pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([len(t) for t in sets], pa.int64()), kept], ["member", "whole", "data"])

@@ -28,12 +28,12 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesforge.llm.columns import with_texts
+from salesforge.llm.columns import in_parts, with_texts
 from salesforge.llm.files import stored
 from salesforge.llm.words import hash_filter, in_filter, runs_of, word_blocks
 
 WINDOW = 13
-SHARD_WORDS = 1_500_000
+SHARD_WORDS = 200_000  # an index of so many words takes some 20 MB
 COMMON_SHARE = 20_000  # a seed with over 1 / 20,000 of all places is common; no more than 20,000 are
 TOGETHER = 1 << 14  # places followed at a time, few enough for a processor's cache
 BELOW = (np.uint64(1) << np.arange(64, dtype="u8")) - np.uint64(1)  # the bits below each bit of a word
@@ -145,6 +145,29 @@ def segments_of(hashes: np.ndarray, row: np.ndarray, window: int, common: np.nda
     return valid[first], np.diff(np.append(first, len(valid))), seed[valid[first]], route[valid[first]]
 
 
+def search_shards(batches, window: int):
+    """The key and the first holders of each segment in ``batches`` (route,
+    words, doc_id; in order of route).  Segments of one route share a shard."""
+    words, documents, last, size = [], [], None, 0
+
+    def search():
+        found = first_documents(words, np.array(documents), window)
+        keys = [xxhash.xxh3_128_digest(w) for w in words]
+        return pa.RecordBatch.from_arrays([pa.array(keys, pa.binary()), pa.array(found, pa.binary())], ["segment_key", "holders"])
+
+    for batch in in_parts(batches):
+        for route, segment, doc_id in zip(*(c.to_pylist() for c in batch.columns)):
+            if size >= SHARD_WORDS and route != last:
+                yield search()
+                words, documents, size = [], [], 0
+            words.append(segment)
+            documents.append(doc_id)
+            last = route
+            size += len(segment) // 8
+    if words:
+        yield search()
+
+
 def repeated_passages(documents: DataFrame, window: int = WINDOW) -> DataFrame:
     """The windows of ``documents`` (doc_id, text) that an earlier document
     has: doc_id, text_key (a hash of the text), and passages, an array of
@@ -209,27 +232,8 @@ def repeated_passages(documents: DataFrame, window: int = WINDOW) -> DataFrame:
         .sortWithinPartitions("route")
     )
 
-    def shards(batches):
-        words, documents, routes, size = [], [], [], 0
-
-        def search():
-            found = first_documents(words, np.array(documents), window)
-            keys = [xxhash.xxh3_128_digest(w) for w in words]
-            return pa.RecordBatch.from_arrays([pa.array(keys, pa.binary()), pa.array(found, pa.binary())], ["segment_key", "holders"])
-
-        for batch in batches:
-            for route, segment, doc_id in zip(*(c.to_pylist() for c in batch.columns)):
-                if size >= SHARD_WORDS and route != routes[-1]:
-                    yield search()
-                    words, documents, routes, size = [], [], [], 0
-                words.append(segment)
-                documents.append(doc_id)
-                routes = [route]
-                size += len(segment) // 8
-        if words:
-            yield search()
-
-    holders = stored(distinct.mapInArrow(shards, "segment_key binary, holders binary"), "first-holders")
+    holders = distinct.mapInArrow(lambda batches: search_shards(batches, window), "segment_key binary, holders binary")
+    holders = stored(holders, "first-holders")
     places = texts.mapInArrow(lambda batches: segments(batches, False), "doc_id long, text_key long, first int, segment binary")
     joined = places.join(holders, F.col("segment") == F.col("segment_key")).select("doc_id", "text_key", "first", "holders")
 
@@ -285,7 +289,7 @@ def _cut(documents: DataFrame, window: int) -> DataFrame:
     at = names.index("text")
 
     def cut(batches):
-        for batch in batches:
+        for batch in in_parts(batches):
             texts = zip(batch.column(at).to_pylist(), batch.column("passages").to_pylist())
             columns = batch.columns[:-1]
             columns[at] = pa.array([remove_words(t, p, window) for t, p in texts], pa.string())

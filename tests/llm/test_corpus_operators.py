@@ -9,9 +9,11 @@ import io
 import os
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -229,6 +231,26 @@ def test_wavelet_matrix_counts_before_every_position():
         assert (matrix.count(np.full(len(symbols), symbol), places) == before).all()
 
 
+def test_search_for_passages_needs_little_memory_at_a_time():
+    made = np.random.default_rng(8)
+    segments = made.integers(0, 1 << 62, (20_000, 50))
+    segments[10_000:, :25] = segments[:10_000, :25]  # each later segment begins like an earlier one
+    rows = pa.RecordBatch.from_pydict(
+        {"route": np.tile(np.arange(10_000), 2), "words": [s.tobytes() for s in segments], "doc_id": np.arange(20_000)}
+    )
+    rows = rows.sort_by("route")
+    tracemalloc.start()
+    first = {}
+    for batch in substrings.search_shards([rows], 20):
+        first |= dict(zip(*(c.to_pylist() for c in batch.columns)))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    for row in range(0, 20_000, 999):
+        holders = np.frombuffer(first[substrings.xxhash.xxh3_128_digest(segments[row].tobytes())], "i8")
+        assert holders.tolist() == [row % 10_000] * 6 + [row] * 25
+    assert peak < 60e6
+
+
 def test_toxicity_finds_held_out_insults():
     chosen = random.Random(5)
 
